@@ -54,30 +54,34 @@ class Lexicon:
     def hits(self, toks: Column) -> Column:
         """Per scorer token: ``struct(term, prev, weight, negated, contribution)``.
 
-        ``toks`` must be a column reference to the token array (see ``lex_tokens``),
-        so the array is computed once per row, not once per token. ``weight`` and
-        ``contribution`` are null for tokens outside the lexicon.
+        ``weight`` and ``contribution`` are null for tokens outside the lexicon.
         """
-        def one(tok, i):
-            prev = F.get(toks, i - 1)
+        def one(tok: Column, prev: Column) -> Column:
             weight = self.weight(tok)
             negated = self.is_negator(prev)
             contribution = (weight * F.when(negated, F.lit(-1)).otherwise(F.lit(2))).cast("long")
             return F.struct(tok.alias("term"), prev.alias("prev"), weight.alias("weight"),
                             negated.alias("negated"), contribution.alias("contribution"))
 
-        return F.transform(toks, one)
+        return F.zip_with(toks, previous(toks), one)
 
     def contributions(self, toks: Column) -> Column:
-        """Per scorer token, its contribution in thousandths, null when unmatched.
-
-        ``toks`` must be a column reference to the token array.
-        """
-        def one(tok, i):
-            factor = F.when(self.is_negator(F.get(toks, i - 1)), F.lit(-1)).otherwise(F.lit(2))
+        """Per scorer token, its contribution in thousandths, null when unmatched."""
+        def one(tok: Column, prev: Column) -> Column:
+            factor = F.when(self.is_negator(prev), F.lit(-1)).otherwise(F.lit(2))
             return (self.weight(tok) * factor).cast("long")
 
-        return F.transform(toks, one)
+        return F.zip_with(toks, previous(toks), one)
+
+
+def previous(toks: Column) -> Column:
+    """The token before each token (null for the first), aligned with ``toks``.
+
+    Pairing the two arrays with ``zip_with`` keeps every lambda free of references
+    to the outer array, which the optimizer could otherwise re-evaluate per element.
+    """
+    shifted = F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0)))
+    return F.concat(F.array(F.lit(None).cast("string")), shifted)
 
 
 def matched_count(contributions: Column) -> Column:

@@ -229,3 +229,21 @@ def user_activity_top(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     best = top_k(per_user, k, total="posts", key="user_id")
     return best.select("rank", "user_id", "posts", (F.col("posts") / all_posts).alias("share"),
                        "distinct_texts")
+
+
+def posts_upsert_by_id(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge deliveries, batch by batch in arrival order, into a post table keyed by post id.
+
+    The first batch is merged a second time at the end: a rerun changes nothing.
+    """
+    from postpulse.operators.merge import read_merged, upsert
+    from postpulse.session import run_dir
+    from postpulse.streaming.sources import land_in_arrival_order
+    run = run_dir(spark, "posts_upsert")
+    table = target or f"{run}/posts"
+    landed = land_in_arrival_order(posts(spark, base), f"{run}/arrivals", "received_at", 4)
+    files = sorted(r[0] for r in spark.read.parquet(landed).select(F.input_file_name()).distinct().collect())
+    for path in files + files[:1]:
+        upsert(spark, spark.read.parquet(path), table, "post_id", "received_at")
+    cols = ["post_id", "created_at", "received_at", "user_id", "lang", "text", "lon", "lat"]
+    return read_merged(spark, table).select(*cols)
