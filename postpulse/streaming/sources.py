@@ -44,15 +44,25 @@ def text_lines(spark: SparkSession, folder: str, max_files: int | None = 1) -> D
     return reader.text(folder)
 
 
-def land_in_arrival_order(df: DataFrame, folder: str, order: str, slices: int) -> str:
-    """Write ``df`` into ``folder`` as ``slices`` files of consecutive ``order`` ranges.
-
-    Read back as a file stream with one file per trigger, the table replays in
-    about ``slices`` micro-batches of arrival order. Range boundaries come from
-    Spark's sampled range partitioner, so no data passes through the driver.
+def land_in_arrival_order(df: DataFrame, folder: str, order: str, slices: int,
+                          files_per_slice: int = 1) -> str:
+    """Write ``df`` into ``folder`` as ``slices`` consecutive ranges of ``order``.
+
+    The ranges are written one after another, each as ``files_per_slice`` files,
+    so file times follow arrival order and a file stream reading
+    ``files_per_slice`` files per trigger replays the table as it arrived. Only
+    the ``slices - 1`` range boundaries (approximate quantiles) reach the driver.
     """
-    ranged = df.repartitionByRange(slices, F.col(order)).sortWithinPartitions(order)
-    ranged.write.mode("overwrite").parquet(folder)
+    micros = F.unix_micros(F.col(order))
+    cuts = df.select(micros.alias("_t")).approxQuantile("_t", [i / slices for i in range(1, slices)], 0.001)
+    edges = [None, *sorted(set(cuts)), None]
+    for low, high in zip(edges, edges[1:]):
+        part = df
+        if low is not None:
+            part = part.where(micros >= int(low))
+        if high is not None:
+            part = part.where(micros < int(high))
+        part.coalesce(files_per_slice).write.mode("append").parquet(folder)
     return folder
 
 
