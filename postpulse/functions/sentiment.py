@@ -48,6 +48,11 @@ class Lexicon:
             expr = F.when(cond, F.lit(weight)) if expr is None else expr.when(cond, F.lit(weight))
         return F.when(self.contains(token), expr)
 
+    def contribution(self, token: Column, prev: Column) -> Column:
+        """Contribution in thousandths of ``token`` after ``prev``; null when unmatched."""
+        factor = F.when(self.is_negator(prev), F.lit(-1)).otherwise(F.lit(2))
+        return (self.weight(token) * factor).cast("long")
+
     def is_negator(self, token: Column) -> Column:
         return F.coalesce(token.isin(self.negators), F.lit(False)) if self.negators else F.lit(False)
 
@@ -74,6 +79,11 @@ class Lexicon:
         return F.zip_with(toks, previous(toks), one)
 
 
+def token_pairs(toks: Column) -> Column:
+    """``array<struct<term, prev>>``: every scorer token with the token before it."""
+    return F.zip_with(toks, previous(toks), lambda t, p: F.struct(t.alias("term"), p.alias("prev")))
+
+
 def previous(toks: Column) -> Column:
     """The token before each token (null for the first), aligned with ``toks``.
 

@@ -26,7 +26,7 @@ def feed_posts(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_ingest_status(spark: SparkSession, base: str) -> DataFrame:
     """Every raw record classified as ok, malformed, no_text or bad_text."""
-    return records(spark, base).select("rec_id", ingest.ingest_status(F.col("value")).alias("status"))
+    return ingest.with_status(records(spark, base)).select("rec_id", "status")
 
 
 def feed_parse_posts(spark: SparkSession, base: str) -> DataFrame:

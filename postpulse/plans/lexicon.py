@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.sentiment import token_pairs
 from postpulse.functions.text import clean, lex_tokens
 from postpulse.operators.ranking import top_k, top_k_per_group
 from postpulse.operators.subscribe import subscribe
@@ -12,8 +13,6 @@ from postpulse.operators.topics import topics_of
 from postpulse.plans.common import TOPIC_SENTIMENT, dicts, lexicon, posts
 
 
-
-
 def lexicon_coverage(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     """The most frequent English tokens the lexicon misses, and the share of posts it can score."""
     lx = lexicon(dicts(spark, base))
@@ -32,16 +31,24 @@ def lexicon_coverage(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
                                                 coverage.alias("coverage"))
 
 
+def _token_rows(df: DataFrame, toks: Column, keep=()) -> DataFrame:
+    """One row per scorer token: ``keep`` columns, ``term`` and ``prev``.
+
+    Tokens are exploded as plain pairs and looked up afterwards in ordinary
+    (code-generated) column expressions rather than inside array lambdas.
+    """
+    return df.select(*keep, F.explode(token_pairs(toks)).alias("tp")).select(*keep, "tp.term", "tp.prev")
+
+
 def negation_hits(spark: SparkSession, base: str) -> DataFrame:
     """Negated lexicon words per negator, and how negation shifts their contribution."""
     lx = lexicon(dicts(spark, base))
-    toks = posts(spark, base).where(F.col("text").isNotNull()).select(
-        lex_tokens(clean(F.col("text"))).alias("_toks"))
-    negated = toks.select(F.explode(F.filter(lx.hits(F.col("_toks")),
-                                             lambda h: h["negated"] & h["weight"].isNotNull())).alias("h"))
-    grouped = negated.groupBy(F.col("h.prev").alias("negator"), F.col("h.term").alias("term")).agg(
-        F.count(F.lit(1)).alias("hits"), F.first("h.weight").alias("weight"))
-    return grouped.select("negator", "term", "hits", (F.col("hits") * -3 * F.col("weight")).cast("long").alias("shift"))
+    p = posts(spark, base).where(F.col("text").isNotNull())
+    rows = _token_rows(p, lex_tokens(clean(F.col("text"))))
+    negated = rows.where(lx.contains(F.col("term")) & lx.is_negator(F.col("prev")))
+    grouped = negated.groupBy(F.col("prev").alias("negator"), "term").agg(F.count(F.lit(1)).alias("hits"))
+    return grouped.select("negator", "term", "hits",
+                          (F.col("hits") * -3 * lx.weight(F.col("term"))).cast("long").alias("shift"))
 
 
 def term_contributions_by_topic(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -49,11 +56,13 @@ def term_contributions_by_topic(spark: SparkSession, base: str, k: int = 10) ->
     d = dicts(spark, base)
     lx = lexicon(d)
     p = subscribe(posts(spark, base).where(F.col("text").isNotNull()), d.subscription(TOPIC_SENTIMENT))
-    tagged = p.select(topics_of(F.col("text"), d.topics()).alias("_topics"),
-                      lex_tokens(clean(F.col("text"))).alias("_toks")).where(F.size("_topics") > 0)
-    matched = tagged.select("_topics", F.filter(lx.hits(F.col("_toks")), lambda h: h["weight"].isNotNull()).alias("m"))
-    rows = matched.select(F.explode("_topics").alias("topic"), "m").select("topic", F.explode("m").alias("h"))
-    sums = rows.groupBy("topic", F.col("h.term").alias("term")).agg(
-        F.count(F.lit(1)).alias("occurrences"), F.sum("h.contribution").cast("long").alias("contribution"))
+    tagged = p.select(topics_of(F.col("text"), d.topics()).alias("_topics"), "text")
+    # Only posts that mention a topic are tokenised; the others yield no token rows.
+    toks = F.when(F.size("_topics") > 0, lex_tokens(clean(F.col("text"))))
+    rows = _token_rows(tagged, toks, keep=("_topics",)).where(lx.contains(F.col("term")))
+    rows = rows.select(F.explode("_topics").alias("topic"), "term",
+                       lx.contribution(F.col("term"), F.col("prev")).alias("contribution"))
+    sums = rows.groupBy("topic", "term").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("contribution").cast("long").alias("contribution"))
     ranked = top_k_per_group(sums, "topic", k, [F.abs("contribution").desc(), F.col("term").asc()])
     return ranked.select("topic", "rank", "term", "occurrences", "contribution")

@@ -58,14 +58,27 @@ def parse_created_at(text: Column) -> Column:
     return F.try_to_timestamp(F.substring(text, 5, 64), F.lit(CREATED_AT_FORMAT))
 
 
+def with_variant(records: DataFrame, value: str = "value", keep=None, out: str = "_v") -> DataFrame:
+    """``keep`` columns plus the record parsed once into a VARIANT column ``out``.
+
+    The parse is emitted through a one-element ``explode``: a generated column
+    cannot be replaced by its defining expression, so filters that the optimizer
+    pushes down (status, subscription) read the parsed value instead of parsing
+    the JSON text again for every field they touch.
+    """
+    cols = records.columns if keep is None else list(keep)
+    return records.select(*cols, F.explode(F.array(F.try_parse_json(F.col(value)))).alias(out))
+
+
 def with_status(records: DataFrame, value: str = "value") -> DataFrame:
-    return records.withColumn("status", ingest_status(F.col(value)))
+    parsed = with_variant(records, value)
+    return parsed.withColumn("status", status_of(F.col("_v"))).drop("_v")
 
 
 def parse_posts(records: DataFrame, value: str = "value",
                 keep: tuple[str, ...] = ("rec_id", "received_at")) -> DataFrame:
     """Typed posts from the records whose status is 'ok'; repeated records stay repeated."""
-    parsed = records.select(*keep, F.try_parse_json(F.col(value)).alias("_v"))
+    parsed = with_variant(records, value, keep)
     v = F.col("_v")
     fields = {name: _typed(v, path, t, kinds) for name, path, t, kinds in POST_RECORD_SCHEMA}
     staged = parsed.select(*keep, status_of(v).alias("_status"),
@@ -78,13 +91,14 @@ def parse_posts(records: DataFrame, value: str = "value",
 def quarantine(records: DataFrame, value: str = "value",
                keep: tuple[str, ...] = ("rec_id", "received_at")) -> DataFrame:
     """Records that cannot become posts, with their status and the original value."""
-    return records.select(*keep, ingest_status(F.col(value)).alias("status"), value).where(
+    parsed = with_variant(records, value, [*keep, value])
+    return parsed.select(*keep, status_of(F.col("_v")).alias("status"), value).where(
         F.col("status") != "ok")
 
 
 def reject_counts(records: DataFrame, value: str = "value") -> DataFrame:
     """Records per status, all four statuses present (0 when none)."""
-    counts = records.select(ingest_status(F.col(value)).alias("status")).groupBy("status").count()
+    counts = with_status(records.select(value), value).groupBy("status").count()
     spark = records.sparkSession
     statuses = spark.createDataFrame([(s,) for s in STATUSES], "status string")
     return statuses.join(F.broadcast(counts), "status", "left").select(

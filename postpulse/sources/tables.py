@@ -18,9 +18,22 @@ from pyspark.sql import functions as F
 MAX_DICTIONARY_ROWS = 100_000
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<base>/<name>.parquet``.
+
+    Text work (regular expressions, JSON parsing, scoring) is CPU-bound per row.
+    When a table arrives in fewer scan partitions than the session has cores
+    (few files or row groups), which only happens for small tables since each
+    scan partition holds at most ``spark.sql.files.maxPartitionBytes``, its rows
+    are spread round-robin over all cores. Large tables keep their scan
+    partitioning and are never shuffled here.
+    """
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def bounded_rows(df: DataFrame, what: str, limit: int = MAX_DICTIONARY_ROWS) -> list:
@@ -107,7 +120,7 @@ class Dictionaries:
         return _LOADED[full]
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        return read_table(self.spark, self.base, name, spread=False)
 
     def topics(self) -> dict[str, list[str]]:
         return self._get("topics", lambda: topics_from(self.table("topic_tags")))
