@@ -30,6 +30,8 @@ def features(df: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     ``lexicon_words`` lists the matched lexicon words, prefixed ``not_`` when negated.
     """
+    if not isinstance(lexicon, Lexicon):
+        raise ValueError("the classifier's word features need a lexicon within the dictionary bound")
     scored = with_scores(df, lexicon).withColumnRenamed("label", "lexicon_label")
     scored = scored.withColumn("_toks", lex_tokens(F.col("clean")))
     matched = F.filter(lexicon.hits(F.col("_toks")), lambda h: h["weight"].isNotNull())

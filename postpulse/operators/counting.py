@@ -20,29 +20,36 @@ from postpulse.operators.topics import topics_of
 from postpulse.sources.tables import Subscription
 
 
-def with_scores(df: DataFrame, lexicon: S.Lexicon, text: str = "text") -> DataFrame:
+def with_scores(df: DataFrame, lexicon, text: str = "text") -> DataFrame:
     """Adds ``clean``, ``matched``, ``score_sum``, ``polarity`` and ``label``.
 
     Tokens and per-token contributions are materialised as columns once and
     reused, so no regular expression runs more than once per row.
     """
     staged = df.withColumn("clean", clean(F.col(text)))
-    staged = staged.withColumn("_toks", lex_tokens(F.col("clean")))
-    staged = staged.withColumn("_contrib", lexicon.contributions(F.col("_toks")))
-    staged = staged.withColumn("matched", S.matched_count(F.col("_contrib"))).withColumn(
-        "score_sum", S.score_sum(F.col("_contrib")))
+    if isinstance(lexicon, S.LexiconTable):
+        staged = lexicon.scored_rows(staged, lex_tokens(F.col("clean")))
+    else:
+        staged = staged.withColumn("_toks", lex_tokens(F.col("clean")))
+        staged = staged.withColumn("_contrib", lexicon.contributions(F.col("_toks")))
+        staged = staged.withColumn("matched", S.matched_count(F.col("_contrib"))).withColumn(
+            "score_sum", S.score_sum(F.col("_contrib"))).drop("_toks", "_contrib")
     return staged.withColumn("polarity", S.polarity(F.col("matched"), F.col("score_sum"))).withColumn(
-        "label", S.label(F.col("score_sum"))).drop("_toks", "_contrib")
+        "label", S.label(F.col("score_sum")))
 
 
-def with_label(df: DataFrame, lexicon: S.Lexicon, text: str = "text", out: str = "label",
+def with_label(df: DataFrame, lexicon, text: str = "text", out: str = "label",
                when: Column | None = None) -> DataFrame:
     """Adds only the three-way label of the cleaned text.
 
     With ``when``, rows where it is false get a null label without being scored.
     """
     toks = lex_tokens(clean(F.col(text)))
-    staged = df.withColumn("_toks", toks if when is None else F.when(when, toks))
+    toks = toks if when is None else F.when(when, toks)
+    if isinstance(lexicon, S.LexiconTable):
+        scored = lexicon.scored_rows(df, toks)
+        return scored.withColumn(out, S.label(F.col("score_sum"))).drop("matched", "score_sum")
+    staged = df.withColumn("_toks", toks)
     staged = staged.withColumn("_sum", S.score_sum(lexicon.contributions(F.col("_toks"))))
     return staged.withColumn(out, S.label(F.col("_sum"))).drop("_toks", "_sum")
 
@@ -60,7 +67,7 @@ def topic_sentiment_pairs(posts: DataFrame, sub: Subscription, topics: dict[str,
         *keep, "label", "topic", F.concat("label", F.lit("|"), "topic").alias("key"))
 
 
-def term_occurrences(posts: DataFrame, sub: Subscription | None, terms: Sequence[str],
+def term_occurrences(posts: DataFrame, sub: Subscription | None, terms,
                      keep: Sequence[str] = ()) -> DataFrame:
     """One row per occurrence of a watched term in (subscribed) post text."""
     rows = posts.where(F.col("text").isNotNull())

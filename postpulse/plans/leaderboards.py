@@ -40,7 +40,7 @@ def term_totals(spark: SparkSession, base: str, job: str, list_name: str,
     """All-time ``(key, total)`` of watched terms in posts passing ``job``'s subscription."""
     d = dicts(spark, base)
     occ = term_occurrences(source if source is not None else posts(spark, base),
-                           d.subscription(job), d.watchlist(list_name))
+                           d.subscription(job), d.watch_terms(list_name))
     return count_by(occ, "key")
 
 

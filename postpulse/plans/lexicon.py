@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import token_pairs
 from postpulse.functions.text import clean, lex_tokens
+from postpulse.operators.counting import with_scores
 from postpulse.operators.ranking import top_k, top_k_per_group
 from postpulse.operators.subscribe import subscribe
 from postpulse.operators.topics import topics_of
@@ -16,17 +17,15 @@ from postpulse.plans.common import TOPIC_SENTIMENT, dicts, lexicon, posts
 def lexicon_coverage(spark: SparkSession, base: str, k: int = 50) -> DataFrame:
     """The most frequent English tokens the lexicon misses, and the share of posts it can score."""
     lx = lexicon(dicts(spark, base))
-    en = posts(spark, base).where((F.col("lang") == "en") & F.col("text").isNotNull())
-    staged = en.select(lex_tokens(clean(F.col("text"))).alias("_toks"))
-    per_row = staged.select(F.exists("_toks", lx.contains).alias("scored"),
-                            F.array_distinct(F.filter("_toks", lambda t: ~lx.contains(t))).alias("missed_set"),
-                            F.filter("_toks", lambda t: ~lx.contains(t)).alias("missed"))
-    coverage = per_row.agg(F.avg(F.col("scored").cast("double"))).scalar()
-    occ = per_row.select(F.explode("missed").alias("token")).groupBy("token").agg(
+    en = posts(spark, base).where((F.col("lang") == "en") & F.col("text").isNotNull()).select("text")
+    coverage = with_scores(en, lx).agg(F.avg((F.col("matched") > 0).cast("double"))).scalar()
+    toks = en.select(lex_tokens(clean(F.col("text"))).alias("_toks"))
+    occ = lx.missing(toks.select(F.explode("_toks").alias("token")), "token").groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"))
     best = top_k(occ, k, total="occurrences", key="token")
-    rows_with = per_row.select(F.explode("missed_set").alias("token")).join(
-        best.select("token"), "token", "left_semi").groupBy("token").agg(F.count(F.lit(1)).alias("posts"))
+    per_row = toks.select(F.explode(F.array_distinct("_toks")).alias("token"))
+    rows_with = per_row.join(best.select("token"), "token", "left_semi").groupBy("token").agg(
+        F.count(F.lit(1)).alias("posts"))
     return best.join(rows_with, "token").select("rank", "token", "occurrences", "posts",
                                                 coverage.alias("coverage"))
 
@@ -44,11 +43,11 @@ def negation_hits(spark: SparkSession, base: str) -> DataFrame:
     """Negated lexicon words per negator, and how negation shifts their contribution."""
     lx = lexicon(dicts(spark, base))
     p = posts(spark, base).where(F.col("text").isNotNull())
-    rows = _token_rows(p, lex_tokens(clean(F.col("text"))))
-    negated = rows.where(lx.contains(F.col("term")) & lx.is_negator(F.col("prev")))
-    grouped = negated.groupBy(F.col("prev").alias("negator"), "term").agg(F.count(F.lit(1)).alias("hits"))
-    return grouped.select("negator", "term", "hits",
-                          (F.col("hits") * -3 * lx.weight(F.col("term"))).cast("long").alias("shift"))
+    rows = _token_rows(p, lex_tokens(clean(F.col("text")))).where(lx.is_negator(F.col("prev")))
+    negated = lx.attach_weights(rows)
+    grouped = negated.groupBy(F.col("prev").alias("negator"), "term").agg(
+        F.count(F.lit(1)).alias("hits"), F.first("weight").alias("weight"))
+    return grouped.select("negator", "term", "hits", (F.col("hits") * -3 * F.col("weight")).cast("long").alias("shift"))
 
 
 def term_contributions_by_topic(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -59,9 +58,10 @@ def term_contributions_by_topic(spark: SparkSession, base: str, k: int = 10) ->
     tagged = p.select(topics_of(F.col("text"), d.topics()).alias("_topics"), "text")
     # Only posts that mention a topic are tokenised; the others yield no token rows.
     toks = F.when(F.size("_topics") > 0, lex_tokens(clean(F.col("text"))))
-    rows = _token_rows(tagged, toks, keep=("_topics",)).where(lx.contains(F.col("term")))
+    rows = lx.attach_weights(_token_rows(tagged, toks, keep=("_topics",)))
+    factor = F.when(lx.is_negator(F.col("prev")), F.lit(-1)).otherwise(F.lit(2))
     rows = rows.select(F.explode("_topics").alias("topic"), "term",
-                       lx.contribution(F.col("term"), F.col("prev")).alias("contribution"))
+                       (F.col("weight") * factor).cast("long").alias("contribution"))
     sums = rows.groupBy("topic", "term").agg(
         F.count(F.lit(1)).alias("occurrences"), F.sum("contribution").cast("long").alias("contribution"))
     ranked = top_k_per_group(sums, "topic", k, [F.abs("contribution").desc(), F.col("term").asc()])

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 MAX_DICTIONARY_ROWS = 100_000
 
 
+class DictionaryTooLarge(ValueError):
+    """A dictionary table has more rows than may be compiled into a plan."""
+
+
 def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``.
 
@@ -36,11 +40,15 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -
     return df
 
 
-def bounded_rows(df: DataFrame, what: str, limit: int = MAX_DICTIONARY_ROWS) -> list:
-    """Collect a dictionary table, refusing one with more than ``limit`` rows."""
+def bounded_rows(df: DataFrame, what: str, limit: int | None = None) -> list:
+    """Collect a dictionary table, refusing one with more than ``limit`` rows.
+
+    At most ``limit + 1`` rows ever reach the driver.
+    """
+    limit = MAX_DICTIONARY_ROWS if limit is None else limit
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is too large to compile")
+        raise DictionaryTooLarge(f"{what} has more than {limit} rows; it is too large to compile")
     return rows
 
 
@@ -55,16 +63,16 @@ def topics_from(df: DataFrame) -> dict[str, list[str]]:
     return {topic: sorted(tags) for topic, tags in sorted(topics.items())}
 
 
-def watchlist_from(df: DataFrame, list_name: str) -> list[str]:
+def watchlist_from(df: DataFrame, list_name: str, limit: int | None = None) -> list[str]:
     """Sorted distinct lower-cased terms of one named watch list."""
     rows = bounded_rows(df.where(F.col("list_name") == list_name)
-                        .select(F.lower("term").alias("term")), f"watch list {list_name}")
+                        .select(F.lower("term").alias("term")), f"watch list {list_name}", limit)
     return sorted({row.term for row in rows if row.term is not None})
 
 
-def lexicon_from(df: DataFrame) -> dict[str, int]:
+def lexicon_from(df: DataFrame, limit: int | None = None) -> dict[str, int]:
     """Polarity lexicon ``{term: weight in thousandths}``."""
-    rows = bounded_rows(df.select("term", "weight").where(F.col("term").isNotNull()), "lexicon")
+    rows = bounded_rows(df.select("term", "weight").where(F.col("term").isNotNull()), "lexicon", limit)
     return {row.term: int(row.weight) for row in rows if row.weight is not None}
 
 
@@ -129,8 +137,17 @@ class Dictionaries:
         return self._get(("watch", list_name),
                          lambda: watchlist_from(self.table("watch_terms"), list_name))
 
-    def lexicon(self) -> dict[str, int]:
-        return self._get("lexicon", lambda: lexicon_from(self.table("lexicon")))
+    def watch_terms(self, list_name: str, compiled_rows: int | None = None):
+        """A watch list as a sorted list, or as a ``term`` DataFrame when it is too large to compile."""
+        try:
+            return self._get(("watch", list_name, compiled_rows),
+                             lambda: watchlist_from(self.table("watch_terms"), list_name, compiled_rows))
+        except DictionaryTooLarge:
+            watch = self.table("watch_terms").where(F.col("list_name") == list_name)
+            return watch.select(F.lower("term").alias("term")).distinct()
+
+    def lexicon(self, compiled_rows: int | None = None) -> dict[str, int]:
+        return self._get(("lexicon", compiled_rows), lambda: lexicon_from(self.table("lexicon"), compiled_rows))
 
     def subscriptions(self) -> list[Subscription]:
         return self._get("subs", lambda: subscriptions_from(self.table("subscriptions")))
