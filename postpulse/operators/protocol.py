@@ -61,3 +61,12 @@ def decode_labelled(df: DataFrame, value: str = "value", keep: Sequence[str] = (
     v = F.col(value)
     return df.where(has_delim(v)).select(*keep, decoded_text(v).alias("text"),
                                          decoded_label(v).alias("label"))
+
+
+def export_lines(lines: DataFrame, path: str, order: Sequence[str], value: str = "value") -> None:
+    """Write ``value`` as a text folder in ``order``: a line consumer reads the part
+    files in name order and gets the lines as the producer sent them.
+
+    The global sort range-partitions by ``order``, so the work stays spread out.
+    """
+    lines.orderBy(*order).select(value).write.mode("overwrite").text(path)

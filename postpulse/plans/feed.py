@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.counting import term_occurrences, topic_sentiment_pairs, with_label
-from postpulse.operators.protocol import DELIM, frame_lines
+from postpulse.operators.protocol import DELIM, export_lines, frame_lines
 from postpulse.operators.ranking import count_by, top_k
 from postpulse.operators.subscribe import subscribe
 from postpulse.plans.common import HASHTAG_COUNTS, KEYWORD_COUNTS, TOPIC_SENTIMENT, dicts, lexicon
@@ -74,8 +74,18 @@ def keyword_leaderboard_from_feed(spark: SparkSession, base: str, k: int = 10) -
     return top_k(count_by(occ, "key"), k)
 
 
-def feed_to_labelled_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Producer side of topic sentiment on raw records: text, delimiter and label, cut into lines."""
+def feed_to_labelled_lines(spark: SparkSession, base: str, export: str | None = None) -> DataFrame:
+    """Producer side of topic sentiment on raw records: text, delimiter and label, cut into lines.
+
+    With ``export``, the lines are also written there as text, in record and line order.
+    """
+    lines = labelled_lines_from_feed(spark, base)
+    if export:
+        export_lines(lines, export, ["rec_id", "line_no"])
+    return lines
+
+
+def labelled_lines_from_feed(spark: SparkSession, base: str) -> DataFrame:
     d = dicts(spark, base)
     p = subscribe(feed_posts(spark, base).where(F.col("text").isNotNull()), d.subscription(TOPIC_SENTIMENT))
     labelled = with_label(p.select("rec_id", "text"), lexicon(d))
@@ -83,8 +93,19 @@ def feed_to_labelled_lines(spark: SparkSession, base: str) -> DataFrame:
     return frame_lines(framed, text="wire", keep=("rec_id",), line="value")
 
 
-def feed_to_plain_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Producer side of the hashtag and keyword jobs: subscribed raw text relayed as lines."""
+def feed_to_plain_lines(spark: SparkSession, base: str, export: str | None = None) -> DataFrame:
+    """Producer side of the hashtag and keyword jobs: subscribed raw text relayed as lines.
+
+    With ``export``, each job's lines are also written to ``<export>/<job>`` as text, in order.
+    """
+    lines = plain_lines_from_feed(spark, base)
+    if export:
+        for job in (HASHTAG_COUNTS, KEYWORD_COUNTS):
+            export_lines(lines.where(F.col("job") == job), f"{export}/{job}", ["rec_id", "line_no"])
+    return lines
+
+
+def plain_lines_from_feed(spark: SparkSession, base: str) -> DataFrame:
     d = dicts(spark, base)
     p = feed_posts(spark, base).where(F.col("text").isNotNull())
     out = None
@@ -98,6 +119,6 @@ def feed_to_plain_lines(spark: SparkSession, base: str) -> DataFrame:
 def topic_sentiment_line_protocol_from_feed(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Producer and consumer composed on raw records, keeping the line protocol's losses."""
     from postpulse.plans.wire import wire_topic_pairs
-    lines = feed_to_labelled_lines(spark, base)
+    lines = labelled_lines_from_feed(spark, base)
     pairs = wire_topic_pairs(lines, dicts(spark, base).topics())
     return top_k(count_by(pairs, "key"), k)

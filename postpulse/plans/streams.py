@@ -91,7 +91,7 @@ def stream_wire_topic_sentiment(spark: SparkSession, base: str) -> DataFrame:
 def stream_topic_sentiment_from_feed(spark: SparkSession, base: str) -> DataFrame:
     """The flagship job on raw records: ingest, quarantine rejects, score, tag, count."""
     run = run_dir(spark, "stream_topic_sentiment_feed")
-    records = replayed_table(spark, base, "feed_records", run)
+    records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
     rejects = jobs.start_archive(ingest.quarantine(records), "feed_quarantine", f"{run}/quarantine",
                                  f"{run}/checkpoint_quarantine", AVAILABLE_NOW)
     q, _ = topic_sentiment_stream(spark, base, ingest.parse_posts(records), run, trigger=AVAILABLE_NOW)
@@ -135,7 +135,7 @@ def stream_keyword_totals_with_archive(spark: SparkSession, base: str) -> DataFr
 
 def stream_hashtag_counts_from_feed(spark: SparkSession, base: str) -> DataFrame:
     run = run_dir(spark, "stream_hashtags_feed")
-    records = replayed_table(spark, base, "feed_records", run)
+    records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
     rejects = jobs.start_archive(ingest.quarantine(records), "feed_quarantine", f"{run}/quarantine",
                                  f"{run}/checkpoint_quarantine", AVAILABLE_NOW)
     sinks = [ConsoleSink("colon"), SnapshotSink(spark, f"{run}/snapshot")]
@@ -145,7 +145,7 @@ def stream_hashtag_counts_from_feed(spark: SparkSession, base: str) -> DataFrame
 
 def stream_keyword_counts_from_feed(spark: SparkSession, base: str) -> DataFrame:
     run = run_dir(spark, "stream_keywords_feed")
-    records = replayed_table(spark, base, "feed_records", run)
+    records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
     posts = ingest.parse_posts(records)
     rejects = jobs.start_archive(ingest.quarantine(records), "feed_quarantine", f"{run}/quarantine",
                                  f"{run}/checkpoint_quarantine", AVAILABLE_NOW)
@@ -181,19 +181,18 @@ def _member_of(terms):
 
 # ---------------------------------------------------------------- ingest
 
-def feed_ingest_batch(posts_path: str, quarantine_path: str, counts: list):
-    """``foreachBatch`` callback writing one batch's typed posts and quarantine.
+def feed_ingest_batch(run: str):
+    """``foreachBatch`` callback writing one batch's typed posts, quarantine and reject counts.
 
-    Each batch overwrites only its own ``batch=<id>`` partition, so a batch that is
-    replayed after a failure rewrites the same rows instead of adding copies.
+    Each batch overwrites only its own ``batch=<id>`` partition of each table, so a
+    batch replayed after a failure rewrites the same rows instead of adding copies.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            ingest.parse_posts(df).write.mode("overwrite").parquet(f"{posts_path}/batch={batch_id}")
-            ingest.quarantine(df).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-            per_status = df.select(ingest.ingest_status(F.col("value")).alias("status")).groupBy("status").count()
-            counts.append((batch_id, {r[0]: r[1] for r in per_status.collect()}))
+            ingest.parse_posts(df).write.mode("overwrite").parquet(f"{run}/posts/batch={batch_id}")
+            ingest.quarantine(df).write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
+            ingest.reject_counts(df).write.mode("overwrite").parquet(f"{run}/reject_counts/batch={batch_id}")
         finally:
             df.unpersist()
     return write
@@ -203,9 +202,8 @@ def stream_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Raw records continuously ingested into a typed post table and a quarantine."""
     run = run_dir(spark, "stream_feed_ingest")
     records = replayed_table(spark, base, "feed_records", run)
-    counts: list = []
     q = (records.writeStream.queryName("feed_ingest").option("checkpointLocation", f"{run}/checkpoint")
-         .foreachBatch(feed_ingest_batch(f"{run}/posts", f"{run}/quarantine", counts))
+         .foreachBatch(feed_ingest_batch(run))
          .trigger(availableNow=True).start())
     jobs.run_until_idle(q)
     return spark.read.parquet(f"{run}/posts").drop("batch")

@@ -103,3 +103,19 @@ def reject_counts(records: DataFrame, value: str = "value") -> DataFrame:
     statuses = spark.createDataFrame([(s,) for s in STATUSES], "status string")
     return statuses.join(F.broadcast(counts), "status", "left").select(
         "status", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("records"))
+
+
+def observe_statuses(records: DataFrame, name: str, value: str = "value"):
+    """``records`` with per-status record counts attached as observed metrics.
+
+    On a stream, ``name`` names the metrics in every micro-batch's progress; in
+    batch an ``Observation`` is returned whose ``get`` holds the counts once an
+    action has run. Counting happens inside the same scan, with no extra job.
+    """
+    from pyspark.sql import Observation
+    status = ingest_status(F.col(value))
+    metrics = [F.count(F.when(status == s, 1)).alias(s) for s in STATUSES]
+    if records.isStreaming:
+        return records.observe(name, *metrics), None
+    observation = Observation(name)
+    return records.observe(observation, *metrics), observation
