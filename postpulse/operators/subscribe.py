@@ -17,8 +17,12 @@ from postpulse.sources.tables import Subscription
 
 
 def language_ok(lang: Column, languages: Sequence[str]) -> Column:
-    """Exact match against the accepted codes; a null language never passes."""
-    return F.coalesce(lang.isin(list(languages)), F.lit(False)) if languages else F.lit(False)
+    """Exact match against the accepted codes; a null language never passes.
+
+    Left as a plain ``IN`` (null for a null language, which a filter drops) so
+    the optimizer can push it into the Parquet scan.
+    """
+    return lang.isin(list(languages)) if languages else F.lit(False)
 
 
 def track_ok(text: Column, track: Sequence[str]) -> Column:
@@ -59,6 +63,7 @@ def box_ok(lon: Column, lat: Column, bbox) -> Column:
 
 
 def subscription_ok(sub: Subscription, lang: Column, text: Column, lon: Column, lat: Column) -> Column:
+    """Language AND (tracked term OR box); null (dropped by a filter) when the language is null."""
     return language_ok(lang, sub.languages) & (track_ok(text, sub.track) | box_ok(lon, lat, sub.bbox))
 
 
@@ -70,6 +75,7 @@ def subscribe(df: DataFrame, sub: Subscription, text: str = "text", lang: str =
 
 
 def filter_language(df: DataFrame, languages: Sequence[str] = ("en",), lang: str = "lang") -> DataFrame:
+    """Rows whose language is one of ``languages`` (pushed into the scan)."""
     return df.where(language_ok(F.col(lang), languages))
 
 
@@ -82,8 +88,9 @@ def match_subscriptions(df: DataFrame, subs: Sequence[Subscription], text: str =
     t, l, x, y = F.col(text), F.col(lang), F.col(lon), F.col(lat)
     checks = []
     for s in subs:
-        by_terms = language_ok(l, s.languages) & track_ok(t, s.track)
-        by_box = language_ok(l, s.languages) & box_ok(x, y, s.bbox)
+        lang_ok = F.coalesce(language_ok(l, s.languages), F.lit(False))
+        by_terms = lang_ok & track_ok(t, s.track)
+        by_box = lang_ok & box_ok(x, y, s.bbox)
         checks.append(F.when(by_terms | by_box, F.struct(F.lit(s.sub_id).alias("sub_id"),
                                                          F.lit(s.job).alias("job"),
                                                          by_terms.alias("by_terms"),

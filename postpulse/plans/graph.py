@@ -19,8 +19,10 @@ EXPANSION_MIN_SHARE = 0.5
 
 
 def _tag_sets(spark: SparkSession, base: str) -> DataFrame:
-    p = distinct_posts(posts(spark, base).select("post_id", "text").where(F.col("text").isNotNull()))
-    return G.post_hashtag_sets(p)
+    """One ``(post_id, tags)`` row per distinct post; tag sets are built per delivery
+    and only they, not the texts, are deduplicated."""
+    p = posts(spark, base).select("post_id", "text").where(F.col("text").isNotNull())
+    return distinct_posts(G.post_hashtag_sets(p))
 
 
 def hashtag_cooccurrence(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import hashtags
+from postpulse.functions.text import hashtags, tokens
 from postpulse.operators.ranking import count_by, top_k
 from postpulse.operators.tokens import sorted_pairs, tokenize, watched_keys, watched_set
 from postpulse.plans.common import dicts, posts
@@ -38,6 +38,11 @@ def hashtag_distinct_users(spark: SparkSession, base: str) -> DataFrame:
         (F.col("top") / F.col("occurrences")).alias("top_author_share"))
 
 
+def _in(terms):
+    wanted = sorted(terms)
+    return lambda k: k.isin(wanted)
+
+
 def hashtag_keys(df: DataFrame, keep=("post_id",)) -> DataFrame:
     """Token keys that start with '#' and are longer than one character."""
     toks = tokenize(df, keep=keep)
@@ -53,16 +58,22 @@ def top_k_hashtags_all(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 def hourly_hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
     """Watched hashtag occurrences per posting hour, each post once."""
     terms = dicts(spark, base).watchlist("hashtags")
-    p = distinct_posts(posts(spark, base).select("post_id", "created_at", "text"))
-    occ = watched_keys(p.withColumn("hour", F.date_trunc("hour", "created_at")), terms, keep=("hour",))
-    return count_by(occ, "hour", "key")
+    p = posts(spark, base).withColumn("hour", F.date_trunc("hour", "created_at"))
+    # Watched keys per delivery (row-local), then one small (post, hour, keys) row per post.
+    keys = p.where(F.col("text").isNotNull()).select(
+        "post_id", "hour", F.filter(F.transform(tokens(F.col("text")), F.lower), _in(terms)).alias("keys"))
+    once = distinct_posts(keys.where(F.size("keys") > 0))
+    return count_by(once.select("hour", F.explode("keys").alias("key")), "hour", "key")
 
 
 def trending_hashtags(spark: SparkSession, base: str, k: int = 5, min_now: int = 20) -> DataFrame:
     """Per hour, the hashtags whose use jumps most against the previous hour."""
-    p = distinct_posts(posts(spark, base).select("post_id", "created_at", "text"))
-    keys = hashtag_keys(p.withColumn("hour", F.date_trunc("hour", "created_at")), keep=("hour",))
-    hourly = count_by(keys, "hour", "key", out="now")
+    p = posts(spark, base).where(F.col("text").isNotNull()).withColumn("hour", F.date_trunc("hour", "created_at"))
+    # Hashtag keys per delivery (row-local), then one small (post, hour, keys) row per post.
+    keys = p.select("post_id", "hour", F.filter(F.transform(tokens(F.col("text")), F.lower),
+                                                lambda k: k.startswith("#") & (F.length(k) > 1)).alias("keys"))
+    once = distinct_posts(keys.where(F.size("keys") > 0))
+    hourly = count_by(once.select("hour", F.explode("keys").alias("key")), "hour", "key", out="now")
     before = hourly.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "key",
                            F.col("now").alias("before"))
     joined = hourly.where(F.col("now") >= min_now).join(before, ["hour", "key"], "left")
@@ -81,7 +92,8 @@ def keyword_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     shuffles are the post dedup and the pair count.
     """
     terms = dicts(spark, base).watchlist("keywords")
-    p = distinct_posts(posts(spark, base).select("post_id", "text").where(F.col("text").isNotNull()))
-    keys = p.select(watched_set(F.col("text"), terms).alias("keys")).where(F.size("keys") >= 2)
+    p = posts(spark, base).where(F.col("text").isNotNull())
+    sets = p.select("post_id", watched_set(F.col("text"), terms).alias("keys")).where(F.size("keys") >= 2)
+    keys = distinct_posts(sets).select("keys")
     pairs = keys.select(F.explode(sorted_pairs("keys", "term_a", "term_b")).alias("pair")).select("pair.*")
     return count_by(pairs, "term_a", "term_b", out="posts")

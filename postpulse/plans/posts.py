@@ -183,9 +183,11 @@ def topic_post_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_topic_posts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct posts mentioning two or more topics, with their sorted topic list."""
-    p = distinct_posts(posts(spark, base).select("post_id", "text").where(F.col("text").isNotNull()))
+    p = posts(spark, base).where(F.col("text").isNotNull())
     withtopics = p.select("post_id", topics_of(F.col("text"), dicts(spark, base).topics()).alias("topics"))
-    return withtopics.where(F.size("topics") >= 2).select(
+    # Topics are derived per delivery; only multi-topic (post, topics) rows are deduplicated.
+    withtopics = distinct_posts(withtopics.where(F.size("topics") >= 2))
+    return withtopics.select(
         "post_id", "topics", F.size("topics").cast("int").alias("n_topics"))
 
 

@@ -21,10 +21,14 @@ def _pairs(spark: SparkSession, base: str, source: DataFrame, keep) -> DataFrame
 
 
 def sentiment_by_topic_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Per day and topic, distinct subscribed posts of each label and their share."""
-    p = distinct_posts(posts(spark, base).where(F.col("text").isNotNull()))
-    pairs = _pairs(spark, base, p.withColumn("day", F.to_date("created_at")), keep=("day",))
-    counts = pairs.groupBy("day", "topic", "label").agg(F.count(F.lit(1)).alias("posts"))
+    """Per day and topic, distinct subscribed posts of each label and their share.
+
+    Labels and topics are derived per delivery (row-local); only the small
+    (day, topic, label, post) tuples are deduplicated, never the post texts.
+    """
+    p = posts(spark, base).withColumn("day", F.to_date("created_at"))
+    pairs = _pairs(spark, base, p, keep=("day", "post_id")).select("day", "topic", "label", "post_id")
+    counts = pairs.dropDuplicates().groupBy("day", "topic", "label").agg(F.count(F.lit(1)).alias("posts"))
     share = F.col("posts") / F.sum("posts").over(Window.partitionBy("day", "topic"))
     return counts.withColumn("share", share)
 

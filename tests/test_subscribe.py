@@ -26,9 +26,11 @@ def test_box_edges_inclusive_and_nulls_fail(spark):
 
 
 def test_language_exact_and_null(spark):
-    df = spark.createDataFrame([("en",), ("EN",), ("und",), (None,)], "lang string")
-    got = [r.ok for r in df.select(language_ok(F.col("lang"), ["en"]).alias("ok")).collect()]
-    assert got == [True, False, False, False]
+    from postpulse.operators.subscribe import filter_language
+    df = spark.createDataFrame([(1, "en"), (2, "EN"), (3, "und"), (4, None), (5, "en")], "id int, lang string")
+    assert sorted(r.id for r in filter_language(df).collect()) == [1, 5]
+    assert sorted(r.id for r in filter_language(df, ["en", "und"]).collect()) == [1, 3, 5]
+    assert filter_language(df, []).count() == 0
 
 
 def test_subscription_language_and_terms_or_box(spark):
