@@ -29,10 +29,15 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def replayed_table(spark: SparkSession, base: str, table: str, run: str, order: str = "received_at") -> DataFrame:
-    """Stored table ``table`` landed in arrival order under ``run`` and read back as a file stream."""
+    """Stored table ``table`` landed in arrival order under ``run`` and read back as a file stream.
+
+    Each arrival slice lands as one file per core and a micro-batch reads that
+    many files, so every batch is processed by all cores.
+    """
     df = read_table(spark, base, table)
-    folder = land_in_arrival_order(df, f"{run}/input", order, REPLAY_SLICES)
-    return file_stream(spark, folder, df.schema, max_files=1)
+    files = spark.sparkContext.defaultParallelism
+    folder = land_in_arrival_order(df, f"{run}/input", order, REPLAY_SLICES, files_per_slice=files)
+    return file_stream(spark, folder, df.schema, max_files=files)
 
 
 def _finish(spark: SparkSession, run: str, *queries) -> DataFrame:
@@ -49,7 +54,8 @@ def topic_sentiment_stream(spark: SparkSession, base: str, source: DataFrame, ru
     pairs = topic_sentiment_pairs(source, d.subscription(TOPIC_SENTIMENT), d.topics(), lexicon(d))
     counted = jobs.running_totals(pairs, ["key", "label", "topic"])
     publisher = jobs.TotalsPublisher(f"{run}/totals", sinks if sinks is not None else [ConsoleSink("padded")])
-    return jobs.start_totals(counted, "topic_sentiment", f"{run}/checkpoint", publisher, trigger), publisher
+    key_bound = len(d.topics()) * 3
+    return jobs.start_totals(counted, "topic_sentiment", f"{run}/checkpoint", publisher, trigger, key_bound), publisher
 
 
 def stream_topic_sentiment_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -66,12 +72,14 @@ def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
     run = run_dir(spark, "stream_restart")
     posts = read_table(spark, base, "status_posts")
     staged = land_in_arrival_order(posts, f"{run}/staged", "received_at", REPLAY_SLICES)
-    staged_df = spark.read.parquet(staged).withColumn("_file", F.input_file_name())
-    files = [r[0] for r in staged_df.select("_file").distinct().orderBy("_file").collect()]
+    landed = spark.read.parquet(staged).select("_metadata.file_path", "_metadata.file_modification_time")
+    files = [r[0] for r in landed.distinct().orderBy("file_modification_time", "file_path").collect()]
     inbox = f"{run}/input"
+    cores = spark.sparkContext.defaultParallelism
     for path in files:
-        append_to(spark.read.parquet(path), inbox)
-        q, _ = topic_sentiment_stream(spark, base, file_stream(spark, inbox, posts.schema, max_files=1), run,
+        # A new slice of arrivals lands, then the job restarts on its checkpoint.
+        append_to(spark.read.parquet(path).repartition(cores), inbox)
+        q, _ = topic_sentiment_stream(spark, base, file_stream(spark, inbox, posts.schema, max_files=cores), run,
                                       trigger=AVAILABLE_NOW)
         jobs.run_until_idle(q)
     return spark.read.parquet(f"{run}/totals").select("key", "total")
@@ -103,9 +111,11 @@ def stream_topic_sentiment_from_feed(spark: SparkSession, base: str) -> DataFram
 def term_stream(spark: SparkSession, base: str, source: DataFrame, run: str, job: str, list_name: str,
                 sinks, trigger=None):
     d = dicts(spark, base)
-    occ = term_occurrences(source, d.subscription(job), d.watchlist(list_name))
+    terms = d.watch_terms(list_name)
+    occ = term_occurrences(source, d.subscription(job), terms)
     publisher = jobs.TotalsPublisher(f"{run}/totals", sinks)
-    return jobs.start_totals(jobs.running_totals(occ), job, f"{run}/checkpoint", publisher, trigger)
+    key_bound = len(terms) if isinstance(terms, list) else None
+    return jobs.start_totals(jobs.running_totals(occ), job, f"{run}/checkpoint", publisher, trigger, key_bound)
 
 
 def stream_hashtag_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -170,7 +180,7 @@ def stream_wire_term_totals(spark: SparkSession, base: str) -> DataFrame:
     keyed = lines.select("channel", F.explode(watched).alias("key"))
     publisher = jobs.TotalsPublisher(f"{run}/totals", [ConsoleSink("colon")])
     q = jobs.start_totals(jobs.running_totals(keyed, ["channel", "key"]), "wire_term_totals",
-                          f"{run}/checkpoint", publisher, AVAILABLE_NOW)
+                          f"{run}/checkpoint", publisher, AVAILABLE_NOW, sum(map(len, lists.values())))
     return _finish(spark, run, q).select("channel", "key", "total")
 
 

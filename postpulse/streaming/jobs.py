@@ -49,12 +49,40 @@ class TotalsPublisher:
         self.outcomes.append((batch_id, publish_all(top, self.sinks, when)))
 
 
+# Keys one state-store partition is sized for.
+KEYS_PER_STATE_PARTITION = 1000
+
+
+def state_partitions_for(spark: SparkSession, key_bound: int | None) -> int:
+    """State partitions for an aggregation with at most ``key_bound`` keys.
+
+    Partial aggregation leaves at most ``key_bound`` rows per map task, so a job
+    whose keys are bounded by its dictionaries needs only a few state partitions;
+    unbounded jobs keep the session's shuffle partitions.
+    """
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if key_bound is None:
+        return default
+    return max(1, min(default, -(-key_bound // KEYS_PER_STATE_PARTITION)))
+
+
 def start_totals(counted: DataFrame, name: str, checkpoint: str, publisher: TotalsPublisher,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Start a complete-mode totals query with its own checkpoint location."""
+                 trigger: dict | None = None, key_bound: int | None = None) -> StreamingQuery:
+    """Start a complete-mode totals query with its own checkpoint location.
+
+    The number of state partitions is fixed when the checkpoint is created and
+    kept on every restart; it is sized from ``key_bound`` when the keys are bounded.
+    """
+    spark = counted.sparkSession
     writer = (counted.writeStream.queryName(name).outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publisher))
-    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
+    writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions_for(spark, key_bound)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def running_totals(keyed: DataFrame, keys: Sequence[str] = ("key",)) -> DataFrame:
