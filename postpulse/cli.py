@@ -1,7 +1,7 @@
 """Run a counting job by name until stopped.
 
     python -m postpulse.cli topic_sentiment --tables DIR --input DIR --run DIR \
-        [--source posts|feed|lines] [--dashboard URL] [--snapshot PATH]
+        [--source posts|feed] [--dashboard URL] [--snapshot PATH] [--once]
 
 ``--tables`` holds the dictionary tables (topic_tags, watch_terms, lexicon,
 subscriptions); ``--input`` is the folder new post, feed-record or line files
@@ -36,10 +36,24 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--dashboard")
     parser.add_argument("--snapshot")
     parser.add_argument("--interval", default="2 seconds")
+    parser.add_argument("--once", action="store_true",
+                        help="run once over the stored tables in --tables instead of streaming --input")
     args = parser.parse_args(argv)
 
     spark = build_session(f"postpulse-{args.job}")
     spark.sparkContext.setLogLevel("ERROR")
+    style = "padded" if args.job == "topic_sentiment" else "colon"
+    sinks = [ConsoleSink(style)]
+    if args.dashboard:
+        sinks.append(DashboardSink(args.dashboard))
+    if args.snapshot:
+        sinks.append(SnapshotSink(spark, args.snapshot))
+    if args.once:
+        from postpulse.plans.publish import run_once
+        result = run_once(spark, args.tables, args.job, sinks, args.source, archive=f"{args.run}/archive")
+        if result["statuses"]:
+            print("records by status:", result["statuses"])
+        return
     if args.source == "feed":
         schema = read_table(spark, args.tables, "feed_records").schema
         source = ingest.parse_posts(file_stream(spark, args.input, schema, max_files=None))
@@ -47,12 +61,6 @@ def main(argv: list[str] | None = None) -> None:
         schema = read_table(spark, args.tables, "status_posts").schema
         source = file_stream(spark, args.input, schema, max_files=None)
     trigger = {"processingTime": args.interval}
-    style = "padded" if args.job == "topic_sentiment" else "colon"
-    sinks = [ConsoleSink(style)]
-    if args.dashboard:
-        sinks.append(DashboardSink(args.dashboard))
-    if args.snapshot:
-        sinks.append(SnapshotSink(spark, args.snapshot))
     if args.job == "topic_sentiment":
         query, _ = streams.topic_sentiment_stream(spark, args.tables, source, args.run, sinks, trigger)
     else:

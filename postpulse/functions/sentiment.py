@@ -21,7 +21,6 @@ from collections import defaultdict
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import lex_tokens
 
 LABELS = ("positive", "neutral", "negative")
 

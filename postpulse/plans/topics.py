@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.counting import topic_sentiment_pairs
 from postpulse.plans.common import TOPIC_SENTIMENT, dicts, lexicon, posts
-from postpulse.plans.posts import distinct_posts
 
 # Posts arriving more than this long after they were written are discarded by windowed counts.
 MAX_LATENESS = "1 hour"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.counting import with_label
-from postpulse.operators.protocol import (DELIM, decode_labelled, decoded_label, frame_lines, has_delim,
+from postpulse.operators.protocol import (decode_labelled, decoded_label, frame_lines, has_delim,
                                           last_line, labelled_text)
 from postpulse.operators.ranking import count_by, top_k
 from postpulse.operators.subscribe import subscribe

@@ -1,7 +1,6 @@
-import pytest
 from pyspark.sql import functions as F
 
-from postpulse.plans import leaderboards, streams, topics
+from postpulse.plans import feed, leaderboards, streams, topics
 from postpulse.session import run_dir
 from postpulse.streaming import jobs
 from postpulse.streaming.sinks import ConsoleSink, DashboardSink, SnapshotSink, publish_all
@@ -81,3 +80,22 @@ def test_windowed_stream_emits_only_closed_windows(spark, small):
     emitted = {(r.window_start, r.topic, r.label): r.posts for r in spark.read.parquet(f"{run}/windows").collect()}
     batch = {(r.window_start, r.topic, r.label): r.posts for r in topics.windowed_topic_sentiment(spark, small).collect()}
     assert emitted and all(batch.get(k) == v for k, v in emitted.items())
+
+
+def test_run_once_publishes_and_archives(spark, small):
+    from postpulse.plans.publish import run_once
+
+    printed = []
+    posted = []
+    run = run_dir(spark, "test_run_once")
+    sinks = [ConsoleSink("padded", printed.append),
+             DashboardSink("http://dashboard.invalid/updateData", post=lambda u, f, t: posted.append(f))]
+    result = run_once(spark, small, "topic_sentiment", sinks, source="feed")
+    board = [(r.key, r.total) for r in feed.topic_sentiment_from_feed(spark, small).orderBy("rank").collect()]
+    assert result["top"] == board and posted[0]["data"] == "[" + ", ".join(str(n) for _, n in board) + "]"
+    assert set(result["statuses"]) == {"ok", "malformed", "no_text", "bad_text"}
+    assert printed[0].startswith("-----------") and len(printed) == len(board) + 1
+    run_once(spark, small, "keyword_counts", [], archive=f"{run}/archive")
+    run_once(spark, small, "keyword_counts", [], archive=f"{run}/archive")
+    archived = spark.read.parquet(f"{run}/archive").count()
+    assert archived == 2 * leaderboards.post_archive(spark, small).count()

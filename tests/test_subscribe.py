@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from postpulse.operators.subscribe import box_ok, language_ok, match_subscriptions, subscribe, track_ok
+from postpulse.operators.subscribe import box_ok, match_subscriptions, subscribe, track_ok
 from postpulse.sources.tables import Subscription
 
 
