@@ -238,3 +238,17 @@ def windowed_topic_sentiment_stream(spark: SparkSession, base: str, source: Data
     counts = pairs.groupBy(F.window("created_at", WINDOW).alias("w"), "topic", "label").agg(
         F.count(F.lit(1)).alias("posts")).select(F.col("w.start").alias("window_start"), "topic", "label", "posts")
     return jobs.start_archive(counts, "windowed_topic_sentiment", f"{run}/windows", f"{run}/checkpoint", trigger)
+
+
+def stream_windowed_topic_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Ten-minute topic sentiment windows as the watermarked stream emits them.
+
+    Returns the windows the stream has closed and emitted once each; windows
+    still open at the end of the replay (within the watermark delay of the
+    newest post) are not yet emitted.
+    """
+    run = run_dir(spark, "stream_windowed_topic_sentiment")
+    q = windowed_topic_sentiment_stream(spark, base, replayed_table(spark, base, "status_posts", run), run,
+                                        AVAILABLE_NOW)
+    jobs.run_until_idle(q)
+    return spark.read.parquet(f"{run}/windows")

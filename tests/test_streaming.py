@@ -73,11 +73,8 @@ def test_console_layouts():
 
 
 def test_windowed_stream_emits_only_closed_windows(spark, small):
-    run = run_dir(spark, "test_windows")
-    source = streams.replayed_table(spark, small, "status_posts", run)
-    q = streams.windowed_topic_sentiment_stream(spark, small, source, run, streams.AVAILABLE_NOW)
-    jobs.run_until_idle(q)
-    emitted = {(r.window_start, r.topic, r.label): r.posts for r in spark.read.parquet(f"{run}/windows").collect()}
+    emitted = {(r.window_start, r.topic, r.label): r.posts
+               for r in streams.stream_windowed_topic_sentiment(spark, small).collect()}
     batch = {(r.window_start, r.topic, r.label): r.posts for r in topics.windowed_topic_sentiment(spark, small).collect()}
     assert emitted and all(batch.get(k) == v for k, v in emitted.items())
 
