@@ -244,7 +244,8 @@ def posts_upsert_by_id(spark: SparkSession, base: str, target: str | None = None
     run = run_dir(spark, "posts_upsert")
     table = target or f"{run}/posts"
     landed = land_in_arrival_order(posts(spark, base), f"{run}/arrivals", "received_at", 4)
-    files = sorted(r[0] for r in spark.read.parquet(landed).select(F.input_file_name()).distinct().collect())
+    arrivals = spark.read.parquet(landed).select("_metadata.file_path", "_metadata.file_modification_time")
+    files = [r[0] for r in arrivals.distinct().orderBy("file_modification_time", "file_path").collect()]
     for path in files + files[:1]:
         upsert(spark, spark.read.parquet(path), table, "post_id", "received_at")
     cols = ["post_id", "created_at", "received_at", "user_id", "lang", "text", "lon", "lat"]
