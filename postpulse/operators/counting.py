@@ -61,7 +61,8 @@ def topic_sentiment_pairs(posts: DataFrame, sub: Subscription, topics: dict[str,
     Topics are matched first, so only posts that mention a topic are scored.
     """
     subscribed = subscribe(posts.where(F.col("text").isNotNull()), sub)
-    tagged = subscribed.select(*keep, "text", topics_of(F.col("text"), topics).alias("_topics"))
+    lowered = subscribed.select(*keep, "text", F.lower("text").alias("_lt"))
+    tagged = lowered.select(*keep, "text", topics_of(F.col("_lt"), topics, lowered=True).alias("_topics"))
     labelled = with_label(tagged, lexicon, when=F.size("_topics") > 0)
     return labelled.select(*keep, "label", F.explode("_topics").alias("topic")).select(
         *keep, "label", "topic", F.concat("label", F.lit("|"), "topic").alias("key"))

@@ -25,9 +25,14 @@ def mentions(lower_text: Column, tags: Sequence[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def topics_of(text: Column, topics: dict[str, Sequence[str]]) -> Column:
-    """Sorted array of the topics ``text`` mentions (empty for null text)."""
-    lt = F.lower(text)
+def topics_of(text: Column, topics: dict[str, Sequence[str]], lowered: bool = False) -> Column:
+    """Sorted array of the topics ``text`` mentions (empty for null text).
+
+    Pass a column reference to already lower-cased text with ``lowered=True``:
+    the optimizer does not share ``lower(text)`` across the short-circuited tag
+    tests, so lower-casing once in an earlier projection saves one pass per tag.
+    """
+    lt = text if lowered else F.lower(text)
     hits = [F.when(mentions(lt, tags), F.lit(topic)) for topic, tags in sorted(topics.items())]
     if not hits:
         return F.array().cast("array<string>")
@@ -39,7 +44,13 @@ def filter_topic(df: DataFrame, tags: Sequence[str], text: str = "text") -> Data
     return df.where(mentions(F.lower(F.col(text)), tags))
 
 
+def with_lower(df: DataFrame, text: str = "text", out: str = "_lt") -> DataFrame:
+    """Adds the lower-cased text once, for the tag tests to share."""
+    return df.withColumn(out, F.lower(F.col(text)))
+
+
 def tag_topics(df: DataFrame, topics: dict[str, Sequence[str]], text: str = "text",
                out: str = "topic") -> DataFrame:
     """One row per (input row, mentioned topic)."""
-    return df.select("*", F.explode(topics_of(F.col(text), topics)).alias(out))
+    staged = with_lower(df, text)
+    return staged.select(*df.columns, F.explode(topics_of(F.col("_lt"), topics, lowered=True)).alias(out))

@@ -55,7 +55,8 @@ def term_contributions_by_topic(spark: SparkSession, base: str, k: int = 10) ->
     d = dicts(spark, base)
     lx = lexicon(d)
     p = subscribe(posts(spark, base).where(F.col("text").isNotNull()), d.subscription(TOPIC_SENTIMENT))
-    tagged = p.select(topics_of(F.col("text"), d.topics()).alias("_topics"), "text")
+    lowered = p.select("text", F.lower("text").alias("_lt"))
+    tagged = lowered.select(topics_of(F.col("_lt"), d.topics(), lowered=True).alias("_topics"), "text")
     # Only posts that mention a topic are tokenised; the others yield no token rows.
     toks = F.when(F.size("_topics") > 0, lex_tokens(clean(F.col("text"))))
     rows = lx.attach_weights(_token_rows(tagged, toks, keep=("_topics",)))

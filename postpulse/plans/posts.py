@@ -183,8 +183,8 @@ def topic_post_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_topic_posts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct posts mentioning two or more topics, with their sorted topic list."""
-    p = posts(spark, base).where(F.col("text").isNotNull())
-    withtopics = p.select("post_id", topics_of(F.col("text"), dicts(spark, base).topics()).alias("topics"))
+    p = posts(spark, base).where(F.col("text").isNotNull()).select("post_id", F.lower("text").alias("_lt"))
+    withtopics = p.select("post_id", topics_of(F.col("_lt"), dicts(spark, base).topics(), lowered=True).alias("topics"))
     # Topics are derived per delivery; only multi-topic (post, topics) rows are deduplicated.
     withtopics = distinct_posts(withtopics.where(F.size("topics") >= 2))
     return withtopics.select(

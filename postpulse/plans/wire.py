@@ -44,8 +44,8 @@ def wire_label_audit(spark: SparkSession, base: str) -> DataFrame:
 def wire_topic_pairs(lines: DataFrame, topics, value: str = "value") -> DataFrame:
     """Consumer side: one row per (delimited line, topic it mentions) keyed label|topic."""
     v = F.col(value)
-    kept = lines.where(has_delim(v)).select(decoded_label(v).alias("label"),
-                                            topics_of(v, topics).alias("_topics"))
+    kept = lines.where(has_delim(v)).select(decoded_label(v).alias("label"), F.lower(v).alias("_lt"))
+    kept = kept.select("label", topics_of(F.col("_lt"), topics, lowered=True).alias("_topics"))
     return kept.select("label", F.explode("_topics").alias("topic")).select(
         F.concat("label", F.lit("|"), "topic").alias("key"), "label", "topic")
 
