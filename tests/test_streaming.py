@@ -96,3 +96,24 @@ def test_run_once_publishes_and_archives(spark, small):
     run_once(spark, small, "keyword_counts", [], archive=f"{run}/archive")
     archived = spark.read.parquet(f"{run}/archive").count()
     assert archived == 2 * leaderboards.post_archive(spark, small).count()
+
+
+def test_archive_holds_each_subscribed_delivery_once(spark, small):
+    run = run_dir(spark, "test_archive")
+    source = streams.replayed_table(spark, small, "status_posts", run)
+    rows = streams.archive_rows(spark, small, source, ["post_id", "received_at"])
+    for _ in range(2):  # a restart on the same checkpoint adds nothing
+        q = jobs.start_archive(rows, "archive", f"{run}/archive", f"{run}/checkpoint_archive", streams.AVAILABLE_NOW)
+        jobs.run_until_idle(q)
+    archived = spark.read.parquet(f"{run}/archive").select("post_id", "received_at", "text", "archive_line")
+    expected = leaderboards.post_archive(spark, small)
+    assert archived.count() == expected.count() > 0
+    assert archived.exceptAll(expected).count() == 0 and expected.exceptAll(archived).count() == 0
+    assert archived.first().archive_line.endswith("\n" + "-" * 42)
+
+
+def test_stream_ingest_equals_batch_parse(spark, small):
+    streamed = streams.stream_feed_ingest(spark, small)
+    batch = feed.feed_parse_posts(spark, small)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
