@@ -35,14 +35,16 @@ def sentiment_by_topic_daily(spark: SparkSession, base: str) -> DataFrame:
 def author_topic_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per (author, topic, label): counted pairs and distinct posts.
 
-    One automated account writes a large share of all rows. Both counts aggregate
-    partially before the shuffle; the distinct count is planned as an aggregate
-    over (author, topic, label, post) first, which spreads the hot account's posts
-    over partitions by post id before the final per-author step.
+    One automated account writes a large share of all rows. Pairs are first
+    counted per (author, topic, label, post): that shuffle is keyed by the post
+    too, so the hot account's rows spread over all partitions, and repeated
+    deliveries collapse map-side. The second step sums those per-post counts and
+    counts the posts, with at most one partial row per key and task.
     """
     pairs = _pairs(spark, base, posts(spark, base), keep=("user_id", "post_id"))
-    return pairs.groupBy("user_id", "topic", "label").agg(
-        F.count(F.lit(1)).alias("total"), F.countDistinct("post_id").alias("posts"))
+    per_post = pairs.groupBy("user_id", "topic", "label", "post_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_post.groupBy("user_id", "topic", "label").agg(
+        F.sum("n").cast("long").alias("total"), F.count(F.lit(1)).alias("posts"))
 
 
 def windowed_counts(pairs: DataFrame) -> DataFrame:
