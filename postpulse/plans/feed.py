@@ -30,14 +30,17 @@ def feed_ingest_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_parse_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Typed posts from every ok raw record, fields read with the fixed record schema."""
     return feed_posts(spark, base)
 
 
 def feed_reject_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Raw records per ingest status, all four statuses present, so rejects stay visible."""
     return ingest.reject_counts(records(spark, base))
 
 
 def feed_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw record that cannot become a post, with its status and original value."""
     return ingest.quarantine(records(spark, base))
 
 
@@ -63,12 +66,14 @@ def topic_sentiment_from_feed(spark: SparkSession, base: str, k: int = 10) -> Da
 
 
 def hashtag_leaderboard_from_feed(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The hashtag leaderboard computed from raw records (language and box subscription)."""
     d = dicts(spark, base)
     occ = term_occurrences(feed_posts(spark, base), d.subscription(HASHTAG_COUNTS), d.watchlist("hashtags"))
     return top_k(count_by(occ, "key"), k)
 
 
 def keyword_leaderboard_from_feed(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The keyword leaderboard computed from raw records."""
     d = dicts(spark, base)
     occ = term_occurrences(feed_posts(spark, base), d.subscription(KEYWORD_COUNTS), d.watchlist("keywords"))
     return top_k(count_by(occ, "key"), k)

@@ -144,6 +144,7 @@ def stream_keyword_totals_with_archive(spark: SparkSession, base: str) -> DataFr
 
 
 def stream_hashtag_counts_from_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The hashtag job as a stream over raw records: rejects quarantined, totals checkpointed, snapshot each batch."""
     run = run_dir(spark, "stream_hashtags_feed")
     records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
     rejects = jobs.start_archive(ingest.quarantine(records), "feed_quarantine", f"{run}/quarantine",
@@ -154,6 +155,7 @@ def stream_hashtag_counts_from_feed(spark: SparkSession, base: str) -> DataFrame
 
 
 def stream_keyword_counts_from_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The keyword job as a stream over raw records: quarantine, archive and totals, each with its own checkpoint."""
     run = run_dir(spark, "stream_keywords_feed")
     records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
     posts = ingest.parse_posts(records)

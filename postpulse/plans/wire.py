@@ -32,6 +32,7 @@ def labelled_line_encode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def labelled_line_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Received sentiment lines carrying the delimiter, split into text and (unvalidated) label."""
     return decode_labelled(wire(spark, base, "sentiment"))
 
 
@@ -51,6 +52,7 @@ def wire_topic_pairs(lines: DataFrame, topics, value: str = "value") -> DataFram
 
 
 def topic_sentiment_wire(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top label|topic keys over sentiment lines exactly as received, losses and junk labels included."""
     pairs = wire_topic_pairs(wire(spark, base, "sentiment"), dicts(spark, base).topics())
     return top_k(count_by(pairs, "key"), k)
 
@@ -63,11 +65,13 @@ def wire_term_counts(lines: DataFrame, terms, value: str = "value") -> DataFrame
 
 
 def hashtag_leaderboard_wire(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top watched hashtags over the hashtag channel's lines as received."""
     terms = dicts(spark, base).watchlist("hashtags")
     return top_k(count_by(wire_term_counts(wire(spark, base, "hashtags"), terms), "key"), k)
 
 
 def keyword_leaderboard_wire(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top watched keywords over the keyword channel's lines as received."""
     terms = dicts(spark, base).watchlist("keywords")
     return top_k(count_by(wire_term_counts(wire(spark, base, "keywords"), terms), "key"), k)
 
