@@ -25,13 +25,8 @@ def language_ok(lang: Column, languages: Sequence[str]) -> Column:
     return lang.isin(list(languages)) if languages else F.lit(False)
 
 
-def track_ok(text: Column, track: Sequence[str]) -> Column:
-    """True when a word of the text matches a tracked term.
-
-    Words are ``WORD`` matches of the lower-cased text. A ``#tag`` term matches an
-    equal word, a bare term matches itself or itself with a leading '#', and the
-    term '#' alone matches any hashtag.
-    """
+def _track_terms(track: Sequence[str]) -> tuple[list[str], bool]:
+    """Exact words a track list matches, and whether it matches any hashtag."""
     exact: set[str] = set()
     any_hashtag = False
     for term in (t.lower() for t in track):
@@ -41,9 +36,14 @@ def track_ok(text: Column, track: Sequence[str]) -> Column:
             exact.add(term)
         elif term:
             exact.update((term, "#" + term))
-    if not exact and not any_hashtag:
+    return sorted(exact), any_hashtag
+
+
+def words_match(ws: Column, track: Sequence[str]) -> Column:
+    """True when a word of the word array ``ws`` matches a tracked term."""
+    wanted, any_hashtag = _track_terms(track)
+    if not wanted and not any_hashtag:
         return F.lit(False)
-    wanted = sorted(exact)
 
     def matches(w: Column) -> Column:
         cond = w.isin(wanted) if wanted else None
@@ -51,7 +51,17 @@ def track_ok(text: Column, track: Sequence[str]) -> Column:
             cond = w.startswith("#") if cond is None else cond | w.startswith("#")
         return cond
 
-    return F.coalesce(F.exists(words(text), matches), F.lit(False))
+    return F.coalesce(F.exists(ws, matches), F.lit(False))
+
+
+def track_ok(text: Column, track: Sequence[str]) -> Column:
+    """True when a word of the text matches a tracked term.
+
+    Words are ``WORD`` matches of the lower-cased text. A ``#tag`` term matches an
+    equal word, a bare term matches itself or itself with a leading '#', and the
+    term '#' alone matches any hashtag.
+    """
+    return words_match(words(text), track)
 
 
 def box_ok(lon: Column, lat: Column, bbox) -> Column:
@@ -69,9 +79,18 @@ def subscription_ok(sub: Subscription, lang: Column, text: Column, lon: Column,
 
 def subscribe(df: DataFrame, sub: Subscription, text: str = "text", lang: str = "lang",
               lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Rows of ``df`` passing one subscription."""
+    """Rows of ``df`` passing one subscription.
+
+    The text's words come out of a one-element ``explode``: the optimizer still
+    pushes the cheap language predicate into the scan, but keeps the word
+    extraction (a regular expression per row) where the rows are, rather than
+    pushing it below a repartition that spreads a small input over the cores.
+    """
     cols = {c: F.col(c) if c in df.columns else F.lit(None) for c in (text, lang, lon, lat)}
-    return df.where(subscription_ok(sub, cols[lang], cols[text], cols[lon], cols[lat]))
+    staged = df.select("*", F.explode(F.array(words(cols[text]))).alias("_words"))
+    ok = language_ok(cols[lang], sub.languages) & (
+        words_match(F.col("_words"), sub.track) | box_ok(cols[lon], cols[lat], sub.bbox))
+    return staged.where(ok).drop("_words")
 
 
 def filter_language(df: DataFrame, languages: Sequence[str] = ("en",), lang: str = "lang") -> DataFrame:
