@@ -16,7 +16,7 @@ from postpulse.functions import sentiment as S
 from postpulse.functions.text import clean, lex_tokens
 from postpulse.operators.subscribe import subscribe
 from postpulse.operators.tokens import watched_keys
-from postpulse.operators.topics import topics_of
+from postpulse.operators.topics import TopicTable, topics_of
 from postpulse.sources.tables import Subscription
 
 
@@ -54,7 +54,7 @@ def with_label(df: DataFrame, lexicon, text: str = "text", out: str = "label",
     return staged.withColumn(out, S.label(F.col("_sum"))).drop("_toks", "_sum")
 
 
-def topic_sentiment_pairs(posts: DataFrame, sub: Subscription, topics: dict[str, Sequence[str]],
+def topic_sentiment_pairs(posts: DataFrame, sub: Subscription, topics,
                           lexicon: S.Lexicon, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (subscribed post delivery, mentioned topic) with its label and key.
 
@@ -62,7 +62,10 @@ def topic_sentiment_pairs(posts: DataFrame, sub: Subscription, topics: dict[str,
     """
     subscribed = subscribe(posts.where(F.col("text").isNotNull()), sub)
     lowered = subscribed.select(*keep, "text", F.lower("text").alias("_lt"))
-    tagged = lowered.select(*keep, "text", topics_of(F.col("_lt"), topics, lowered=True).alias("_topics"))
+    if isinstance(topics, TopicTable):
+        tagged = topics.with_topics(lowered).select(*keep, "text", "_topics")
+    else:
+        tagged = lowered.select(*keep, "text", topics_of(F.col("_lt"), topics, lowered=True).alias("_topics"))
     labelled = with_label(tagged, lexicon, when=F.size("_topics") > 0)
     return labelled.select(*keep, "label", F.explode("_topics").alias("topic")).select(
         *keep, "label", "topic", F.concat("label", F.lit("|"), "topic").alias("key"))

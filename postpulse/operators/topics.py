@@ -49,8 +49,42 @@ def with_lower(df: DataFrame, text: str = "text", out: str = "_lt") -> DataFrame
     return df.withColumn(out, F.lower(F.col(text)))
 
 
-def tag_topics(df: DataFrame, topics: dict[str, Sequence[str]], text: str = "text",
-               out: str = "topic") -> DataFrame:
-    """One row per (input row, mentioned topic)."""
+def tag_topics(df: DataFrame, topics, text: str = "text", out: str = "topic") -> DataFrame:
+    """One row per (input row, mentioned topic); ``topics`` is a compiled dictionary or a ``TopicTable``."""
     staged = with_lower(df, text)
+    if isinstance(topics, TopicTable):
+        return topics.with_topics(staged).select(*df.columns, F.explode("_topics").alias(out))
     return staged.select(*df.columns, F.explode(topics_of(F.col("_lt"), topics, lowered=True)).alias(out))
+
+
+class TopicTable:
+    """A topic dictionary kept as a ``(topic, tag)`` table, for dictionaries too large to compile.
+
+    Every tag begins with '#', so a tag can only occur in a text where a '#'
+    does. For each '#' of a distinct lower-cased text, the substrings starting
+    there with the length of some tag are candidates; an equi-join with the tag
+    table finds the matches exactly, and the topics found per text are joined
+    back on the text. Identical texts are matched once; a hot text in the join
+    back is split by adaptive skew-join handling.
+    """
+
+    def __init__(self, table: DataFrame, max_lengths: int = 1000):
+        self.table = table.select("topic", F.lower("tag").alias("tag")).where(
+            F.col("topic").isNotNull() & F.col("tag").isNotNull()).distinct()
+        lengths = self.table.select(F.length("tag").alias("n")).distinct().limit(max_lengths + 1).collect()
+        if len(lengths) > max_lengths:
+            raise ValueError("topic tags have too many distinct lengths to match by candidates")
+        if self.table.where(~F.col("tag").startswith("#") | F.col("tag").substr(2, 1_000_000).contains("#")).limit(1).count():
+            raise ValueError("joined topic matching needs every tag to start with its only '#'")
+        self.lengths = sorted(r.n for r in lengths)
+
+    def with_topics(self, df: DataFrame, lowered: str = "_lt", out: str = "_topics") -> DataFrame:
+        """``df`` plus ``out``: the sorted topics its lower-cased text mentions."""
+        texts = df.select(lowered).where(F.col(lowered).isNotNull()).distinct()
+        pieces = texts.select(lowered, F.explode(F.slice(F.split(lowered, "#", -1), 2, 1_000_000)).alias("_piece"))
+        cands = pieces.select(lowered, F.explode(F.array(*[
+            F.when(F.length("_piece") >= n - 1, F.concat(F.lit("#"), F.substring("_piece", 1, n - 1)))
+            for n in self.lengths])).alias("tag")).where(F.col("tag").isNotNull())
+        found = cands.join(self.table, "tag").groupBy(lowered).agg(F.array_sort(F.collect_set("topic")).alias(out))
+        joined = df.join(found, lowered, "left")
+        return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))

@@ -26,7 +26,7 @@ def topic_sentiment_totals(spark: SparkSession, base: str, source: DataFrame | N
     """All-time ``(key, label, topic, total)`` of subscribed (post, topic) pairs."""
     d = dicts(spark, base)
     pairs = topic_sentiment_pairs(source if source is not None else posts(spark, base),
-                                  d.subscription(TOPIC_SENTIMENT), d.topics(), lexicon(d))
+                                  d.subscription(TOPIC_SENTIMENT), d.topic_matcher(), lexicon(d))
     return count_by(pairs, "key", "label", "topic")
 
 

@@ -165,7 +165,7 @@ def topic_match_single(spark: SparkSession, base: str, topic: str | None = None)
 
 def topic_tagging(spark: SparkSession, base: str) -> DataFrame:
     """One row per (post delivery, mentioned topic)."""
-    return tag_topics(posts(spark, base).select("post_id", "text"), dicts(spark, base).topics()).select(
+    return tag_topics(posts(spark, base).select("post_id", "text"), dicts(spark, base).topic_matcher()).select(
         "post_id", "topic")
 
 

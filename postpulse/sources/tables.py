@@ -52,11 +52,11 @@ def bounded_rows(df: DataFrame, what: str, limit: int | None = None) -> list:
     return rows
 
 
-def topics_from(df: DataFrame) -> dict[str, list[str]]:
+def topics_from(df: DataFrame, limit: int | None = None) -> dict[str, list[str]]:
     """Topic dictionary ``{topic: sorted distinct lower-cased tags}`` from ``(topic, tag)`` rows."""
     rows = bounded_rows(df.select("topic", F.lower("tag").alias("tag"))
                         .where(F.col("topic").isNotNull() & F.col("tag").isNotNull()),
-                        "topic dictionary")
+                        "topic dictionary", limit)
     topics: dict[str, set[str]] = {}
     for row in rows:
         topics.setdefault(row.topic, set()).add(row.tag)
@@ -133,6 +133,15 @@ class Dictionaries:
     def topics(self) -> dict[str, list[str]]:
         return self._get("topics", lambda: topics_from(self.table("topic_tags")))
 
+    def topic_matcher(self, compiled_rows: int | None = None):
+        """The topic dictionary compiled when within the bound, else a ``TopicTable`` to join."""
+        from postpulse.operators.topics import TopicTable
+        try:
+            return self._get(("topics", compiled_rows),
+                             lambda: topics_from(self.table("topic_tags"), compiled_rows))
+        except DictionaryTooLarge:
+            return TopicTable(self.table("topic_tags"))
+
     def watchlist(self, list_name: str) -> list[str]:
         return self._get(("watch", list_name),
                          lambda: watchlist_from(self.table("watch_terms"), list_name))
