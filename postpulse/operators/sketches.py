@@ -1,0 +1,63 @@
+"""Mergeable frequency summaries for heavy hitters in one pass and bounded memory.
+
+A Misra-Gries summary with k counters under-counts every key by at most
+N / (k + 1), where N is the number of items summarised. Summaries merge by adding
+counters and, when more than k remain, subtracting the (k + 1)-th largest counter
+from all and dropping those that are no longer positive (Agarwal et al.,
+"Mergeable Summaries", 2012); the bound then holds for the merged stream.
+
+Each task summarises its partition batch by batch (Arrow batches through
+``mapInPandas``), holding at most k counters plus one batch, and emits at most k
+rows; the per-task summaries are merged by one small aggregation.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "key string, count long, items long"
+
+
+def _shrink(summary: pd.Series, k: int) -> pd.Series:
+    if len(summary) <= k:
+        return summary
+    cut = summary.nlargest(k + 1).iloc[-1]
+    shrunk = summary - cut
+    return shrunk[shrunk > 0]
+
+
+def partition_summaries(keys: DataFrame, k: int, key: str = "key") -> DataFrame:
+    """Per task: at most k ``(key, count)`` counters, plus one row (null key) with its item total."""
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        items = 0
+        for pdf in batches:
+            values = pdf[key].dropna()
+            items += len(values)
+            summary = _shrink(summary.add(values.value_counts(), fill_value=0), k)
+        out = pd.DataFrame({"key": summary.index.astype(str), "count": summary.values.astype("int64"),
+                            "items": 0})
+        total = pd.DataFrame({"key": [None], "count": [0], "items": [items]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return keys.select(F.col(key).alias("key")).mapInPandas(summarize, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(keys: DataFrame, share: float, k: int, key: str = "key") -> DataFrame:
+    """``(key, est_total)`` for every key holding at least ``share`` of all items.
+
+    Estimates are lower bounds within N / (k + 1) of the true count. Keys whose
+    estimate reaches ``share * N - N / (k + 1)`` are reported, so no key with a
+    true share of at least ``share`` is missed.
+    """
+    parts = partition_summaries(keys, k, key)
+    n = parts.agg(F.sum("items")).scalar()
+    merged = parts.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("c"))
+    # The (k + 1)-th largest merged counter, 0 when at most k keys remain.
+    cut = merged.orderBy(F.col("c").desc()).limit(k + 1).agg(
+        F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()
+    est = merged.select("key", (F.col("c") - cut).alias("est")).where(F.col("est") > 0)
+    threshold = F.lit(share) * n - n / F.lit(k + 1)
+    return est.where(F.col("est") >= threshold).select("key", F.col("est").cast("double").alias("est_total"))

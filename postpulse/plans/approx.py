@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.counting import with_label
-from postpulse.operators.ranking import count_by
+from postpulse.operators.sketches import heavy_hitters
 from postpulse.operators.topics import tag_topics
 from postpulse.plans.common import dicts, lexicon, posts
 from postpulse.plans.hashtags import hashtag_keys
@@ -17,6 +17,8 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Heavy hitters: report keys with at least this share of all occurrences.
 HEAVY_SHARE = 0.01
+# Counters per heavy-hitter summary: estimates are within 1/(k+1) < 0.05% of all occurrences.
+SKETCH_COUNTERS = 2000
 # Fraction of distinct posts drawn by the label-mix sample.
 SAMPLE_FRACTION = 0.01
 
@@ -35,18 +37,14 @@ def approx_distinct_users_per_topic(spark: SparkSession, base: str) -> DataFrame
 
 
 def approx_heavy_hitter_hashtags(spark: SparkSession, base: str) -> DataFrame:
-    """Hashtag keys holding at least 1% of all hashtag occurrences, with their counts.
+    """Hashtag keys holding at least 1% of all hashtag occurrences, with estimated counts.
 
-    Counts per key are combined map-side (a hash aggregate that spills rather than
-    grows without bound), so each task holds at most its distinct keys and the
-    shuffle carries one partial count per key and task. The counts are exact,
-    which is within any error allowance.
+    One pass over the tokens with a mergeable Misra-Gries summary per task
+    (bounded memory, at most ``SKETCH_COUNTERS`` rows shuffled per task), merged
+    by one small aggregation.
     """
     keys = hashtag_keys(posts(spark, base))
-    counts = count_by(keys, "key")
-    n = counts.agg(F.sum("total")).scalar()
-    return counts.where(F.col("total") >= F.lit(HEAVY_SHARE) * n).select(
-        "key", F.col("total").cast("double").alias("est_total"))
+    return heavy_hitters(keys, HEAVY_SHARE, SKETCH_COUNTERS)
 
 
 def approx_text_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
