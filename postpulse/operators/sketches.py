@@ -13,30 +13,30 @@ rows; the per-task summaries are merged by one small aggregation.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "key string, count long, items long"
 
 
-def _shrink(summary: pd.Series, k: int) -> pd.Series:
-    if len(summary) <= k:
-        return summary
-    cut = summary.nlargest(k + 1).iloc[-1]
-    shrunk = summary - cut
-    return shrunk[shrunk > 0]
-
-
 def partition_summaries(keys: DataFrame, k: int, key: str = "key") -> DataFrame:
-    """Per task: at most k ``(key, count)`` counters, plus one row (null key) with its item total."""
+    """Per task: at most k ``(key, count)`` counters, plus one row (null key) with its item total.
+
+    The batch function refers to nothing but pandas, so Python workers need no
+    copy of this package to run it.
+    """
     def summarize(batches):
+        import pandas as pd
+
         summary = pd.Series(dtype="int64")
         items = 0
         for pdf in batches:
             values = pdf[key].dropna()
             items += len(values)
-            summary = _shrink(summary.add(values.value_counts(), fill_value=0), k)
+            summary = summary.add(values.value_counts(), fill_value=0)
+            if len(summary) > k:
+                shrunk = summary - summary.nlargest(k + 1).iloc[-1]
+                summary = shrunk[shrunk > 0]
         out = pd.DataFrame({"key": summary.index.astype(str), "count": summary.values.astype("int64"),
                             "items": 0})
         total = pd.DataFrame({"key": [None], "count": [0], "items": [items]})
