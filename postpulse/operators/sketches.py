@@ -52,7 +52,9 @@ def heavy_hitters(keys: DataFrame, share: float, k: int, key: str = "key") -> Da
     estimate reaches ``share * N - N / (k + 1)`` are reported, so no key with a
     true share of at least ``share`` is missed.
     """
-    parts = partition_summaries(keys, k, key)
+    # One pass over the keys: the per-task summaries (at most k + 1 rows per task)
+    # are written once as a reliable checkpoint and every later step reads them.
+    parts = partition_summaries(keys, k, key).checkpoint()
     n = parts.agg(F.sum("items")).scalar()
     merged = parts.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("c"))
     # The (k + 1)-th largest merged counter, 0 when at most k keys remain.
