@@ -1,5 +1,5 @@
 """Graph building blocks over hashtag co-occurrence: pair counting with pruning,
-connected components by iterated minimum-label propagation."""
+connected components by hooking and contraction."""
 
 from __future__ import annotations
 
@@ -37,27 +37,43 @@ def cooccurring_pairs(tag_sets: DataFrame, min_posts: int) -> DataFrame:
                          (F.col("posts") / (F.col("posts_a") + F.col("posts_b") - F.col("posts"))).alias("jaccard"))
 
 
-def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "tag_a", dst: str = "tag_b") -> DataFrame:
     """``node, component``: the smallest node reachable from each node with an edge.
 
-    Every round each node takes the smallest label among itself and its neighbours,
-    until no label changes (at most the graph's diameter rounds). Every round is
-    written as a reliable checkpoint to the shared checkpoint folder, which cuts
-    the lineage and lets a lost executor's work be re-read rather than recomputed.
+    Each round hooks every node to its smallest smaller neighbour, follows those
+    pointers to their roots by doubling, and contracts the graph to the links that
+    remain between roots. Rounds go on until no link remains; their number grows with
+    the logarithm of the graph, not with its diameter. Every step is a reliable
+    checkpoint in the shared folder, so that a lost executor's work is read again
+    and the joins of the next step can split a hot node over tasks. Edges with a
+    null end and loops connect nothing; a node with only loops is its own component.
     """
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("nb"))
-        updated = labels.join(spread.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("nb", "label")).alias("label"), F.col("label").alias("old"))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    ends = edges.select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull())
+    links = ends.where("high > low").distinct().checkpoint()
+    labels = ends.select(F.explode(F.array("high", "low")).alias("node")).distinct().select(
+        "node", F.col("node").alias("component")).checkpoint()
+    while not links.isEmpty():
+        roots = pointer_roots(links.groupBy("high").agg(F.min("low").alias("root")).withColumnRenamed("high", "node"))
+        labels = relabel(labels, "component", roots).checkpoint()
+        contracted = relabel(relabel(links, "high", roots), "low", roots)
+        links = contracted.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")).where(
+            "high > low").distinct().checkpoint()
+    return labels.select("node", "component")
+
+
+def pointer_roots(pointers: DataFrame) -> DataFrame:
+    """Replace every ``root`` of ``node, root`` by the end of its chain; each chain must fall strictly."""
+    pointers = pointers.checkpoint()
+    while True:
+        further = relabel(pointers.withColumn("before", F.col("root")), "root", pointers).checkpoint()
+        pointers = further.select("node", "root")
+        if further.where(F.col("root") != F.col("before")).isEmpty():
+            return pointers
+
+
+def relabel(table: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """``table`` with ``column`` replaced by its root where ``roots`` (``node, root``) has one."""
+    lookup = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+    return table.join(lookup, F.col(column) == F.col("_node"), "left").withColumn(
+        column, F.coalesce("_root", column)).drop("_node", "_root")
