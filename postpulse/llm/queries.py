@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.jaccard import Similarity, similar_documents
+from postpulse.llm.packing import cut_tokens, pack
+from postpulse.llm.repeats import remove_repeats
+from postpulse.llm.storage import Scratch
+from postpulse.llm.tokens import token_ids
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
 
+#: Tokens in a training sequence, and the token that ends a document.
+SEQUENCE_TOKENS = 4096
+END_OF_TEXT = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder of public tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -29,3 +44,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets overlap by nine tenths or more."""
     return similar_documents(table(spark, folder, "documents"), Similarity(size=3, percent=90))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document holds."""
+    left = remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document and its place in a training sequence, with a checksum of its token ids."""
+    return pack_texts(table(spark, folder, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    tokens = token_ids(docs, tokenizer_file("word_bpe_49k.json"), END_OF_TEXT)
+    pieces = cut_tokens(tokens, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = Scratch(docs.sparkSession, "packing").save(pieces, "pieces")
+    return pack(pieces, SEQUENCE_TOKENS, ["doc_id", "start"])
