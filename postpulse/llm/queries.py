@@ -7,12 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.bytebpe import decode_bytes, encode_bytes
 from postpulse.llm.jaccard import Similarity, similar_documents
+from postpulse.llm.licences import licence_notices
+from postpulse.llm.neighbours import near_vectors
 from postpulse.llm.packing import cut_tokens, pack
 from postpulse.llm.repeats import remove_repeats
 from postpulse.llm.storage import Scratch
+from postpulse.llm.tokenfiles import (DICTIONARY_DOCUMENTS, DICTIONARY_SAMPLE_BYTES, read_token_files, train_dictionary,
+                                      write_token_files)
 from postpulse.llm.tokens import token_ids
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
+from postpulse.llm.warc import read_archives, write_archives
+
 
 #: Tokens in a training sequence, and the token that ends a document.
 SEQUENCE_TOKENS = 4096
@@ -64,3 +71,47 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     pieces = cut_tokens(tokens, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     pieces = Scratch(docs.sparkSession, "packing").save(pieces, "pieces")
     return pack(pieces, SEQUENCE_TOKENS, ["doc_id", "start"])
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level BPE ids and the text they decode to, as digests."""
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as source:
+        ranks = source.read()
+    tokens = decode_bytes(encode_bytes(table(spark, folder, "documents"), ranks), ranks)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to binary files in ascending order, and list what the files hold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scratch = Scratch(spark, "tokens")
+    path, tokenizer = f"{scratch.folder}/files", tokenizer_file("word_bpe_49k.json")
+    share = DICTIONARY_DOCUMENTS / max(1, docs.count())
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    samples = token_ids(drawn, tokenizer, END_OF_TEXT).select(F.substr("ids", F.lit(1), F.lit(DICTIONARY_SAMPLE_BYTES)))
+    dictionary = train_dictionary([bytes(row[0]) for row in samples.collect()])
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    files = scratch.save(write_token_files(token_ids(ordered, tokenizer, END_OF_TEXT), path, dictionary), "list")
+    return read_token_files(files, path, dictionary).select(
+        "doc_id", "start", F.floor(F.length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to compressed WARC archives and list the records that these hold."""
+    pages = table(spark, folder, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    scratch = Scratch(spark, "archives")
+    path = f"{scratch.folder}/files"
+    archives = scratch.save(write_archives(pages, path), "list")
+    return read_archives(archives, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more; the smallest id of each is kept."""
+    return near_vectors(table(spark, folder, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents: its line, family, probability and likeness to the family's templates."""
+    return licence_notices(table(spark, folder, "documents"))
