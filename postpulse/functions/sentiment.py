@@ -6,12 +6,9 @@ weight, or minus its weight when the token before it is a negator. Weights are
 integers in thousandths, so sums are exact and the label (the sign of the sum)
 does not depend on partitioning.
 
-A lexicon of bounded size is compiled into the plan (``Lexicon``): membership
+The lexicon is compiled into the plan (``Lexicon``): membership
 is one hashed ``IN`` set lookup per token, and the weight is found among the
-few distinct weight values only for tokens that matched. A lexicon too large
-to compile stays a table (``LexiconTable``): tokens are exploded with a row id,
-joined to it (broadcast or shuffled, as the optimizer sizes it), and summed
-back per row.
+few distinct weight values only for tokens that matched.
 """
 
 from __future__ import annotations
@@ -123,45 +120,3 @@ def label(total: Column) -> Column:
     return (F.when(total > 0, F.lit("positive"))
             .when(total == 0, F.lit("neutral"))
             .when(total < 0, F.lit("negative")))
-
-
-class LexiconTable:
-    """A lexicon kept as a ``(term, weight)`` table, for lexicons too large to compile.
-
-    Negators are few and stay compiled.
-    """
-
-    def __init__(self, table, negators):
-        self.table = table.select(F.col("term"), F.col("weight").cast("int").alias("weight")).where(
-            F.col("term").isNotNull() & F.col("weight").isNotNull())
-        self.negators = sorted(set(negators))
-
-    def is_negator(self, token: Column) -> Column:
-        return F.coalesce(token.isin(self.negators), F.lit(False)) if self.negators else F.lit(False)
-
-    def attach_weights(self, rows, term: str = "term"):
-        return rows.join(self.table.withColumnRenamed("term", term), term)
-
-    def missing(self, rows, term: str = "term"):
-        return rows.join(self.table.select(F.col("term").alias(term)), term, "left_anti")
-
-    def scored_rows(self, df, toks: Column):
-        """``df`` plus ``matched`` and ``score_sum`` of the token array ``toks`` (null when ``toks`` is).
-
-        A score depends only on the token array, so each distinct array is scored
-        once: its tokens are joined to the lexicon and summed, and the sums are
-        joined back on the array. Repeated texts (redeliveries, automated accounts)
-        collapse into one key before scoring; a hot key in the join back is split
-        by adaptive skew-join handling.
-        """
-        staged = df.withColumn("_toks", toks)
-        keys = staged.select("_toks").where(F.col("_toks").isNotNull()).distinct()
-        pairs = keys.select("_toks", F.explode(token_pairs(F.col("_toks"))).alias("tp")).select(
-            "_toks", "tp.term", "tp.prev")
-        hits = self.attach_weights(pairs).select(
-            "_toks", (F.col("weight") * F.when(self.is_negator(F.col("prev")), -1).otherwise(2)).cast("long").alias("c"))
-        sums = hits.groupBy("_toks").agg(F.count(F.lit(1)).cast("int").alias("_m"), F.sum("c").alias("_s"))
-        joined = staged.join(sums, "_toks", "left")
-        has = F.col("_toks").isNotNull()
-        return joined.withColumn("matched", F.when(has, F.coalesce("_m", F.lit(0)))).withColumn(
-            "score_sum", F.when(has, F.coalesce("_s", F.lit(0)).cast("long"))).drop("_toks", "_m", "_s")

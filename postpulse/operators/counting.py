@@ -16,7 +16,7 @@ from postpulse.functions import sentiment as S
 from postpulse.functions.text import clean, lex_tokens
 from postpulse.operators.subscribe import subscribe
 from postpulse.operators.tokens import watched_keys
-from postpulse.operators.topics import TopicTable, topics_of
+from postpulse.operators.topics import with_topics
 from postpulse.sources.tables import Subscription
 
 
@@ -27,13 +27,10 @@ def with_scores(df: DataFrame, lexicon, text: str = "text") -> DataFrame:
     reused, so no regular expression runs more than once per row.
     """
     staged = df.withColumn("clean", clean(F.col(text)))
-    if isinstance(lexicon, S.LexiconTable):
-        staged = lexicon.scored_rows(staged, lex_tokens(F.col("clean")))
-    else:
-        staged = staged.withColumn("_toks", lex_tokens(F.col("clean")))
-        staged = staged.withColumn("_contrib", lexicon.contributions(F.col("_toks")))
-        staged = staged.withColumn("matched", S.matched_count(F.col("_contrib"))).withColumn(
-            "score_sum", S.score_sum(F.col("_contrib"))).drop("_toks", "_contrib")
+    staged = staged.withColumn("_toks", lex_tokens(F.col("clean")))
+    staged = staged.withColumn("_contrib", lexicon.contributions(F.col("_toks")))
+    staged = staged.withColumn("matched", S.matched_count(F.col("_contrib"))).withColumn(
+        "score_sum", S.score_sum(F.col("_contrib"))).drop("_toks", "_contrib")
     return staged.withColumn("polarity", S.polarity(F.col("matched"), F.col("score_sum"))).withColumn(
         "label", S.label(F.col("score_sum")))
 
@@ -46,9 +43,6 @@ def with_label(df: DataFrame, lexicon, text: str = "text", out: str = "label",
     """
     toks = lex_tokens(clean(F.col(text)))
     toks = toks if when is None else F.when(when, toks)
-    if isinstance(lexicon, S.LexiconTable):
-        scored = lexicon.scored_rows(df, toks)
-        return scored.withColumn(out, S.label(F.col("score_sum"))).drop("matched", "score_sum")
     staged = df.withColumn("_toks", toks)
     staged = staged.withColumn("_sum", S.score_sum(lexicon.contributions(F.col("_toks"))))
     return staged.withColumn(out, S.label(F.col("_sum"))).drop("_toks", "_sum")
@@ -61,11 +55,7 @@ def topic_sentiment_pairs(posts: DataFrame, sub: Subscription, topics,
     Topics are matched first, so only posts that mention a topic are scored.
     """
     subscribed = subscribe(posts.where(F.col("text").isNotNull()), sub)
-    lowered = subscribed.select(*keep, "text", F.lower("text").alias("_lt"))
-    if isinstance(topics, TopicTable):
-        tagged = topics.with_topics(lowered).select(*keep, "text", "_topics")
-    else:
-        tagged = lowered.select(*keep, "text", topics_of(F.col("_lt"), topics, lowered=True).alias("_topics"))
+    tagged = with_topics(subscribed.select(*dict.fromkeys([*keep, "text"])), topics)
     labelled = with_label(tagged, lexicon, when=F.size("_topics") > 0)
     return labelled.select(*keep, "label", F.explode("_topics").alias("topic")).select(
         *keep, "label", "topic", F.concat("label", F.lit("|"), "topic").alias("key"))

@@ -20,11 +20,8 @@ def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, target: str, key: str, latest: str,
@@ -33,16 +30,16 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, key: str, latest:
     incoming = _bucketed(batch, key, buckets)
     cols = batch.columns
     if _exists(spark, target):
-        current = spark.read.parquet(target).select(*cols, BUCKET)
-        touched = incoming.select(BUCKET).distinct()
-        rows = current.join(touched, BUCKET, "left_semi").unionByName(incoming)
+        touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]  # at most ``buckets`` numbers
+        current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+        rows = current.unionByName(incoming)
     else:
         rows = incoming
     order = F.struct(F.col(latest), *[F.col(c) for c in cols if c != latest])
     winner = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
     merged = rows.groupBy(BUCKET, key).agg(winner.alias("r")).select(BUCKET, "r.*")
     merged = merged.select(*cols, BUCKET).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
 
 

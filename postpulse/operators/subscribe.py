@@ -104,15 +104,16 @@ def match_subscriptions(df: DataFrame, subs: Sequence[Subscription], text: str =
 
     Adds ``sub_id``, ``job``, ``by_terms`` and ``by_box`` (which branch let the row through).
     """
-    t, l, x, y = F.col(text), F.col(lang), F.col(lon), F.col(lat)
+    l, x, y = F.col(lang), F.col(lon), F.col(lat)
+    staged = df.select("*", F.explode(F.array(words(F.col(text)))).alias("_words"))
     checks = []
     for s in subs:
         lang_ok = F.coalesce(language_ok(l, s.languages), F.lit(False))
-        by_terms = lang_ok & track_ok(t, s.track)
+        by_terms = lang_ok & words_match(F.col("_words"), s.track)
         by_box = lang_ok & box_ok(x, y, s.bbox)
-        checks.append(F.when(by_terms | by_box, F.struct(F.lit(s.sub_id).alias("sub_id"),
+        checks.append(F.when(by_terms | by_box, F.struct(F.lit(s.sub_id).cast("bigint").alias("sub_id"),
                                                          F.lit(s.job).alias("job"),
                                                          by_terms.alias("by_terms"),
                                                          by_box.alias("by_box"))))
     passed = F.explode(F.array_compact(F.array(*checks))).alias("_sub")
-    return df.select("*", passed).select(*[F.col(c) for c in df.columns], "_sub.*")
+    return staged.select("*", passed).select(*[F.col(c) for c in df.columns], "_sub.*")

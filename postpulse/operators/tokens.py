@@ -26,14 +26,8 @@ def tokenize(df: DataFrame, text: str = "text", keep: Sequence[str] = ("post_id"
 def watched_keys(df: DataFrame, terms, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Lower-cased tokens equal to a watched term, one row per occurrence.
 
-    ``terms`` is a list (compiled: the token array is filtered before it is
-    exploded, so only matching tokens become rows) or, for a watch list too large
-    to compile, a DataFrame of ``term`` that the exploded tokens are semi-joined to.
+    The token array is filtered before it is exploded, so only matching tokens become rows.
     """
-    if isinstance(terms, DataFrame):
-        toks = df.where(F.col(text).isNotNull()).select(*keep, F.explode(tokens(F.col(text))).alias("_t"))
-        keys = toks.select(*keep, F.lower("_t").alias("key"))
-        return keys.join(terms.select(F.col("term").alias("key")), "key", "left_semi").select(*keep, "key")
     wanted = sorted({t.lower() for t in terms})
     keys = F.transform(tokens(F.col(text)), lambda t: F.lower(t))
     hits = F.filter(keys, lambda k: k.isin(wanted)) if wanted else F.array().cast("array<string>")

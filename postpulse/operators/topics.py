@@ -14,77 +14,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def mentions(lower_text: Column, tags: Sequence[str]) -> Column:
-    """True when the already lower-cased text contains any of ``tags``."""
-    if not tags:
-        return F.lit(False)
-    cond = None
-    for tag in tags:
-        c = lower_text.contains(tag.lower())
-        cond = c if cond is None else cond | c
-    return F.coalesce(cond, F.lit(False))
+def mentions(text: Column, tags: Sequence[str]) -> Column:
+    """True when ``text``, lower-cased, contains any of ``tags``."""
+    return F.coalesce(_with_lowered(text, lambda lowered: _contains_any(lowered, tags)), F.lit(False))
 
 
-def topics_of(text: Column, topics: dict[str, Sequence[str]], lowered: bool = False) -> Column:
-    """Sorted array of the topics ``text`` mentions (empty for null text).
+def _with_lowered(text: Column, test) -> Column:
+    """``test`` of the lower-cased text, which is bound first so that no tag lower-cases it again."""
+    return F.transform(F.array(F.lower(text)), test)[0]
 
-    Pass a column reference to already lower-cased text with ``lowered=True``:
-    the optimizer does not share ``lower(text)`` across the short-circuited tag
-    tests, so lower-casing once in an earlier projection saves one pass per tag.
-    """
-    lt = text if lowered else F.lower(text)
-    hits = [F.when(mentions(lt, tags), F.lit(topic)) for topic, tags in sorted(topics.items())]
-    if not hits:
-        return F.array().cast("array<string>")
-    return F.coalesce(F.array_compact(F.array(*hits)), F.array().cast("array<string>"))
 
+def _contains_any(lowered: Column, tags: Sequence[str]) -> Column:
+    """One flat test whatever the number of tags: the tags are an array, not a chain of conditions."""
+    if not tags:
+        return F.lit(False)
+    return F.exists(F.array(*[F.lit(tag.lower()) for tag in tags]), lambda tag: F.contains(lowered, tag))
 
-def filter_topic(df: DataFrame, tags: Sequence[str], text: str = "text") -> DataFrame:
-    """Rows whose text mentions one topic, given by its tags."""
-    return df.where(mentions(F.lower(F.col(text)), tags))
 
+def topics_of(text: Column, topics: dict[str, Sequence[str]]) -> Column:
+    """Sorted array of the topics ``text`` mentions (empty for null text)."""
+    none = F.array().cast("array<string>")
+    if not topics:
+        return none
+    return F.coalesce(_with_lowered(text, lambda lowered: F.array_compact(F.array(*[
+        F.when(_contains_any(lowered, tags), F.lit(topic)) for topic, tags in sorted(topics.items())]))), none)
 
-def with_lower(df: DataFrame, text: str = "text", out: str = "_lt") -> DataFrame:
-    """Adds the lower-cased text once, for the tag tests to share."""
-    return df.withColumn(out, F.lower(F.col(text)))
 
+def with_topics(df: DataFrame, topics: dict[str, Sequence[str]], text: str = "text", out: str = "_topics") -> DataFrame:
+    """``df`` plus the topics each text mentions.
 
-def tag_topics(df: DataFrame, topics, text: str = "text", out: str = "topic") -> DataFrame:
-    """One row per (input row, mentioned topic); ``topics`` is a compiled dictionary or a ``TopicTable``."""
-    staged = with_lower(df, text)
-    if isinstance(topics, TopicTable):
-        return topics.with_topics(staged).select(*df.columns, F.explode("_topics").alias(out))
-    return staged.select(*df.columns, F.explode(topics_of(F.col("_lt"), topics, lowered=True)).alias(out))
+    The array comes out of a one-element ``explode``: filters on it then read the
+    column, where the optimizer would otherwise test all tags a second time.
+    """
+    return df.select("*", F.explode(F.array(topics_of(F.col(text), topics))).alias(out))
 
 
-class TopicTable:
-    """A topic dictionary kept as a ``(topic, tag)`` table, for dictionaries too large to compile.
+def filter_topic(df: DataFrame, tags: Sequence[str], text: str = "text") -> DataFrame:
+    """Rows whose text mentions one topic, given by its tags."""
+    return df.where(mentions(F.col(text), tags))
 
-    Every tag begins with '#', so a tag can only occur in a text where a '#'
-    does. For each '#' of a distinct lower-cased text, the substrings starting
-    there with the length of some tag are candidates; an equi-join with the tag
-    table finds the matches exactly, and the topics found per text are joined
-    back on the text. Identical texts are matched once; a hot text in the join
-    back is split by adaptive skew-join handling.
-    """
 
-    def __init__(self, table: DataFrame, max_lengths: int = 1000):
-        self.table = table.select("topic", F.lower("tag").alias("tag")).where(
-            F.col("topic").isNotNull() & F.col("tag").isNotNull()).distinct()
-        lengths = self.table.select(F.length("tag").alias("n")).distinct().limit(max_lengths + 1).collect()
-        if len(lengths) > max_lengths:
-            raise ValueError("topic tags have too many distinct lengths to match by candidates")
-        if self.table.where(~F.col("tag").startswith("#") | F.col("tag").substr(2, 1_000_000).contains("#")).limit(1).count():
-            raise ValueError("joined topic matching needs every tag to start with its only '#'")
-        self.lengths = sorted(r.n for r in lengths)
-
-    def with_topics(self, df: DataFrame, lowered: str = "_lt", out: str = "_topics") -> DataFrame:
-        """``df`` plus ``out``: the sorted topics its lower-cased text mentions."""
-        texts = df.select(lowered).where(F.col(lowered).isNotNull()).distinct()
-        pieces = texts.select(lowered, F.explode(F.slice(F.split(lowered, "#", -1), 2, 1_000_000)).alias("_piece"))
-        cands = pieces.select(lowered, F.explode(F.array(*[
-            F.when(F.length("_piece") >= n - 1, F.concat(F.lit("#"), F.substring("_piece", 1, n - 1)))
-            for n in self.lengths])).alias("tag")).where(F.col("tag").isNotNull())
-        found = cands.join(self.table, "tag").groupBy(lowered).agg(F.array_sort(F.collect_set("topic")).alias(out))
-        joined = df.join(found, lowered, "left")
-        return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
+def tag_topics(df: DataFrame, topics: dict[str, Sequence[str]], text: str = "text", out: str = "topic") -> DataFrame:
+    """One row per (input row, mentioned topic)."""
+    return with_topics(df, topics, text).select(*df.columns, F.explode("_topics").alias(out))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.counting import with_label
-from postpulse.operators.sketches import heavy_hitters
 from postpulse.operators.topics import tag_topics
 from postpulse.plans.common import dicts, lexicon, posts
 from postpulse.plans.hashtags import hashtag_keys
@@ -17,8 +16,9 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Heavy hitters: report keys with at least this share of all occurrences.
 HEAVY_SHARE = 0.01
-# Counters per heavy-hitter summary: estimates are within 1/(k+1) < 0.05% of all occurrences.
-SKETCH_COUNTERS = 2000
+# Keys reported at most (no more can hold the share), and counters per frequent-items sketch.
+HEAVY_KEYS = 100
+SKETCH_COUNTERS = 10_000
 # Fraction of distinct posts drawn by the label-mix sample.
 SAMPLE_FRACTION = 0.01
 
@@ -39,12 +39,17 @@ def approx_distinct_users_per_topic(spark: SparkSession, base: str) -> DataFrame
 def approx_heavy_hitter_hashtags(spark: SparkSession, base: str) -> DataFrame:
     """Hashtag keys holding at least 1% of all hashtag occurrences, with estimated counts.
 
-    One pass over the tokens with a mergeable Misra-Gries summary per task
-    (bounded memory, at most ``SKETCH_COUNTERS`` rows shuffled per task), merged
-    by one small aggregation.
+    One pass over the tokens with Spark's frequent-items sketch, which merges map-side.
     """
-    keys = hashtag_keys(posts(spark, base))
-    return heavy_hitters(keys, HEAVY_SHARE, SKETCH_COUNTERS)
+    return heavy_hitters(hashtag_keys(posts(spark, base)))
+
+
+def heavy_hitters(keys: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """``key, est_total`` for every ``key`` estimated to hold at least ``share`` of all rows with a key."""
+    top = F.expr(f"approx_top_k(key, {HEAVY_KEYS}, {SKETCH_COUNTERS})")
+    found = keys.agg(F.count("key").alias("n"), top.alias("top")).select("n", F.explode("top").alias("entry"))
+    return found.where((F.col("entry.count") >= share * F.col("n")) & F.col("entry.item").isNotNull()).select(
+        F.col("entry.item").alias("key"), F.col("entry.count").cast("double").alias("est_total"))
 
 
 def approx_text_length_quantiles(spark: SparkSession, base: str) -> DataFrame:

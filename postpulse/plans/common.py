@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.functions.sentiment import Lexicon, LexiconTable
-from postpulse.sources.tables import Dictionaries, DictionaryTooLarge, read_table
+from postpulse.functions.sentiment import Lexicon
+from postpulse.sources.tables import Dictionaries, read_table
 
 # Jobs, as named in the subscriptions table.
 TOPIC_SENTIMENT = "topic_sentiment"
@@ -21,10 +21,6 @@ def dicts(spark: SparkSession, base: str) -> Dictionaries:
     return Dictionaries(spark, base)
 
 
-def lexicon(d: Dictionaries, compiled_rows: int | None = None) -> Lexicon | LexiconTable:
-    """The scorer's lexicon: compiled when it is within the dictionary bound, else a joined table."""
-    negators = d.watchlist("negators")
-    try:
-        return Lexicon(d.lexicon(compiled_rows), negators)
-    except DictionaryTooLarge:
-        return LexiconTable(d.table("lexicon"), negators)
+def lexicon(d: Dictionaries) -> Lexicon:
+    """The scorer's lexicon."""
+    return Lexicon(d.lexicon(), d.watchlist("negators"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import graph as G
-from postpulse.operators.topics import topics_of
+from postpulse.operators.topics import with_topics
 from postpulse.plans.common import dicts, posts
 from postpulse.plans.posts import distinct_posts
-from postpulse.sources.tables import MAX_DICTIONARY_ROWS
 
 # Pairs must share at least this many posts to count as an edge.
 MIN_PAIR_POSTS = 5
@@ -38,12 +39,13 @@ def hashtag_cooccurrence_components(spark: SparkSession, base: str) -> DataFrame
     return comps.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")
 
 
-def topic_dictionary_expansion(spark: SparkSession, base: str, max_rounds: int = 100) -> DataFrame:
+def topic_dictionary_expansion(spark: SparkSession, base: str) -> DataFrame:
     """Grow each topic's tags with hashtags that mostly co-occur with it, until nothing changes.
 
     Every round re-tags the posts with the current dictionary (compiled into the
     plan) and counts, per (hashtag, topic), the hashtag's posts that mention the
-    topic. Only the newly joining pairs, bounded like any dictionary, reach the driver.
+    topic. Only the pairs that belong to a topic reach the driver; like the dictionary
+    they extend, they are few. A round adds at least one pair, so the rounds end.
     """
     topics = {t: list(tags) for t, tags in dicts(spark, base).topics().items()}
     joined_round = {(t, tag): 0 for t, tags in topics.items() for tag in tags}
@@ -55,16 +57,14 @@ def topic_dictionary_expansion(spark: SparkSession, base: str, max_rounds: int =
     holders = singles.join(frequent.select("tag"), "tag", "left_semi").groupBy("post_id").agg(
         F.collect_list("tag").alias("ftags"))
     candidates = p.join(holders, "post_id").select("text", "ftags").checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        mentioned = candidates.select(F.explode("ftags").alias("tag"),
-                                      topics_of(F.col("text"), topics).alias("topics"))
+    for round_no in count(1):
+        mentioned = with_topics(candidates, topics, out="topics").where("size(topics) > 0").select(
+            F.explode("ftags").alias("tag"), "topics")
         rows = mentioned.select("tag", F.explode("topics").alias("topic")).groupBy("tag", "topic").agg(
             F.count(F.lit(1)).alias("with_topic"))
         rows = rows.join(frequent, "tag").where(F.col("with_topic") >= EXPANSION_MIN_SHARE * F.col("tag_posts"))
-        new = [(r.topic, r.tag) for r in rows.limit(MAX_DICTIONARY_ROWS + 1).collect()
+        new = [(r.topic, r.tag) for r in rows.collect()
                if (r.topic, r.tag) not in joined_round]
-        if len(joined_round) + len(new) > MAX_DICTIONARY_ROWS:
-            raise ValueError("topic dictionary grew past the dictionary bound")
         if not new:
             break
         for topic, tag in new:

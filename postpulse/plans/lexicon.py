@@ -10,7 +10,7 @@ from postpulse.functions.text import clean, lex_tokens
 from postpulse.operators.counting import with_scores
 from postpulse.operators.ranking import top_k, top_k_per_group
 from postpulse.operators.subscribe import subscribe
-from postpulse.operators.topics import topics_of
+from postpulse.operators.topics import with_topics
 from postpulse.plans.common import TOPIC_SENTIMENT, dicts, lexicon, posts
 
 
@@ -55,8 +55,7 @@ def term_contributions_by_topic(spark: SparkSession, base: str, k: int = 10) ->
     d = dicts(spark, base)
     lx = lexicon(d)
     p = subscribe(posts(spark, base).where(F.col("text").isNotNull()), d.subscription(TOPIC_SENTIMENT))
-    lowered = p.select("text", F.lower("text").alias("_lt"))
-    tagged = lowered.select(topics_of(F.col("_lt"), d.topics(), lowered=True).alias("_topics"), "text")
+    tagged = with_topics(p.select("text"), d.topics())
     # Only posts that mention a topic are tokenised; the others yield no token rows.
     toks = F.when(F.size("_topics") > 0, lex_tokens(clean(F.col("text"))))
     rows = lx.attach_weights(_token_rows(tagged, toks, keep=("_topics",)))

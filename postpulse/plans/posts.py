@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import hashtags
+from postpulse.functions.text import hashtags, words
 from postpulse.operators.counting import with_label, with_scores
 from postpulse.operators.protocol import frame_lines
 from postpulse.operators.ranking import count_by, top_k
 from postpulse.operators.subscribe import (box_ok, filter_language, match_subscriptions,
-                                           subscribe, track_ok)
+                                           subscribe, words_match)
 from postpulse.operators.tokens import filter_watched, tokenize
-from postpulse.operators.topics import filter_topic, tag_topics, topics_of
+from postpulse.operators.topics import filter_topic, mentions, tag_topics, with_topics
 from postpulse.plans.common import dicts, lexicon, posts
 from postpulse.sources.tables import read_table
 
@@ -30,7 +30,8 @@ def track_filter(spark: SparkSession, base: str, sub_id: int | None = None) -> D
     """Posts mentioning a tracked term of a subscription (every subscription when ``sub_id`` is None)."""
     subs = [s for s in dicts(spark, base).subscriptions() if sub_id is None or s.sub_id == sub_id]
     p = posts(spark, base).where(F.col("text").isNotNull())
-    hits = [F.when(track_ok(F.col("text"), s.track), F.lit(s.sub_id)) for s in subs]
+    p = p.select("post_id", "text", F.explode(F.array(words(F.col("text")))).alias("_words"))
+    hits = [F.when(words_match(F.col("_words"), s.track), F.lit(s.sub_id).cast("bigint")) for s in subs]
     return p.select(F.explode(F.array_compact(F.array(*hits))).alias("sub_id"), "post_id", "text")
 
 
@@ -38,7 +39,7 @@ def bbox_filter(spark: SparkSession, base: str) -> DataFrame:
     """For every subscription with a box, the posts whose point lies inside it."""
     subs = [s for s in dicts(spark, base).subscriptions() if s.bbox is not None]
     p = posts(spark, base).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    hits = [F.when(box_ok(F.col("lon"), F.col("lat"), s.bbox), F.lit(s.sub_id)) for s in subs]
+    hits = [F.when(box_ok(F.col("lon"), F.col("lat"), s.bbox), F.lit(s.sub_id).cast("bigint")) for s in subs]
     return p.select(F.explode(F.array_compact(F.array(*hits))).alias("sub_id"), "post_id", "lon", "lat")
 
 
@@ -126,15 +127,14 @@ def watchlist_token_filter(spark: SparkSession, base: str, list_name: str = "has
 def watchlist_semi_join(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences and posts of every hashtag and keyword watch term, the list held as a table.
 
-    Tokens meet the watch list in a broadcast hash join (the list is bounded);
+    Spark broadcasts the list in the join while its size allows;
     terms never seen keep zero counts through an outer join on the tiny result.
     """
     watch = read_table(spark, base, "watch_terms").where(F.col("list_name").isin("hashtags", "keywords"))
     watch = watch.select("list_name", F.lower("term").alias("term"))
-    dicts(spark, base).watchlist("hashtags")  # size check of the watch list before broadcasting it
     toks = tokenize(posts(spark, base)).select("post_id", "key")
     terms = watch.select(F.col("term").alias("key")).distinct()
-    hits = toks.join(F.broadcast(terms), "key", "left_semi")
+    hits = toks.join(terms, "key", "left_semi")
     counts = hits.groupBy("key").agg(F.count(F.lit(1)).alias("occurrences"),
                                      F.countDistinct("post_id").alias("posts"))
     return watch.join(counts, watch.term == counts.key, "left").select(
@@ -165,7 +165,7 @@ def topic_match_single(spark: SparkSession, base: str, topic: str | None = None)
 
 def topic_tagging(spark: SparkSession, base: str) -> DataFrame:
     """One row per (post delivery, mentioned topic)."""
-    return tag_topics(posts(spark, base).select("post_id", "text"), dicts(spark, base).topic_matcher()).select(
+    return tag_topics(posts(spark, base).select("post_id", "text"), dicts(spark, base).topics()).select(
         "post_id", "topic")
 
 
@@ -183,8 +183,8 @@ def topic_post_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_topic_posts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct posts mentioning two or more topics, with their sorted topic list."""
-    p = posts(spark, base).where(F.col("text").isNotNull()).select("post_id", F.lower("text").alias("_lt"))
-    withtopics = p.select("post_id", topics_of(F.col("_lt"), dicts(spark, base).topics(), lowered=True).alias("topics"))
+    p = posts(spark, base).where(F.col("text").isNotNull()).select("post_id", "text")
+    withtopics = with_topics(p, dicts(spark, base).topics(), out="topics").select("post_id", "topics")
     # Topics are derived per delivery; only multi-topic (post, topics) rows are deduplicated.
     withtopics = distinct_posts(withtopics.where(F.size("topics") >= 2))
     return withtopics.select(
@@ -196,12 +196,7 @@ def untagged_hashtags(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     topics = dicts(spark, base).topics()
     all_tags = sorted({t for tags in topics.values() for t in tags})
     tags = posts(spark, base).select("post_id", F.explode(hashtags(F.col("text"))).alias("hashtag"))
-    covered = None
-    for t in all_tags:
-        c = F.col("hashtag").contains(t)
-        covered = c if covered is None else covered | c
-    if covered is not None:
-        tags = tags.where(~covered)
+    tags = tags.where(~mentions(F.col("hashtag"), all_tags))
     counts = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("occurrences"),
                                          F.countDistinct("post_id").alias("posts"))
     return top_k(counts, k, total="occurrences", key="hashtag")
@@ -240,13 +235,11 @@ def posts_upsert_by_id(spark: SparkSession, base: str, target: str | None = None
     """
     from postpulse.operators.merge import read_merged, upsert
     from postpulse.session import run_dir
-    from postpulse.streaming.sources import land_in_arrival_order
+    from postpulse.streaming.sources import arrival_slices
     run = run_dir(spark, "posts_upsert")
     table = target or f"{run}/posts"
-    landed = land_in_arrival_order(posts(spark, base), f"{run}/arrivals", "received_at", 4)
-    arrivals = spark.read.parquet(landed).select("_metadata.file_path", "_metadata.file_modification_time")
-    files = [r[0] for r in arrivals.distinct().orderBy("file_modification_time", "file_path").collect()]
-    for path in files + files[:1]:
-        upsert(spark, spark.read.parquet(path), table, "post_id", "received_at")
+    arrivals = list(arrival_slices(posts(spark, base), "received_at", 4))
+    for arrived in arrivals + arrivals[:1]:
+        upsert(spark, arrived, table, "post_id", "received_at")
     cols = ["post_id", "created_at", "received_at", "user_id", "lang", "text", "lon", "lat"]
     return read_merged(spark, table).select(*cols)

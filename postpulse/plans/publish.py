@@ -37,7 +37,7 @@ def leaderboard(spark: SparkSession, base: str, job: str, source: str = "posts",
     if job == TOPIC_SENTIMENT:
         keyed = topic_sentiment_pairs(rows, d.subscription(job), d.topics(), lexicon(d))
     else:
-        terms = d.watch_terms("hashtags" if job == HASHTAG_COUNTS else "keywords")
+        terms = d.watchlist("hashtags" if job == HASHTAG_COUNTS else "keywords")
         keyed = term_occurrences(rows, d.subscription(job), terms)
     return top_k(count_by(keyed, "key"), k), observation
 

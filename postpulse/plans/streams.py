@@ -21,7 +21,7 @@ from postpulse.sources import feed as ingest
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
 from postpulse.streaming.sinks import ConsoleSink, SnapshotSink
-from postpulse.streaming.sources import append_to, file_stream, land_in_arrival_order
+from postpulse.streaming.sources import append_to, arrival_slices, file_stream, land_in_arrival_order
 
 # Micro-batches a replayed table is cut into.
 REPLAY_SLICES = 4
@@ -71,14 +71,11 @@ def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
     on the same checkpoint; the final totals cover every row exactly once."""
     run = run_dir(spark, "stream_restart")
     posts = read_table(spark, base, "status_posts")
-    staged = land_in_arrival_order(posts, f"{run}/staged", "received_at", REPLAY_SLICES)
-    landed = spark.read.parquet(staged).select("_metadata.file_path", "_metadata.file_modification_time")
-    files = [r[0] for r in landed.distinct().orderBy("file_modification_time", "file_path").collect()]
     inbox = f"{run}/input"
     cores = spark.sparkContext.defaultParallelism
-    for path in files:
+    for arrived in arrival_slices(posts, "received_at", REPLAY_SLICES):
         # A new slice of arrivals lands, then the job restarts on its checkpoint.
-        append_to(spark.read.parquet(path).repartition(cores), inbox)
+        append_to(arrived, inbox)
         q, _ = topic_sentiment_stream(spark, base, file_stream(spark, inbox, posts.schema, max_files=cores), run,
                                       trigger=AVAILABLE_NOW)
         jobs.run_until_idle(q)
@@ -111,10 +108,10 @@ def stream_topic_sentiment_from_feed(spark: SparkSession, base: str) -> DataFram
 def term_stream(spark: SparkSession, base: str, source: DataFrame, run: str, job: str, list_name: str,
                 sinks, trigger=None):
     d = dicts(spark, base)
-    terms = d.watch_terms(list_name)
+    terms = d.watchlist(list_name)
     occ = term_occurrences(source, d.subscription(job), terms)
     publisher = jobs.TotalsPublisher(f"{run}/totals", sinks)
-    key_bound = len(terms) if isinstance(terms, list) else None
+    key_bound = len(terms)
     return jobs.start_totals(jobs.running_totals(occ), job, f"{run}/checkpoint", publisher, trigger, key_bound)
 
 

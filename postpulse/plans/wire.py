@@ -11,7 +11,7 @@ from postpulse.operators.protocol import (decode_labelled, decoded_label, frame_
                                           last_line, labelled_text)
 from postpulse.operators.ranking import count_by, top_k
 from postpulse.operators.subscribe import subscribe
-from postpulse.operators.topics import mentions, topics_of
+from postpulse.operators.topics import mentions, with_topics
 from postpulse.plans.common import TOPIC_SENTIMENT, dicts, lexicon, posts
 from postpulse.sources.tables import read_table
 
@@ -45,8 +45,7 @@ def wire_label_audit(spark: SparkSession, base: str) -> DataFrame:
 def wire_topic_pairs(lines: DataFrame, topics, value: str = "value") -> DataFrame:
     """Consumer side: one row per (delimited line, topic it mentions) keyed label|topic."""
     v = F.col(value)
-    kept = lines.where(has_delim(v)).select(decoded_label(v).alias("label"), F.lower(v).alias("_lt"))
-    kept = kept.select("label", topics_of(F.col("_lt"), topics, lowered=True).alias("_topics"))
+    kept = with_topics(lines.where(has_delim(v)).select(decoded_label(v).alias("label"), value), topics, value)
     return kept.select("label", F.explode("_topics").alias("topic")).select(
         F.concat("label", F.lit("|"), "topic").alias("key"), "label", "topic")
 

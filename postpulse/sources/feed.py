@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END_MARK = "end of record"
 STATUSES = ("ok", "malformed", "no_text", "bad_text")
 
 # Fixed record schema: output column, JSON path, Spark type, accepted JSON kinds.
@@ -37,7 +38,19 @@ def _kind(v: Column) -> Column:
 
 def ingest_status(value: Column) -> Column:
     """'malformed', 'no_text', 'bad_text' or 'ok' for one raw record."""
-    return status_of(F.try_parse_json(value))
+    return F.transform(F.array(parse_record(value)), status_of)[0]
+
+
+def parse_record(value: Column) -> Column:
+    """The record as a VARIANT; null unless ``value`` is exactly one JSON text.
+
+    The parser stops at the end of the first JSON text. Inside an array with a mark
+    behind the record, anything that follows it either breaks the array or moves the mark.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
+    return F.transform(F.array(framed), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))[0]
 
 
 def status_of(v: Column) -> Column:
@@ -67,7 +80,7 @@ def with_variant(records: DataFrame, value: str = "value", keep=None, out: str =
     the JSON text again for every field they touch.
     """
     cols = records.columns if keep is None else list(keep)
-    return records.select(*cols, F.explode(F.array(F.try_parse_json(F.col(value)))).alias(out))
+    return records.select(*cols, F.explode(F.array(parse_record(F.col(value)))).alias(out))
 
 
 def with_status(records: DataFrame, value: str = "value") -> DataFrame:
@@ -113,9 +126,9 @@ def observe_statuses(records: DataFrame, name: str, value: str = "value"):
     action has run. Counting happens inside the same scan, with no extra job.
     """
     from pyspark.sql import Observation
-    status = ingest_status(F.col(value))
-    metrics = [F.count(F.when(status == s, 1)).alias(s) for s in STATUSES]
+    staged = with_variant(records, value).select(*records.columns, F.explode(F.array(status_of(F.col("_v")))).alias("_status"))
+    metrics = [F.count(F.when(F.col("_status") == s, 1)).alias(s) for s in STATUSES]
     if records.isStreaming:
-        return records.observe(name, *metrics), None
+        return staged.observe(name, *metrics).drop("_status"), None
     observation = Observation(name)
-    return records.observe(observation, *metrics), observation
+    return staged.observe(observation, *metrics).drop("_status"), observation

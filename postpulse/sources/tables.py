@@ -2,9 +2,8 @@
 
 Dictionaries (topic tags, watch lists, lexicon, subscriptions) are configuration:
 they stay the same size however much post data arrives. They are collected
-once, behind a hard row bound, and compiled into column expressions, so every
-task evaluates them in the JVM with no join and no shuffle, in batch and in
-streaming alike. A dictionary over the bound is refused rather than shipped.
+and compiled into column expressions, so every task evaluates them in the JVM
+with no join and no shuffle, in batch and in streaming alike.
 """
 
 from __future__ import annotations
@@ -14,65 +13,40 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dictionary compiled into an expression (and so shipped with every task).
-MAX_DICTIONARY_ROWS = 100_000
-
-
-class DictionaryTooLarge(ValueError):
-    """A dictionary table has more rows than may be compiled into a plan."""
-
-
 def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``.
 
     Text work (regular expressions, JSON parsing, scoring) is CPU-bound per row.
-    When a table arrives in fewer scan partitions than the session has cores
-    (few files or row groups), which only happens for small tables since each
-    scan partition holds at most ``spark.sql.files.maxPartitionBytes``, its rows
-    are spread round-robin over all cores. Large tables keep their scan
-    partitioning and are never shuffled here.
+    A table that arrives in a single scan partition, and so holds no more than
+    ``spark.sql.files.maxPartitionBytes``, is spread round-robin over all cores.
+    Every other table keeps its scan partitioning and is never shuffled here.
     """
     df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        if df.rdd.getNumPartitions() == 1:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
-def bounded_rows(df: DataFrame, what: str, limit: int | None = None) -> list:
-    """Collect a dictionary table, refusing one with more than ``limit`` rows.
-
-    At most ``limit + 1`` rows ever reach the driver.
-    """
-    limit = MAX_DICTIONARY_ROWS if limit is None else limit
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise DictionaryTooLarge(f"{what} has more than {limit} rows; it is too large to compile")
-    return rows
-
-
-def topics_from(df: DataFrame, limit: int | None = None) -> dict[str, list[str]]:
+def topics_from(df: DataFrame) -> dict[str, list[str]]:
     """Topic dictionary ``{topic: sorted distinct lower-cased tags}`` from ``(topic, tag)`` rows."""
-    rows = bounded_rows(df.select("topic", F.lower("tag").alias("tag"))
-                        .where(F.col("topic").isNotNull() & F.col("tag").isNotNull()),
-                        "topic dictionary", limit)
+    rows = df.select("topic", F.lower("tag").alias("tag")).where(
+        F.col("topic").isNotNull() & F.col("tag").isNotNull()).distinct().collect()
     topics: dict[str, set[str]] = {}
     for row in rows:
         topics.setdefault(row.topic, set()).add(row.tag)
     return {topic: sorted(tags) for topic, tags in sorted(topics.items())}
 
 
-def watchlist_from(df: DataFrame, list_name: str, limit: int | None = None) -> list[str]:
+def watchlist_from(df: DataFrame, list_name: str) -> list[str]:
     """Sorted distinct lower-cased terms of one named watch list."""
-    rows = bounded_rows(df.where(F.col("list_name") == list_name)
-                        .select(F.lower("term").alias("term")), f"watch list {list_name}", limit)
+    rows = df.where(F.col("list_name") == list_name).select(F.lower("term").alias("term")).collect()
     return sorted({row.term for row in rows if row.term is not None})
 
 
-def lexicon_from(df: DataFrame, limit: int | None = None) -> dict[str, int]:
+def lexicon_from(df: DataFrame) -> dict[str, int]:
     """Polarity lexicon ``{term: weight in thousandths}``."""
-    rows = bounded_rows(df.select("term", "weight").where(F.col("term").isNotNull()), "lexicon", limit)
+    rows = df.select("term", "weight").where(F.col("term").isNotNull()).collect()
     return {row.term: int(row.weight) for row in rows if row.weight is not None}
 
 
@@ -89,7 +63,7 @@ class Subscription:
 
 def subscriptions_from(df: DataFrame) -> list[Subscription]:
     """All subscriptions, ordered by ``sub_id``."""
-    rows = sorted(bounded_rows(df, "subscriptions"), key=lambda r: r.sub_id)
+    rows = sorted(df.collect(), key=lambda r: r.sub_id)
     subs = []
     for row in rows:
         box = row.bbox
@@ -99,33 +73,21 @@ def subscriptions_from(df: DataFrame) -> list[Subscription]:
     return subs
 
 
-def subscription_for(df: DataFrame, job: str) -> Subscription:
-    """The single subscription of ``job``."""
-    subs = [s for s in subscriptions_from(df) if s.job == job]
-    if len(subs) != 1:
-        raise ValueError(f"expected one subscription for job {job!r}, found {len(subs)}")
-    return subs[0]
-
-
-# Compiled dictionaries per (session, folder, item): they are read once per process.
-_LOADED: dict = {}
-
-
 class Dictionaries:
     """Lazy access to the dictionary tables stored beside the post tables.
 
-    Each dictionary is collected once per session and folder and then reused by
-    every plan built in this process.
+    Each dictionary is collected once per object, so a changed table takes effect
+    with the next plan.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base.rstrip("/")
+        self._loaded: dict = {}
 
     def _get(self, key, build):
-        full = (id(self.spark), self.base, key)
-        if full not in _LOADED:
-            _LOADED[full] = build()
-        return _LOADED[full]
+        if key not in self._loaded:
+            self._loaded[key] = build()
+        return self._loaded[key]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name, spread=False)
@@ -133,30 +95,12 @@ class Dictionaries:
     def topics(self) -> dict[str, list[str]]:
         return self._get("topics", lambda: topics_from(self.table("topic_tags")))
 
-    def topic_matcher(self, compiled_rows: int | None = None):
-        """The topic dictionary compiled when within the bound, else a ``TopicTable`` to join."""
-        from postpulse.operators.topics import TopicTable
-        try:
-            return self._get(("topics", compiled_rows),
-                             lambda: topics_from(self.table("topic_tags"), compiled_rows))
-        except DictionaryTooLarge:
-            return TopicTable(self.table("topic_tags"))
-
     def watchlist(self, list_name: str) -> list[str]:
         return self._get(("watch", list_name),
                          lambda: watchlist_from(self.table("watch_terms"), list_name))
 
-    def watch_terms(self, list_name: str, compiled_rows: int | None = None):
-        """A watch list as a sorted list, or as a ``term`` DataFrame when it is too large to compile."""
-        try:
-            return self._get(("watch", list_name, compiled_rows),
-                             lambda: watchlist_from(self.table("watch_terms"), list_name, compiled_rows))
-        except DictionaryTooLarge:
-            watch = self.table("watch_terms").where(F.col("list_name") == list_name)
-            return watch.select(F.lower("term").alias("term")).distinct()
-
-    def lexicon(self, compiled_rows: int | None = None) -> dict[str, int]:
-        return self._get(("lexicon", compiled_rows), lambda: lexicon_from(self.table("lexicon"), compiled_rows))
+    def lexicon(self) -> dict[str, int]:
+        return self._get("lexicon", lambda: lexicon_from(self.table("lexicon")))
 
     def subscriptions(self) -> list[Subscription]:
         return self._get("subs", lambda: subscriptions_from(self.table("subscriptions")))

@@ -3,6 +3,8 @@ stored tables in arrival order."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,6 @@ def file_stream(spark: SparkSession, folder: str, schema, max_files: int | None
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = 1) -> DataFrame:
-    """Table ``<base>/<name>.parquet`` read as a stream (its folder with a file filter)."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").schema
-    return file_stream(spark, base, schema, max_files, glob=f"{name}.parquet")
-
-
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP socket as ``value STRING``: the line protocol's live source.
 
@@ -45,7 +41,7 @@ def text_lines(spark: SparkSession, folder: str, max_files: int | None = 1) -> D
 
 
 def land_in_arrival_order(df: DataFrame, folder: str, order: str, slices: int,
-                          files_per_slice: int = 1) -> str:
+                          files_per_slice: int) -> str:
     """Write ``df`` into ``folder`` as ``slices`` consecutive ranges of ``order``.
 
     The ranges are written one after another, each as ``files_per_slice`` files,
@@ -53,6 +49,13 @@ def land_in_arrival_order(df: DataFrame, folder: str, order: str, slices: int,
     ``files_per_slice`` files per trigger replays the table as it arrived. Only
     the ``slices - 1`` range boundaries (approximate quantiles) reach the driver.
     """
+    for part in arrival_slices(df, order, slices):
+        part.coalesce(files_per_slice).write.mode("append").parquet(folder)
+    return folder
+
+
+def arrival_slices(df: DataFrame, order: str, slices: int) -> Iterator[DataFrame]:
+    """``df`` cut into about equal, consecutive ranges of ``order``, earliest first."""
     micros = F.unix_micros(F.col(order))
     cuts = df.select(micros.alias("_t")).approxQuantile("_t", [i / slices for i in range(1, slices)], 0.001)
     edges = [None, *sorted(set(cuts)), None]
@@ -62,8 +65,7 @@ def land_in_arrival_order(df: DataFrame, folder: str, order: str, slices: int,
             part = part.where(micros >= int(low))
         if high is not None:
             part = part.where(micros < int(high))
-        part.coalesce(files_per_slice).write.mode("append").parquet(folder)
-    return folder
+        yield part
 
 
 def append_to(df: DataFrame, folder: str) -> None:

@@ -54,3 +54,12 @@ def test_typed_fields(spark):
 def test_reject_counts_has_all_statuses(spark):
     got = {r.status: r.records for r in ingest.reject_counts(records(spark)).collect()}
     assert got == {"ok": 3, "malformed": 3, "no_text": 2, "bad_text": 3}
+
+
+def test_only_a_single_json_text_is_a_record(spark):
+    # Made-up damaged records: text, braces or further objects behind the first one.
+    cases = {'{"text":"a"}': "ok", ' {"text":"a"} ': "ok", '{"text":"a"} junk': "malformed", '{"text":"a"}}': "malformed",
+             '{"text":"a"}{"text":"b"}': "malformed", '{"text":"a"},{"text":"b"}': "malformed", '{"text":"a"}]': "malformed",
+             '[{"text":"a"}]': "malformed", "": "malformed", '{"text":"a"},"end of record"': "malformed"}
+    df = spark.createDataFrame([(value,) for value in cases], "value string")
+    assert {r.value: r.status for r in ingest.with_status(df).collect()} == cases

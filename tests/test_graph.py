@@ -110,3 +110,8 @@ def test_dictionary_expansion_matches_brute_force(spark):
     got = {(r.topic, r.tag): r.round for r in graph.topic_dictionary_expansion(spark, base).collect()}
     want = brute_expansion(rows, topics)
     assert got == want and max(want.values()) >= 2
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(1500).selectExpr("id AS a", "id + 1 AS b")
+    assert {r.component for r in connected_components(edges, "a", "b").collect()} == {0}

@@ -108,21 +108,9 @@ def test_classifier_beats_or_matches_lexicon(spark, medium):
     assert 0.0 <= row.macro_f1 <= 1.0
 
 
-def test_misra_gries_bounds_with_small_summaries(spark):
-    import random
-    from postpulse.operators.sketches import heavy_hitters, partition_summaries
-
-    rng = random.Random(3)
-    # Made-up key stream: a few heavy keys over a long tail, spread over several partitions.
-    keys = ["#hot"] * 900 + ["#warm"] * 400 + ["#mild"] * 150 + [f"#t{i}" for i in range(2000)] + [None] * 5
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(6)
-    exact = Counter(k for k in keys if k is not None)
-    n = sum(exact.values())
-    k = 20
-    parts = partition_summaries(df, k).collect()
-    assert sum(r["items"] for r in parts) == n
-    assert sum(1 for r in parts if r["key"] is not None) <= k * 6  # at most k counters per task
-    got = {r.key: r.est_total for r in heavy_hitters(df, 0.04, k).collect()}
-    assert {key for key, c in exact.items() if c >= 0.04 * n} <= set(got)
-    assert all(exact[key] - n / (k + 1) <= est <= exact[key] for key, est in got.items())
+def test_heavy_hitters_with_more_keys_than_counters(spark):
+    # Made-up keys: three heavy ones over a tail of 30,000 that occur once.
+    tail = spark.range(30_000).select(F.concat(F.lit("k"), "id").alias("key"))
+    heavy = spark.range(9_000).select(F.concat(F.lit("h"), F.col("id") % 3).alias("key"))
+    got = {r.key: r.est_total for r in approx.heavy_hitters(tail.union(heavy).repartition(6), 0.04).collect()}
+    assert set(got) == {"h0", "h1", "h2"} and all(abs(n - 3000) <= 40 for n in got.values())

@@ -51,42 +51,3 @@ def test_empty_lexicon_scores_neutral(spark):
     df = spark.createDataFrame([(1, "good")], "post_id long, text string")
     row = with_scores(df, Lexicon({}, [])).first()
     assert (row.matched, row.score_sum, row.label) == (0, 0, "neutral")
-
-
-def test_joined_lexicon_agrees_with_compiled(spark, medium, monkeypatch):
-    from postpulse.functions.sentiment import LexiconTable
-    from postpulse.plans import common, leaderboards, lexicon as reports, posts
-
-    d = common.dicts(spark, medium)
-    assert isinstance(common.lexicon(d, compiled_rows=10), LexiconTable)
-    compiled = {
-        "scores": sorted(map(tuple, posts.polarity_score(spark, medium).collect())),
-        "board": leaderboards.topic_sentiment_leaderboard(spark, medium).collect(),
-        "negation": sorted(map(tuple, reports.negation_hits(spark, medium).collect())),
-        "terms": sorted(map(tuple, reports.term_contributions_by_topic(spark, medium).collect())),
-        "coverage": sorted(map(tuple, reports.lexicon_coverage(spark, medium).collect())),
-    }
-    monkeypatch.setattr(common, "lexicon", lambda dd, compiled_rows=10: LexiconTable(dd.table("lexicon"), dd.watchlist("negators")))
-    for mod in (posts, leaderboards, reports):
-        monkeypatch.setattr(mod, "lexicon", common.lexicon, raising=False)
-    joined = {
-        "scores": sorted(map(tuple, posts.polarity_score(spark, medium).collect())),
-        "board": leaderboards.topic_sentiment_leaderboard(spark, medium).collect(),
-        "negation": sorted(map(tuple, reports.negation_hits(spark, medium).collect())),
-        "terms": sorted(map(tuple, reports.term_contributions_by_topic(spark, medium).collect())),
-        "coverage": sorted(map(tuple, reports.lexicon_coverage(spark, medium).collect())),
-    }
-    assert joined == compiled
-
-
-def test_large_watch_list_is_joined(spark, medium):
-    from postpulse.operators.tokens import watched_keys
-    from postpulse.plans import common
-
-    d = common.dicts(spark, medium)
-    as_table = d.watch_terms("hashtags", compiled_rows=2)
-    assert not isinstance(as_table, list)
-    p = common.posts(spark, medium)
-    joined = sorted(map(tuple, watched_keys(p, as_table, keep=("post_id",)).collect()))
-    compiled = sorted(map(tuple, watched_keys(p, d.watchlist("hashtags"), keep=("post_id",)).collect()))
-    assert joined == compiled and compiled

@@ -47,32 +47,13 @@ def test_top_k_ties_by_key(spark):
     assert got == [(1, "c", 5), (2, "a", 3), (3, "b", 3)]
 
 
-def test_joined_topic_table_agrees_with_compiled(spark, medium):
-    from postpulse.operators.counting import topic_sentiment_pairs
-    from postpulse.operators.topics import TopicTable
-    from postpulse.plans import common
-
-    d = common.dicts(spark, medium)
-    assert isinstance(d.topic_matcher(compiled_rows=5), TopicTable)
-    p = common.posts(spark, medium).select("post_id", "text")
-    compiled = sorted(map(tuple, tag_topics(p, d.topics()).collect()))
-    joined = sorted(map(tuple, tag_topics(p, d.topic_matcher(compiled_rows=5)).collect()))
-    assert joined == compiled and compiled
-    sub, lx = d.subscription("topic_sentiment"), common.lexicon(d)
-    posts_df = common.posts(spark, medium)
-    a = sorted(map(tuple, topic_sentiment_pairs(posts_df, sub, d.topics(), lx, keep=("post_id",)).collect()))
-    b = sorted(map(tuple, topic_sentiment_pairs(posts_df, sub, d.topic_matcher(compiled_rows=5), lx, keep=("post_id",)).collect()))
-    assert a == b
-
-
-def test_joined_topic_table_finds_substrings_at_hashes(spark):
-    from postpulse.operators.topics import TopicTable
-    table = spark.createDataFrame([(t, tag) for t, tags in TOPICS.items() for tag in tags], "topic string, tag string")
-    cases = [("#iPhoneXS #ipad", ["Apple"]), ("#excellent", ["Microsoft"]), ("#microsoft", []),
-             ("#google #AWS", ["Amazon", "Google"]), ("a#db2x", ["Ibm"]), ("apple #samsung", []), (None, []),
-             ("##aws", ["Amazon"]), ("#", []), ("x #xbo", [])]
-    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "post_id long, text string")
-    got = {}
-    for r in tag_topics(df, TopicTable(table)).collect():
-        got.setdefault(r.post_id, []).append(r.topic)
-    assert {i: sorted(got.get(i, [])) for i in range(len(cases))} == {i: w for i, (_, w) in enumerate(cases)}
+def test_topic_with_thousands_of_tags_and_tags_without_hash(spark):
+    topics = {"Big": [f"#tag{i:04d}" for i in range(5000)], "Plain": ["coffee"]}
+    df = spark.createDataFrame([(1, "x #TAG4999 y"), (2, "Coffee #tag0000"), (3, "none"), (4, None)], "post_id long, text string")
+    assert sorted((r.post_id, r.topic) for r in tag_topics(df, topics).collect()) == [(1, "Big"), (2, "Big"), (2, "Plain")]
+
+
+def test_each_topic_array_is_computed_once(spark):
+    df = spark.range(1).select(F.col("id").cast("string").alias("text"))
+    plan = tag_topics(df, {"T": ["#only"]})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("#only") == 1
