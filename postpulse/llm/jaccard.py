@@ -95,7 +95,7 @@ def corpus_statistics(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
         for batch in batches:
             for _, data, offsets in text_blocks(batch["text"]):
                 grams, bounds = shingle_hashes(*word_hashes(data, offsets, table), size)
-                frequency += np.bincount(grams >> np.uint64(64 - FREQUENCY_BITS), minlength=len(frequency))
+                np.add.at(frequency, (grams >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), 1)
                 found = np.diff(bounds)
                 sizes[:LARGEST_SMALL + 1] += np.bincount(found[found <= LARGEST_SMALL], minlength=LARGEST_SMALL + 1)
         slices = [*frequency.reshape(-1, SLICE), sizes]
