@@ -29,7 +29,7 @@ from postpulse.llm.segments import MOST_WINDOWS, byte_gram_hashes, segments
 from postpulse.session import run_dir
 
 #: Text that one group of documents or segments is cut for; a task holds one group at a time.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 8 << 20
 #: Stands for "no symbol left"; UTF-8 never uses this byte.
 END = 0xFF
 
