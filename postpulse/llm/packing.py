@@ -15,12 +15,10 @@ empty result.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,18 +118,12 @@ def pack(pieces: DataFrame, size: int, order: list[str], length: str = "length")
 
 def cut_tokens(tokens: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     """Cut ``key, ids`` into pieces of at most ``size`` tokens: ``key, start, length, ids, doc_tokens``."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(i, start // 4, ids[start:start + 4 * size], len(ids) // 4) for i, ids in enumerate(
-                x.as_py() for x in batch["ids"]) for start in range(0, len(ids), 4 * size)]
-            which, starts, ids, totals = zip(*rows) if rows else ((), (), (), ())
-            yield pa.record_batch(
-                [batch[key].take(pa.array(which, pa.int64())), pa.array(starts, pa.int64()),
-                 pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(totals, pa.int64())],
-                [key, "start", "length", "ids", "doc_tokens"])
-
-    kind = tokens.schema[key].dataType.simpleString()
-    return tokens.select(key, "ids").mapInArrow(cut, f"{key} {kind}, start long, length long, ids binary, doc_tokens long")
+    begins = F.sequence(F.lit(0), F.greatest(F.length("ids") - 1, F.lit(0)), F.lit(4 * size))
+    pieces = tokens.where(F.length("ids") > 0).select(
+        key, "ids", F.explode(begins).alias("_begin"), F.floor(F.length("ids") / 4).alias("doc_tokens"))
+    cut = pieces.select(key, F.floor(F.col("_begin") / 4).alias("start"),
+                        F.substr("ids", F.col("_begin") + 1, F.lit(4 * size)).alias("ids"), "doc_tokens")
+    return cut.select(key, "start", F.floor(F.length("ids") / 4).alias("length"), "ids", "doc_tokens")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Parts remembered per process before the later half is forgotten.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 class WordEncoder:

@@ -75,15 +75,16 @@ class Ftrl:
         """Learn from rows one by one, in the order given, ``epochs`` times over."""
         bias = 1 << bits
         z, n = np.zeros(bias + 1), np.zeros(bias + 1)
-        rows = [np.append(row, bias) for row in rows]
         for _ in range(self.epochs):
             for row, label in zip(rows, labels):
-                zi, root = z[row], np.sqrt(n[row])
-                w = self.weights(zi, root)
-                gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
-                grown = np.sqrt(n[row] + gradient * gradient)
-                z[row] = zi + gradient - (grown - root) / self.alpha * w
-                n[row] = grown * grown
+                parts = [(at, np.sqrt(n[at])) for at in (row, slice(bias, None))]
+                weights = [self.weights(z[at], root) for at, root in parts]
+                margin = weights[0].sum() + weights[1].sum()
+                gradient = 1 / (1 + np.exp(-np.clip(margin, -35, 35))) - label
+                for (at, root), w in zip(parts, weights):
+                    grown = np.sqrt(root * root + gradient * gradient)
+                    z[at] += gradient - (grown - root) / self.alpha * w
+                    n[at] = grown * grown
         w = self.weights(z, np.sqrt(n))
         kept = np.flatnonzero(w[:bias])
         return SparseModel(kept.astype(np.uint32), w[kept].astype(np.float32), float(w[bias]), bits)
@@ -117,8 +118,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key
 
     def learn(table: pa.Table) -> pa.Table:
         table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
-        model = learner.fit([np.frombuffer(row.as_py(), np.uint32) for row in table["features"]],
-                            table["label"].to_numpy())
+        column = table["features"].combine_chunks()
+        # Views of the column's own memory, so that no row is copied.
+        model = learner.fit([np.frombuffer(row.as_buffer(), np.uint32) for row in column], table["label"].to_numpy())
         return pa.table({"features": pa.array([model.features.tobytes()], pa.binary()),
                          "weights": pa.array([model.weights.tobytes()], pa.binary()),
                          "intercept": [model.intercept]})
