@@ -24,7 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.hashing import mix, text_blocks
+from postpulse.llm.hashing import BLOCK_BYTES, mix, text_blocks
 from postpulse.llm.segments import MOST_WINDOWS, byte_gram_hashes, segments
 from postpulse.session import run_dir
 
@@ -144,14 +144,32 @@ def joined(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def candidate_runs(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of the parts of strings whose windows may occur in another string as well, by hash."""
+    """Start and length of the parts of strings whose windows may occur in another string as well, by hash.
+
+    Every string has at least ``length`` bytes.
+    """
     if len(text) <= length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = byte_gram_hashes(text, length)
-    inside = room(np.arange(len(hashes)), ends) >= length
-    values, where, counts = np.unique(hashes[inside], return_inverse=True, return_counts=True)
+    # Hashes are made and looked up block by block: only the hashes themselves span the whole text.
+    hashes = np.empty(len(text) - length + 1, np.uint64)
+    blocks = range(0, len(hashes), BLOCK_BYTES)
+    for a in blocks:
+        hashes[a:a + BLOCK_BYTES] = byte_gram_hashes(text[a:a + BLOCK_BYTES + length - 1], length)
     several = np.zeros(len(hashes) + 1, np.int8)
-    several[np.flatnonzero(inside)] = counts[where] > 1
+    several[np.concatenate([[0], ends[:-1] + 1])] = 1
+    several[ends - length + 1] = -1
+    inside = np.cumsum(several[:-1], dtype=np.int8) > 0
+    values = hashes[inside]
+    values.sort()
+    repeated = np.unique(values[1:][values[1:] == values[:-1]])
+    del values
+    likely = np.zeros(1 << 20, bool)
+    likely[repeated >> np.uint64(44)] = True
+    several[:] = 0
+    for a in blocks:
+        block = hashes[a:a + BLOCK_BYTES]
+        at = np.flatnonzero(likely[block >> np.uint64(44)] & inside[a:a + BLOCK_BYTES])
+        several[a + at] = repeated[np.minimum(np.searchsorted(repeated, block[at]), len(repeated) - 1)] == block[at]
     edges = np.diff(several, prepend=0)
     starts = np.flatnonzero(edges > 0)
     return starts, np.flatnonzero(edges < 0) - starts + length - 1
