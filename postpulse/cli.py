@@ -1,77 +1,103 @@
 """Run a counting job by name until stopped.
 
     python -m postpulse.cli topic_sentiment --tables DIR --input DIR --run DIR \
-        [--source posts|feed] [--dashboard URL] [--snapshot PATH] [--once]
+        [--source posts|feed|lines] [--dashboard URL] [--snapshot PATH] [--once]
 
 ``--tables`` holds the dictionary tables (topic_tags, watch_terms, lexicon,
 subscriptions); ``--input`` is the folder new post, feed-record or line files
-land in; ``--run`` is a folder on shared storage for the checkpoint and the
-totals table. A restart with the same ``--run`` resumes from the checkpoint.
+land in, or ``HOST:PORT`` of a socket that sends lines; ``--run`` is a folder on
+shared storage for the checkpoint and the job's tables: ``totals``, ``archive``
+(keywords), and for raw records ``quarantine`` and ``reject_counts``. A restart
+with the same ``--run`` resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
 import argparse
+import re
+from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.plans import streams
-from postpulse.plans.common import HASHTAG_COUNTS, KEYWORD_COUNTS
+from postpulse.plans.common import HASHTAG_COUNTS, KEYWORD_COUNTS, TOPIC_SENTIMENT
+from postpulse.plans.publish import run_once
 from postpulse.session import build_session
 from postpulse.sources import feed as ingest
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
 from postpulse.streaming.sinks import ConsoleSink, DashboardSink, SnapshotSink
-from postpulse.streaming.sources import file_stream
+from postpulse.streaming.sources import file_stream, socket_lines, text_lines
 
-JOBS = ("topic_sentiment", HASHTAG_COUNTS, KEYWORD_COUNTS)
+JOBS = (TOPIC_SENTIMENT, HASHTAG_COUNTS, KEYWORD_COUNTS)
 
 
-def main(argv: list[str] | None = None) -> None:
+def arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="postpulse")
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--tables", required=True)
-    parser.add_argument("--input", required=True)
+    parser.add_argument("--input", help="needed unless --once is given")
     parser.add_argument("--run", required=True)
-    parser.add_argument("--source", choices=("posts", "feed"), default="feed")
+    parser.add_argument("--source", choices=("posts", "feed", "lines"), default="feed")
     parser.add_argument("--dashboard")
     parser.add_argument("--snapshot")
     parser.add_argument("--interval", default="2 seconds")
+    parser.add_argument("--state-partitions", type=int, default=8,
+                        help="partitions of the totals' state, fixed by the first start; a task sends one row per key")
     parser.add_argument("--once", action="store_true",
                         help="run once over the stored tables in --tables instead of streaming --input")
     args = parser.parse_args(argv)
+    if not args.once and not args.input:
+        parser.error("--input is needed to stream")
+    if args.once and args.source == "lines":
+        parser.error("--once reads posts or feed records")
+    return args
 
-    spark = build_session(f"postpulse-{args.job}")
+
+def start(spark: SparkSession, args: argparse.Namespace, sinks: Sequence) -> list[StreamingQuery]:
+    """Start the queries of a job; the first one keeps the totals."""
+    trigger = {"processingTime": args.interval}
+    if args.source == "lines":
+        socket = re.fullmatch(r"([^/:]+):(\d+)", args.input)
+        lines = socket_lines(spark, socket[1], int(socket[2])) if socket else text_lines(spark, args.input, None)
+        return [streams.line_stream(spark, args.tables, lines, args.run, args.job, sinks, trigger)]
+
+    table, key = ("feed_records", "rec_id") if args.source == "feed" else ("status_posts", "post_id")
+    source = file_stream(spark, args.input, read_table(spark, args.tables, table, spread=False).schema, max_files=None)
+    others = []
+    if args.source == "feed":
+        others.append(streams.start_rejects(source, args.run, trigger))
+        source = ingest.parse_posts(source)
+    if args.job == TOPIC_SENTIMENT:
+        totals, _ = streams.topic_sentiment_stream(spark, args.tables, source, args.run, sinks, trigger)
+    else:
+        words = "hashtags" if args.job == HASHTAG_COUNTS else "keywords"
+        totals = streams.term_stream(spark, args.tables, source, args.run, args.job, words, sinks, trigger)
+    if args.job == KEYWORD_COUNTS:
+        rows = streams.archive_rows(spark, args.tables, source, [key, "received_at"])
+        others.append(jobs.start_archive(rows, "keyword_archive", f"{args.run}/archive",
+                                         f"{args.run}/checkpoint_archive", trigger))
+    return [totals, *others]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = arguments(argv)
+    conf = {} if args.once else {"spark.sql.shuffle.partitions": str(args.state_partitions)}
+    spark = build_session(f"postpulse-{args.job}", conf=conf)
     spark.sparkContext.setLogLevel("ERROR")
-    style = "padded" if args.job == "topic_sentiment" else "colon"
-    sinks = [ConsoleSink(style)]
+    sinks = [ConsoleSink("padded" if args.job == TOPIC_SENTIMENT else "colon")]
     if args.dashboard:
         sinks.append(DashboardSink(args.dashboard))
     if args.snapshot:
         sinks.append(SnapshotSink(spark, args.snapshot))
     if args.once:
-        from postpulse.plans.publish import run_once
-        result = run_once(spark, args.tables, args.job, sinks, args.source, archive=f"{args.run}/archive")
+        result = run_once(spark, args.tables, args.job, sinks, args.source, archive=f"{args.run}/archive_of_tables")
         if result["statuses"]:
             print("records by status:", result["statuses"])
         return
-    if args.source == "feed":
-        schema = read_table(spark, args.tables, "feed_records").schema
-        source = ingest.parse_posts(file_stream(spark, args.input, schema, max_files=None))
-    else:
-        schema = read_table(spark, args.tables, "status_posts").schema
-        source = file_stream(spark, args.input, schema, max_files=None)
-    trigger = {"processingTime": args.interval}
-    if args.job == "topic_sentiment":
-        query, _ = streams.topic_sentiment_stream(spark, args.tables, source, args.run, sinks, trigger)
-    else:
-        list_name = "hashtags" if args.job == HASHTAG_COUNTS else "keywords"
-        query = streams.term_stream(spark, args.tables, source, args.run, args.job, list_name, sinks, trigger)
-        if args.job == KEYWORD_COUNTS:
-            keep = ["post_id"] if args.source == "posts" else ["rec_id"]
-            rows = streams.archive_rows(spark, args.tables, source, keep)
-            jobs.start_archive(rows, "keyword_archive", f"{args.run}/archive",
-                               f"{args.run}/checkpoint_archive", trigger)
-    jobs.run_forever(spark, query)
+    start(spark, args, sinks)
+    jobs.run_forever(spark)
 
 
 if __name__ == "__main__":

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.session import hadoop_path
+
 BUCKET = "_bucket"
 
 
@@ -20,8 +22,8 @@ def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    files, folder = hadoop_path(spark, path)
+    return files.exists(folder)
 
 
 def upsert(spark: SparkSession, batch: DataFrame, target: str, key: str, latest: str,

@@ -11,16 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from postpulse.functions.payload import archive_line
 from postpulse.operators.counting import term_occurrences, topic_sentiment_pairs
 from postpulse.operators.ranking import count_by, top_k
-from postpulse.operators.subscribe import subscribe
 from postpulse.plans import feed
 from postpulse.plans.common import HASHTAG_COUNTS, KEYWORD_COUNTS, TOPIC_SENTIMENT, dicts, lexicon, posts
+from postpulse.plans.streams import AVAILABLE_NOW, archive_rows
 from postpulse.sources import feed as ingest
+from postpulse.streaming import jobs
 from postpulse.streaming.sinks import publish_all
+from postpulse.streaming.sources import table_stream
 
 
 def _source(spark: SparkSession, base: str, source: str):
@@ -43,12 +43,18 @@ def leaderboard(spark: SparkSession, base: str, job: str, source: str = "posts",
 
 
 def append_archive(spark: SparkSession, base: str, path: str, source: str = "posts") -> None:
-    """Append every post passing the keyword subscription to the archive at ``path``."""
-    rows, _ = _source(spark, base, source)
-    keep = ["rec_id"] if source == "feed" else ["post_id"]
-    subscribed = subscribe(rows.where(F.col("text").isNotNull()), dicts(spark, base).subscription(KEYWORD_COUNTS))
-    subscribed.select(*keep, "received_at", "text", archive_line(F.col("text")).alias("archive_line")).write.mode(
-        "append").parquet(path)
+    """Append every post passing the keyword subscription to the archive at ``path``.
+
+    The archive remembers which files of the table it holds, so a further run adds
+    only what has been delivered since.
+    """
+    table, key = ("feed_records", "rec_id") if source == "feed" else ("status_posts", "post_id")
+    rows = table_stream(spark, f"{base.rstrip('/')}/{table}.parquet")
+    if source == "feed":
+        rows = ingest.parse_posts(rows)
+    jobs.run_until_idle(jobs.start_archive(
+        archive_rows(spark, base, rows, [key, "received_at"]), "archive_of_tables", path, f"{path}/_checkpoint",
+        AVAILABLE_NOW))
 
 
 def run_once(spark: SparkSession, base: str, job: str, sinks: Sequence, source: str = "posts",

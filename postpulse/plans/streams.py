@@ -1,9 +1,9 @@
-"""The jobs as running streams, replayed over the stored tables.
+"""The jobs as running streams over the stored tables.
 
-Each query lands its input table in arrival order into a fresh run folder under
-the shared folder, runs the streaming job over it with an ``availableNow``
-trigger (the same plan a live job runs every two seconds), and returns the
-job's final all-time totals, read back from the table its sink maintains.
+Each query streams the table's files from where they lie with an ``availableNow``
+trigger (the same plan a live job runs every two seconds) and returns the job's
+final all-time totals, read back from the table its sink maintains. Only the
+restart query cuts its table into slices of arrivals first.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from postpulse.functions.payload import archive_line
 from postpulse.operators.counting import term_occurrences, topic_sentiment_pairs
 from postpulse.operators.subscribe import subscribe
 from postpulse.plans.common import HASHTAG_COUNTS, KEYWORD_COUNTS, TOPIC_SENTIMENT, dicts, lexicon
-from postpulse.plans.wire import wire_topic_pairs
+from postpulse.plans.wire import wire_term_counts, wire_topic_pairs
 from postpulse.session import run_dir
 from postpulse.sources import feed as ingest
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
 from postpulse.streaming.sinks import ConsoleSink, SnapshotSink
-from postpulse.streaming.sources import append_to, arrival_slices, file_stream, land_in_arrival_order
+from postpulse.streaming.sources import (append_to, arrival_slices, file_stream, land_in_arrival_order,
+                                         table_stream)
 
 # Micro-batches a replayed table is cut into.
 REPLAY_SLICES = 4
@@ -40,9 +41,14 @@ def replayed_table(spark: SparkSession, base: str, table: str, run: str, order:
     return file_stream(spark, folder, df.schema, max_files=files)
 
 
+def stored(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Table ``table`` as a stream of its stored files."""
+    return table_stream(spark, f"{base.rstrip('/')}/{table}.parquet")
+
+
 def _finish(spark: SparkSession, run: str, *queries) -> DataFrame:
     jobs.run_until_idle(*queries)
-    return spark.read.parquet(f"{run}/totals")
+    return jobs.read_totals(spark, f"{run}/totals")
 
 
 # ---------------------------------------------------------------- topic sentiment
@@ -54,14 +60,13 @@ def topic_sentiment_stream(spark: SparkSession, base: str, source: DataFrame, ru
     pairs = topic_sentiment_pairs(source, d.subscription(TOPIC_SENTIMENT), d.topics(), lexicon(d))
     counted = jobs.running_totals(pairs, ["key", "label", "topic"])
     publisher = jobs.TotalsPublisher(f"{run}/totals", sinks if sinks is not None else [ConsoleSink("padded")])
-    key_bound = len(d.topics()) * 3
-    return jobs.start_totals(counted, "topic_sentiment", f"{run}/checkpoint", publisher, trigger, key_bound), publisher
+    return jobs.start_totals(counted, "topic_sentiment", f"{run}/checkpoint", publisher, trigger), publisher
 
 
 def stream_topic_sentiment_totals(spark: SparkSession, base: str) -> DataFrame:
     """All-time label|topic totals of the topic sentiment stream over status_posts."""
     run = run_dir(spark, "stream_topic_sentiment")
-    q, _ = topic_sentiment_stream(spark, base, replayed_table(spark, base, "status_posts", run), run,
+    q, _ = topic_sentiment_stream(spark, base, stored(spark, base, "status_posts"), run,
                                   trigger=AVAILABLE_NOW)
     return _finish(spark, run, q).select("key", "label", "topic", "total")
 
@@ -79,24 +84,32 @@ def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
         q, _ = topic_sentiment_stream(spark, base, file_stream(spark, inbox, posts.schema, max_files=cores), run,
                                       trigger=AVAILABLE_NOW)
         jobs.run_until_idle(q)
-    return spark.read.parquet(f"{run}/totals").select("key", "total")
+    return jobs.read_totals(spark, f"{run}/totals").select("key", "total")
+
+
+def line_stream(spark: SparkSession, base: str, lines: DataFrame, run: str, job: str, sinks, trigger=None):
+    """Start a job's totals over a stream of received lines (``value``): labelled ones for topic sentiment."""
+    d = dicts(spark, base)
+    if job == TOPIC_SENTIMENT:
+        keyed = wire_topic_pairs(lines, d.topics()).select("key")
+    else:
+        keyed = wire_term_counts(lines, d.watchlist("hashtags" if job == HASHTAG_COUNTS else "keywords"))
+    publisher = jobs.TotalsPublisher(f"{run}/totals", sinks)
+    return jobs.start_totals(jobs.running_totals(keyed), f"{job}_lines", f"{run}/checkpoint", publisher, trigger)
 
 
 def stream_wire_topic_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Running label|topic totals over labelled wire lines as the consumer reads them."""
     run = run_dir(spark, "stream_wire_topic_sentiment")
-    lines = replayed_table(spark, base, "wire_lines", run).where(F.col("channel") == "sentiment")
-    keyed = wire_topic_pairs(lines, dicts(spark, base).topics()).select("key")
-    publisher = jobs.TotalsPublisher(f"{run}/totals", [ConsoleSink("padded")])
-    q = jobs.start_totals(jobs.running_totals(keyed), "wire_topic_sentiment", f"{run}/checkpoint",
-                          publisher, AVAILABLE_NOW)
+    lines = stored(spark, base, "wire_lines").where(F.col("channel") == "sentiment")
+    q = line_stream(spark, base, lines, run, TOPIC_SENTIMENT, [ConsoleSink("padded")], AVAILABLE_NOW)
     return _finish(spark, run, q).select("key", "total")
 
 
 def stream_topic_sentiment_from_feed(spark: SparkSession, base: str) -> DataFrame:
     """The flagship job on raw records: ingest, quarantine rejects, score, tag, count."""
     run = run_dir(spark, "stream_topic_sentiment_feed")
-    records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
+    records, _ = ingest.observe_statuses(stored(spark, base, "feed_records"), "ingest_statuses")
     rejects = jobs.start_archive(ingest.quarantine(records), "feed_quarantine", f"{run}/quarantine",
                                  f"{run}/checkpoint_quarantine", AVAILABLE_NOW)
     q, _ = topic_sentiment_stream(spark, base, ingest.parse_posts(records), run, trigger=AVAILABLE_NOW)
@@ -108,18 +121,16 @@ def stream_topic_sentiment_from_feed(spark: SparkSession, base: str) -> DataFram
 def term_stream(spark: SparkSession, base: str, source: DataFrame, run: str, job: str, list_name: str,
                 sinks, trigger=None):
     d = dicts(spark, base)
-    terms = d.watchlist(list_name)
-    occ = term_occurrences(source, d.subscription(job), terms)
+    occ = term_occurrences(source, d.subscription(job), d.watchlist(list_name))
     publisher = jobs.TotalsPublisher(f"{run}/totals", sinks)
-    key_bound = len(terms)
-    return jobs.start_totals(jobs.running_totals(occ), job, f"{run}/checkpoint", publisher, trigger, key_bound)
+    return jobs.start_totals(jobs.running_totals(occ), job, f"{run}/checkpoint", publisher, trigger)
 
 
 def stream_hashtag_totals(spark: SparkSession, base: str) -> DataFrame:
     """All-time watched hashtag totals, with the snapshot file rewritten every batch."""
     run = run_dir(spark, "stream_hashtags")
     sinks = [ConsoleSink("colon"), SnapshotSink(spark, f"{run}/snapshot")]
-    q = term_stream(spark, base, replayed_table(spark, base, "status_posts", run), run, HASHTAG_COUNTS,
+    q = term_stream(spark, base, stored(spark, base, "status_posts"), run, HASHTAG_COUNTS,
                     "hashtags", sinks, AVAILABLE_NOW)
     return _finish(spark, run, q).select("key", "total")
 
@@ -133,7 +144,7 @@ def archive_rows(spark: SparkSession, base: str, source: DataFrame, keep) -> Dat
 def stream_keyword_totals_with_archive(spark: SparkSession, base: str) -> DataFrame:
     """Two queries on one stream: the append-only archive and the keyword totals."""
     run = run_dir(spark, "stream_keywords")
-    source = replayed_table(spark, base, "status_posts", run)
+    source = stored(spark, base, "status_posts")
     archive = jobs.start_archive(archive_rows(spark, base, source, ["post_id", "received_at"]), "keyword_archive",
                                  f"{run}/archive", f"{run}/checkpoint_archive", AVAILABLE_NOW)
     q = term_stream(spark, base, source, run, KEYWORD_COUNTS, "keywords", [ConsoleSink("colon")], AVAILABLE_NOW)
@@ -143,7 +154,7 @@ def stream_keyword_totals_with_archive(spark: SparkSession, base: str) -> DataFr
 def stream_hashtag_counts_from_feed(spark: SparkSession, base: str) -> DataFrame:
     """The hashtag job as a stream over raw records: rejects quarantined, totals checkpointed, snapshot each batch."""
     run = run_dir(spark, "stream_hashtags_feed")
-    records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
+    records, _ = ingest.observe_statuses(stored(spark, base, "feed_records"), "ingest_statuses")
     rejects = jobs.start_archive(ingest.quarantine(records), "feed_quarantine", f"{run}/quarantine",
                                  f"{run}/checkpoint_quarantine", AVAILABLE_NOW)
     sinks = [ConsoleSink("colon"), SnapshotSink(spark, f"{run}/snapshot")]
@@ -154,7 +165,7 @@ def stream_hashtag_counts_from_feed(spark: SparkSession, base: str) -> DataFrame
 def stream_keyword_counts_from_feed(spark: SparkSession, base: str) -> DataFrame:
     """The keyword job as a stream over raw records: quarantine, archive and totals, each with its own checkpoint."""
     run = run_dir(spark, "stream_keywords_feed")
-    records, _ = ingest.observe_statuses(replayed_table(spark, base, "feed_records", run), "ingest_statuses")
+    records, _ = ingest.observe_statuses(stored(spark, base, "feed_records"), "ingest_statuses")
     posts = ingest.parse_posts(records)
     rejects = jobs.start_archive(ingest.quarantine(records), "feed_quarantine", f"{run}/quarantine",
                                  f"{run}/checkpoint_quarantine", AVAILABLE_NOW)
@@ -169,7 +180,7 @@ def stream_wire_term_totals(spark: SparkSession, base: str) -> DataFrame:
     run = run_dir(spark, "stream_wire_terms")
     d = dicts(spark, base)
     lists = {"hashtags": d.watchlist("hashtags"), "keywords": d.watchlist("keywords")}
-    lines = replayed_table(spark, base, "wire_lines", run).where(F.col("channel").isin(*lists))
+    lines = stored(spark, base, "wire_lines").where(F.col("channel").isin(*lists))
     keys = F.transform(F.split("value", " ", -1), lambda t: F.lower(t))
     watched = None
     for channel, terms in lists.items():
@@ -179,7 +190,7 @@ def stream_wire_term_totals(spark: SparkSession, base: str) -> DataFrame:
     keyed = lines.select("channel", F.explode(watched).alias("key"))
     publisher = jobs.TotalsPublisher(f"{run}/totals", [ConsoleSink("colon")])
     q = jobs.start_totals(jobs.running_totals(keyed, ["channel", "key"]), "wire_term_totals",
-                          f"{run}/checkpoint", publisher, AVAILABLE_NOW, sum(map(len, lists.values())))
+                          f"{run}/checkpoint", publisher, AVAILABLE_NOW)
     return _finish(spark, run, q).select("channel", "key", "total")
 
 
@@ -190,8 +201,8 @@ def _member_of(terms):
 
 # ---------------------------------------------------------------- ingest
 
-def feed_ingest_batch(run: str):
-    """``foreachBatch`` callback writing one batch's typed posts, quarantine and reject counts.
+def feed_ingest_batch(run: str, posts: bool = True):
+    """``foreachBatch`` callback writing one batch's typed posts (if wanted), quarantine and reject counts.
 
     Each batch overwrites only its own ``batch=<id>`` partition of each table, so a
     batch replayed after a failure rewrites the same rows instead of adding copies.
@@ -199,7 +210,8 @@ def feed_ingest_batch(run: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            ingest.parse_posts(df).write.mode("overwrite").parquet(f"{run}/posts/batch={batch_id}")
+            if posts:
+                ingest.parse_posts(df).write.mode("overwrite").parquet(f"{run}/posts/batch={batch_id}")
             ingest.quarantine(df).write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
             ingest.reject_counts(df).write.mode("overwrite").parquet(f"{run}/reject_counts/batch={batch_id}")
         finally:
@@ -207,10 +219,16 @@ def feed_ingest_batch(run: str):
     return write
 
 
+def start_rejects(records: DataFrame, run: str, trigger=None):
+    """Keep the raw records that a job cannot use in ``quarantine``, and count all by status in ``reject_counts``."""
+    return (records.writeStream.queryName("feed_rejects").option("checkpointLocation", f"{run}/checkpoint_rejects")
+            .foreachBatch(feed_ingest_batch(run, posts=False)).trigger(**(trigger or jobs.DEFAULT_TRIGGER)).start())
+
+
 def stream_feed_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Raw records continuously ingested into a typed post table and a quarantine."""
     run = run_dir(spark, "stream_feed_ingest")
-    records = replayed_table(spark, base, "feed_records", run)
+    records = stored(spark, base, "feed_records")
     q = (records.writeStream.queryName("feed_ingest").option("checkpointLocation", f"{run}/checkpoint")
          .foreachBatch(feed_ingest_batch(run))
          .trigger(availableNow=True).start())
@@ -247,7 +265,7 @@ def stream_windowed_topic_sentiment(spark: SparkSession, base: str) -> DataFrame
     newest post) are not yet emitted.
     """
     run = run_dir(spark, "stream_windowed_topic_sentiment")
-    q = windowed_topic_sentiment_stream(spark, base, replayed_table(spark, base, "status_posts", run), run,
+    q = windowed_topic_sentiment_stream(spark, base, stored(spark, base, "status_posts"), run,
                                         AVAILABLE_NOW)
     jobs.run_until_idle(q)
     return spark.read.parquet(f"{run}/windows")

@@ -45,6 +45,12 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, path)`` for listing and deleting on any storage that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/postpulse/{name}/{uuid.uuid4().hex}"

@@ -19,17 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.session import hadoop_path
 from postpulse.streaming.sinks import publish_all
 
 log = logging.getLogger("postpulse.jobs")
 
-# The reference cadence: a micro-batch every two seconds of processing time.
+# Leaderboards are published every two seconds of processing time.
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
+# Totals of earlier batches that stay for readers that have just found them.
+EARLIER_TOTALS = 2
 
 
 @dataclass
 class TotalsPublisher:
-    """``foreachBatch`` callback: persist the totals table, then publish the top k."""
+    """``foreachBatch`` callback: persist the totals table, then publish the top k.
+
+    Each batch writes its own folder, so a reader never meets a half-written table
+    (``read_totals`` finds the newest whole one). Older folders of this run go.
+    """
 
     totals_path: str
     sinks: Sequence = ()
@@ -37,52 +44,45 @@ class TotalsPublisher:
     key: str = "key"
     total: str = "total"
     outcomes: list = field(default_factory=list)
+    written: list[int] = field(default_factory=list)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         # The totals write and the top-k collect run outside any try: if they fail
         # the batch fails and is retried, so state is never committed unwritten.
-        df.write.mode("overwrite").parquet(self.totals_path)
-        saved = df.sparkSession.read.parquet(self.totals_path)
-        top = [(r[self.key], r[self.total]) for r in
-               saved.orderBy(F.col(self.total).desc(), F.col(self.key).asc()).limit(self.k).collect()]
+        spark, folder = df.sparkSession, f"{self.totals_path}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(folder)
+        top = [(r[self.key], r[self.total]) for r in spark.read.parquet(folder).orderBy(
+            F.col(self.total).desc(), F.col(self.key).asc()).limit(self.k).collect()]
         when = datetime.now(timezone.utc)
         self.outcomes.append((batch_id, publish_all(top, self.sinks, when)))
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > EARLIER_TOTALS + 1:
+            files, old = hadoop_path(spark, f"{self.totals_path}/batch={self.written.pop(0)}")
+            files.delete(old, True)
 
 
-# Keys one state-store partition is sized for.
-KEYS_PER_STATE_PARTITION = 1000
-
-
-def state_partitions_for(spark: SparkSession, key_bound: int | None) -> int:
-    """State partitions for an aggregation with at most ``key_bound`` keys.
-
-    Partial aggregation leaves at most ``key_bound`` rows per map task, so a job
-    whose keys are bounded by its dictionaries needs only a few state partitions;
-    unbounded jobs keep the session's shuffle partitions.
-    """
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if key_bound is None:
-        return default
-    return max(1, min(default, -(-key_bound // KEYS_PER_STATE_PARTITION)))
+def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The newest completely written totals table of a job."""
+    files, folder = hadoop_path(spark, totals_path)
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    whole = [int(name.removeprefix("batch=")) for name in names
+             if name.startswith("batch=") and files.exists(hadoop_path(spark, f"{totals_path}/{name}/_SUCCESS")[1])]
+    if not whole:
+        raise FileNotFoundError(f"no totals have been written to {totals_path} yet")
+    return spark.read.parquet(f"{totals_path}/batch={max(whole)}")
 
 
 def start_totals(counted: DataFrame, name: str, checkpoint: str, publisher: TotalsPublisher,
-                 trigger: dict | None = None, key_bound: int | None = None) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Start a complete-mode totals query with its own checkpoint location.
 
-    The number of state partitions is fixed when the checkpoint is created and
-    kept on every restart; it is sized from ``key_bound`` when the keys are bounded.
+    The first start fixes the number of state partitions: the session's
+    ``spark.sql.shuffle.partitions`` at that time.
     """
-    spark = counted.sparkSession
     writer = (counted.writeStream.queryName(name).outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publisher))
-    writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions_for(spark, key_bound)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 def running_totals(keyed: DataFrame, keys: Sequence[str] = ("key",)) -> DataFrame:
@@ -106,6 +106,6 @@ def run_until_idle(*queries: StreamingQuery) -> None:
             raise q.exception()
 
 
-def run_forever(spark: SparkSession, *queries: StreamingQuery) -> None:
+def run_forever(spark: SparkSession) -> None:
     """Block until any query stops; the long-running mode of a job."""
     spark.streams.awaitAnyTermination()

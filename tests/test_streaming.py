@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
-from postpulse.plans import feed, leaderboards, streams, topics
+from postpulse import cli
+from postpulse.plans import feed, leaderboards, streams, topics, wire
 from postpulse.session import run_dir
+from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
 from postpulse.streaming.sinks import ConsoleSink, DashboardSink, SnapshotSink, publish_all
 
@@ -31,7 +33,7 @@ def test_hashtag_stream_and_snapshot(spark, small):
     batch = leaderboards.hashtag_leaderboard(spark, small).orderBy("rank").collect()
     lines = [r.value for r in spark.read.text(snapshot).collect()]
     assert lines == [f"{r.key}: {r.total}" for r in batch]
-    assert as_dict(spark.read.parquet(f"{run}/totals")) == {r.key: r.total for r in batch}
+    assert as_dict(jobs.read_totals(spark, f"{run}/totals")) == {r.key: r.total for r in batch}
 
 
 def test_failing_sink_is_isolated(spark, small):
@@ -51,7 +53,7 @@ def test_failing_sink_is_isolated(spark, small):
     outcomes = [o for _, batch in publisher.outcomes for o in batch]
     assert ("DashboardSink", False) in outcomes and ("ConsoleSink", True) in outcomes
     assert len(publisher.outcomes) >= 2 and calls[-1]["label"].startswith("['")
-    assert as_dict(spark.read.parquet(f"{run}/totals")) == as_dict(leaderboards.topic_sentiment_totals(spark, small))
+    assert as_dict(jobs.read_totals(spark, f"{run}/totals")) == as_dict(leaderboards.topic_sentiment_totals(spark, small))
 
 
 def test_publish_all_reports_each_sink():
@@ -95,7 +97,7 @@ def test_run_once_publishes_and_archives(spark, small):
     run_once(spark, small, "keyword_counts", [], archive=f"{run}/archive")
     run_once(spark, small, "keyword_counts", [], archive=f"{run}/archive")
     archived = spark.read.parquet(f"{run}/archive").count()
-    assert archived == 2 * leaderboards.post_archive(spark, small).count()
+    assert archived == leaderboards.post_archive(spark, small).count() > 0
 
 
 def test_archive_holds_each_subscribed_delivery_once(spark, small):
@@ -117,3 +119,41 @@ def test_stream_ingest_equals_batch_parse(spark, small):
     batch = feed.feed_parse_posts(spark, small)
     assert streamed.count() == batch.count() > 0
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def run_job(spark, args, sinks=()):
+    """Let a long-running job take in what has landed, then stop it."""
+    queries = cli.start(spark, args, sinks)
+    for query in queries:
+        query.processAllAvailable()
+    for query in queries:
+        query.stop()
+
+
+def test_long_running_job_over_raw_records_resumes(spark, small):
+    run = run_dir(spark, "test_cli_feed")
+    args = cli.arguments(["keyword_counts", "--tables", small, "--input", f"{run}/input", "--run", f"{run}/job"])
+    records = read_table(spark, small, "feed_records")
+    early = F.coalesce(F.col("rec_id") % 2 == 0, F.lit(True))
+    for arrived in (records.where(early), records.where(~early)):
+        arrived.write.mode("append").parquet(f"{run}/input")
+        run_job(spark, args)
+    totals = as_dict(jobs.read_totals(spark, f"{run}/job/totals"))
+    assert totals and totals == as_dict(feed.keyword_leaderboard_from_feed(spark, small, k=10_000))
+    quarantined, expected = spark.read.parquet(f"{run}/job/quarantine"), feed.feed_quarantine(spark, small)
+    assert quarantined.count() == expected.count() > 0
+    statuses = spark.read.parquet(f"{run}/job/reject_counts").groupBy("status").agg(F.sum("records").alias("records"))
+    assert as_dict(statuses, "status", "records") == as_dict(feed.feed_reject_counts(spark, small), "status", "records")
+    archived = spark.read.parquet(f"{run}/job/archive")
+    assert archived.count() == archived.select("rec_id", "received_at").distinct().count() > 0
+
+
+def test_long_running_job_over_lines(spark, small):
+    run = run_dir(spark, "test_cli_lines")
+    args = cli.arguments(["hashtag_counts", "--source", "lines", "--tables", small, "--input", f"{run}/input",
+                          "--run", f"{run}/job"])
+    wire.wire(spark, small, "hashtags").where("value IS NOT NULL").select("value").write.text(f"{run}/input")
+    printed = []
+    run_job(spark, args, [ConsoleSink("colon", printed.append)])
+    expected = wire.hashtag_leaderboard_wire(spark, small).orderBy("rank").collect()
+    assert expected and printed[1:] == [f"{r.key}: {r.total}" for r in expected]
