@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import islice
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,8 @@ class WordEncoder:
         for part in parts:
             if part not in known:
                 word = part[:-1] if part[-1] in ",." else part
-                folded = word.lower()
+                # Composition splits some letters into a letter and a mark, which the model takes for separate words.
+                folded = (word if word.isascii() else normalize("NFC", word)).lower()
                 if folded.isalpha():
                     words[part] = folded if word.isascii() else word
                 else:
@@ -69,8 +71,7 @@ class WordEncoder:
         ids = self.ids(" ".join(words))
         ends = (np.flatnonzero(self.final[ids]) + 1).tolist()
         raw = ids.tobytes()
-        for word, a, b in zip(words, [0, *ends], ends, strict=False):
-            self.known[word] = raw[4 * a:4 * b]
+        self.known |= {word: raw[4 * a:4 * b] for word, a, b in zip(words, [0, *ends][:-1], ends, strict=True)}
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")

@@ -100,6 +100,8 @@ def test_tokens_packing_and_token_files_keep_every_id(spark):
     from tokenizers import Tokenizer
 
     path, texts = tokenizer_file("word_bpe_49k.json"), [*corpus(), "Don't stop, 's!  <|endoftext|> İstanbul ΣΑΣ. a b"]
+    # Made up: a Bengali and a Hindi word, each with a letter that normalization splits in two, among other words.
+    texts += ["\u09b9\u09df cat dog bird", "fish \u0938\u095c\u0915, horse cow"]
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     wanted = {i: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for i, text in enumerate(texts)}
