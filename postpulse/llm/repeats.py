@@ -11,7 +11,9 @@ side, so the smallest document of each such run is known.
 
 Texts are compared as UTF-8 bytes; matches never cross documents and are judged on the
 input. Null and empty texts, and texts shorter than ``length``, keep everything. Of
-equal rows of text, the one with the smallest key stays whole. Keys are integers.
+equal rows of text, the one with the smallest key stays whole. Keys are integers. Rows
+whose key is null have no place in that order: they stay whole, and nothing is removed
+for their sake.
 """
 
 from __future__ import annotations
@@ -302,6 +304,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: s
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
                        F.pmod(F.col(key).cast("long"), F.lit(groups)).cast("int").alias("part"))
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    keyless = docs.where("id IS NULL").select("id", F.length(whole).cast("long"), whole, F.array().cast("array<array<long>>"))
+    docs = docs.where("id IS NOT NULL")
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
         ids = texts["id"].to_numpy()
@@ -332,4 +337,4 @@ def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: s
 
     marks = repeated_windows(docs, length, groups)
     return docs.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
-        remove, "id long, n_bytes long, kept binary, spans array<array<long>>").withColumnRenamed("id", key)
+        remove, "id long, n_bytes long, kept binary, spans array<array<long>>").union(keyless).withColumnRenamed("id", key)

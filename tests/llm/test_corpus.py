@@ -78,6 +78,14 @@ def test_removed_repeats_match_brute_force(spark):
     assert remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_without_key_stay_whole_and_change_no_other(spark):
+    texts = [prose(1, 40), prose(2, 40), prose(1, 40)]
+    rows = [(None, prose(2, 40)), (None, None), *enumerate(texts), (None, prose(1, 40))]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.n_bytes, bytes(r.kept).decode()) for r in found) == sorted(
+        (i is None, i or 0, len((text or "").encode()), "" if i == 2 else text or "") for i, text in rows)
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Made-up stand-ins for insults; a few of them mark a toxic text.
     insults = ["grobnik", "schmolz", "fiesling"]
