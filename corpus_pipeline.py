@@ -25,9 +25,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group linked by five-word shingles at 0.8."""
-    groups = similar_documents(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of every group linked by five-word shingles at 0.8.
+
+    Documents without an id are in no group and all stay.
+    """
+    others = similar_documents(docs.where("doc_id IS NOT NULL")).where("component_id != doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

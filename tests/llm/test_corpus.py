@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyarrow.fs import FileSystem
 
+import corpus_pipeline
 from postpulse.llm import bytebpe, licences, neighbours, packing, tokenfiles, tokens, warc
 from postpulse.llm.fingerprints import fingerprints, likeness
 from postpulse.llm.jaccard import Similarity, similar_documents
@@ -205,3 +206,15 @@ def test_licence_notices_are_found(spark):
     found = licences.licence_notices(documents(spark, [*texts, *ODD])).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {
         (i, 1, ["Apache", "MIT", "GPL", "CC"][i % 4]) for i in range(8)}
+
+
+def test_pipeline_keeps_documents_without_id(spark):
+    texts = [prose(i, 60) for i in range(6)]
+    # Made up: two documents without an id, one of them a copy of another document.
+    rows = [*enumerate([*texts, texts[2]]), (None, prose(9, 60)), (None, texts[1])]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([*texts, prose(9, 60), texts[1]])
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert sorted(r.text for r in cut.collect()) == sorted([*texts, prose(9, 60), texts[1]])
+    assert corpus_pipeline.pack_sequences(spark, cut, "").where("doc_id IS NULL").count() == 2
