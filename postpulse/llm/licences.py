@@ -1,10 +1,11 @@
 """Licence notices in documents, found by a trained paragraph classifier and confirmed by templates.
 
-Every line of a text is a paragraph. A sparse logistic regression over word n-grams (one
-model per licence family, see ``toxicity``) scores it; beside the families stands an
-unknown class, whose strength is calibrated on held-out paragraphs, so that the
-probabilities add up to 1 and mean what they say. A prediction counts only if enough of
-one of the family's templates is found in the paragraph.
+A notice stands in one line or is wrapped over several lines that follow each other;
+comment marks don't matter. Wherever enough of a template is found, a sparse logistic
+regression over word n-grams (one model per licence family, see ``toxicity``) scores
+those lines. Beside the families stands an unknown class, whose strength is calibrated on
+held-out paragraphs, so that the probabilities add up to 1 and mean what they say. A
+notice counts only if the model and the template name the same family.
 
 The models learn from the templates, shortened and set among ordinary paragraphs, and
 from ordinary paragraphs that resemble no template. Null and empty texts hold no notice.
@@ -18,11 +19,10 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.hashing import ASCII_NON_WORD, byte_table, shingle_hashes, text_blocks, word_hashes
+from postpulse.llm.hashing import ASCII_NON_WORD, byte_table, shingle_hashes, text_blocks, word_hashes, word_starts
 from postpulse.llm.toxicity import FEATURE_BITS, Ftrl, document_features
 
 #: The sentences by which each family of licences is usually declared.
@@ -37,7 +37,9 @@ TEMPLATES = {
            "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-            "Free Software Foundation"],
+            "Free Software Foundation",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation"],
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"],
@@ -50,6 +52,8 @@ BACKGROUND_PARAGRAPHS = 4_000
 SETTINGS = 40
 #: The share of a template's word pairs that confirms a prediction.
 CONFIRMED = 0.6
+#: The words of a wrapped notice follow its first line within this many times the template's length.
+STRETCH = 2
 LEARNER = Ftrl(alpha=1.0, l1=1.0, epochs=3)
 
 
@@ -65,6 +69,70 @@ def template_share(pairs: np.ndarray, templates: list[np.ndarray]) -> float:
     return max(np.isin(template, pairs).mean() for template in templates)
 
 
+def confirmed_lines(pairs: np.ndarray, words: np.ndarray, lines: np.ndarray, ends: np.ndarray,
+                    template: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
+    """Share and number of the template's pairs, first and last line, for every line from which on enough is found.
+
+    Each of ``pairs`` is in the template; ``words`` has their places in ascending order, ``lines`` and
+    ``ends`` the lines of their first and second word.
+    """
+    begins = np.flatnonzero(np.diff(lines, prepend=-1))
+    for a, b in zip(begins, [*begins[1:], len(lines)]):
+        reach = np.searchsorted(words, words[b - 1] + STRETCH * (len(template) + 1), "right")
+        _, firsts = np.unique(pairs[a:reach], return_index=True)
+        if len(firsts) >= CONFIRMED * len(template):
+            yield len(firsts) / len(template), len(firsts), int(lines[a]), int(ends[a + firsts].max())
+
+
+def separate(found: list[tuple[float, int, int, int]]) -> list[tuple[float, int, int, int]]:
+    """One entry per notice of a family: of those that share lines the best, then the one with most pairs in fewest lines."""
+    alone = {first for _, _, first, last in found if first == last}
+    out, taken = [], set()
+    for share, count, first, last in sorted(found, key=lambda x: (-x[0], -x[1], x[3] - x[2], x[2])):
+        lines = set(range(first, last + 1))
+        if not lines & taken and len(lines & alone) < 2:
+            out.append((share, count, first, last))
+            taken |= lines
+    return out
+
+
+def template_matches(texts: pa.Array, families: list[list[np.ndarray]]) -> Iterator[tuple[int, int, int, float, bytes]]:
+    """Row, first line, family, share of the template and text of all lines that hold enough of a template."""
+    table = byte_table(ASCII_NON_WORD)
+    known = np.unique(np.concatenate([template for templates in families for template in templates]))
+    for first_row, data, offsets in text_blocks(texts):
+        _, starts, bounds = word_starts(data, offsets, table)
+        if not len(starts):
+            continue
+        breaks = np.flatnonzero(data == ord("\n"))
+        line = np.searchsorted(breaks, starts)
+        # A paragraph ends with its text or at a line without words.
+        new = np.diff(line, prepend=-2) > 1
+        new[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+        begins = np.flatnonzero(new)
+        pairs, pair_bounds = shingle_hashes(word_hashes(data, offsets, table)[0], np.append(begins, len(starts)), 2)
+        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, pairs), len(known) - 1)] == pairs)
+        pairs, paragraphs = pairs[hits], np.searchsorted(pair_bounds, hits, "right") - 1
+        words = hits - pair_bounds[paragraphs] + begins[paragraphs]
+        for family, templates in enumerate(families):
+            found: dict[int, list[tuple[float, int, int, int]]] = {}
+            for template in templates:
+                own = np.flatnonzero(np.isin(pairs, template))
+                edges = np.flatnonzero(np.diff(paragraphs[own], prepend=-1, append=-1)) if len(own) else []
+                for a, b in zip(edges[:-1], edges[1:]):
+                    if b - a >= CONFIRMED * len(template):
+                        at = own[a:b]
+                        found.setdefault(int(paragraphs[at[0]]), []).extend(confirmed_lines(
+                            pairs[at], words[at], line[words[at]], line[words[at] + 1], template))
+            for paragraph, matches in found.items():
+                row = int(np.searchsorted(bounds, begins[paragraph], "right")) - 1
+                above = int(np.searchsorted(breaks, offsets[row]))
+                for share, _, first, last in separate(matches):
+                    start = offsets[row] if first == above else breaks[first - 1] + 1
+                    end = min(offsets[row + 1], breaks[last]) if last < len(breaks) else offsets[row + 1]
+                    yield first_row + row, first - above, family, share, data[start:end].tobytes()
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Weights per feature (ascending) and family, intercepts, and the calibration of the unknown class."""
@@ -127,7 +195,7 @@ def train_licences(ordinary: list[str], seed: int = 1) -> LicenceModel:
 
 
 def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, paragraph, family, probability, similarity``: every confirmed notice, with its line number from 0."""
+    """``key, paragraph, family, probability, similarity``: every notice, with the number of its first line from 0."""
     docs = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     share = BACKGROUND_DOCUMENTS / max(1, docs.count())
     lines = docs.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).select(
@@ -140,19 +208,17 @@ def licence_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         templates = [list(word_pairs(pa.array(TEMPLATES[family]))) for family in model.families]
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                lists = pc.split_pattern(pc.fill_null(part["text"], ""), "\n")
-                lines, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
-                chances = model.probabilities(model.margins(document_features(lines)))
-                best = chances.argmax(axis=1)
-                found = np.flatnonzero(best < len(model.families))
-                alike = np.array([template_share(pairs, templates[best[i]]) for i, pairs in zip(
-                    found, word_pairs(lines.take(pa.array(found))))])
-                found, alike = found[alike >= CONFIRMED], alike[alike >= CONFIRMED]
-                number = found - np.searchsorted(rows, rows[found])
-                yield pa.record_batch([part["id"].take(pa.array(rows[found])), pa.array(number, pa.int32()),
-                                       pa.array([model.families[i] for i in best[found]], pa.string()),
-                                       pa.array(chances[found, best[found]], pa.float64()), pa.array(alike, pa.float64())],
-                                      ["id", "paragraph", "family", "probability", "similarity"])
+                matches = list(template_matches(part["text"], templates))
+                if not matches:
+                    continue
+                rows, lines, families, shares, texts = zip(*matches)
+                chances = model.probabilities(model.margins(document_features(pa.array(texts, pa.binary()))))
+                kept = pa.array(chances.argmax(axis=1) == np.array(families))
+                yield pa.record_batch([part["id"].take(pa.array(rows)), pa.array(lines, pa.int32()),
+                                       pa.array([model.families[i] for i in families], pa.string()),
+                                       pa.array(chances[np.arange(len(rows)), families], pa.float64()),
+                                       pa.array(shares, pa.float64())],
+                                      ["id", "paragraph", "family", "probability", "similarity"]).filter(kept)
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(find, f"id {kind}, paragraph int, family string, probability double, similarity double"

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -208,6 +209,29 @@ def test_licence_notices_are_found(spark):
         (i, 1, ["Apache", "MIT", "GPL", "CC"][i % 4]) for i in range(8)}
 
 
+def test_wrapped_licence_notices_are_found_once_at_their_first_line(spark):
+    notices = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+               "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+               "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+               "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+               "conditions:",
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+               "the following conditions are met:",
+        "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+               "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+               "option) any later version."}
+    texts, wanted = [prose(i, 30) for i in range(200)], set()
+    for family, notice in notices.items():
+        for width in (30, 72, 78, 1000):
+            for mark in ("", " * ", "# "):
+                wanted.add((len(texts), 2, family))
+                lines = [prose(len(texts), 9), "", *textwrap.wrap(notice, width), "", prose(1, 9)]
+                texts.append("\n".join(mark + line for line in lines))
+    found = licences.licence_notices(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == sorted(wanted)
+
+
 def test_pipeline_keeps_documents_without_id(spark):
     texts = [prose(i, 60) for i in range(6)]
     # Made up: two documents without an id, one of them a copy of another document.
