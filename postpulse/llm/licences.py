@@ -44,6 +44,10 @@ TEMPLATES = {
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "Reserved": ["All rights reserved", "All rights are reserved", "All other rights reserved",
+                 "Alle Rechte vorbehalten", "Todos los derechos reservados", "Tous droits réservés",
+                 "No part of this publication may be reproduced, distributed, or transmitted in any form or by any means "
+                 "without the prior written permission of the publisher"],
 }
 #: About this many documents are drawn for ordinary paragraphs, and at most this many paragraphs are used.
 BACKGROUND_DOCUMENTS = 1_000

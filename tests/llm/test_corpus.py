@@ -209,6 +209,16 @@ def test_licence_notices_are_found(spark):
         (i, 1, ["Apache", "MIT", "GPL", "CC"][i % 4]) for i in range(8)}
 
 
+def test_reserved_rights_are_found(spark):
+    notices = ["All rights reserved.", "Copyright (c) 2020 Example Ltd. All Rights Reserved.", "All rights are reserved.",
+               "Alle Rechte vorbehalten.", "Todos los derechos reservados.", "Tous droits réservés.",
+               "No part of this publication may be reproduced or transmitted in any form or by any means without the prior "
+               "written permission of the publisher."]
+    texts = [*(f"{prose(i, 30)}\n{notice}" for i, notice in enumerate(notices)), *(prose(i, 30) for i in range(200))]
+    found = licences.licence_notices(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, "Reserved") for i in range(len(notices))}
+
+
 def test_wrapped_licence_notices_are_found_once_at_their_first_line(spark):
     notices = {
         "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
