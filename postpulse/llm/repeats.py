@@ -214,59 +214,89 @@ def earliest_documents(strings: list[bytes], documents: np.ndarray, length: int,
     return out
 
 
+def in_order(texts: pa.Table) -> pa.Table:
+    """The rows of a part as every step numbers them."""
+    return texts.sort_by([("id", "ascending"), ("text", "ascending")])
+
+
+class Occurrences:
+    """The segments of a part's texts whose key is among ``marked``, in order: ``row``, ``start`` in the text, ``count`` of
+    windows, ``key``, and ``which`` of the distinct ``strings`` it is.
+
+    The same texts and keys always give the same numbers. ``first`` has each string's first segment, which
+    lies in the smallest document, as the texts are in order.
+    """
+
+    def __init__(self, texts: pa.Table, marked: np.ndarray, length: int):
+        number: dict[bytes, int] = {}
+        found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for first, data, offsets in text_blocks(texts["text"]) if len(marked) else ():
+            rows, starts, counts, keys = segments(data, offsets, length)
+            kept = marked[np.minimum(np.searchsorted(marked, keys), len(marked) - 1)] == keys
+            rows, starts, counts, keys = rows[kept], starts[kept], counts[kept], keys[kept]
+            raw = data.tobytes()
+            which = [number.setdefault(raw[a:b], len(number)) for a, b in zip(
+                starts.tolist(), (starts + counts + length - 1).tolist())]
+            found.append((first + rows, starts - offsets[rows], counts, keys, np.array(which, np.int64)))
+        self.row, self.start, self.count, self.key, self.which = map(np.concatenate, zip(*found))
+        self.strings = list(number)
+        self.first = np.unique(self.which, return_index=True)[1]
+
+
 def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
-    """``part, ids, starts, windows``: per segment, which windows start in a document with a smaller id as well.
+    """``part, keys, numbers, windows``: which windows of a part's distinct strings start in a smaller document as well.
 
-    ``docs`` has ``id, text, part``. Keys of all segments are matched first, so that only
-    segments whose key occurs in several documents move with their text.
+    ``docs`` has ``id, text, part``; the part follows from the id. A string that occurs in
+    many documents leaves each part once, with the smallest of its documents there: for the
+    others in the part, that one is an earlier source of the whole string. So what meets in
+    one task grows with the number of parts, not with that of occurrences. Keys are matched
+    first, so that only strings whose key occurs in several documents move.
     """
     folder = run_dir(docs.sparkSession, "suffixes")
 
-    def keys(batches):
-        for batch in batches:
-            ids = batch["id"].to_numpy(zero_copy_only=False)
-            for first, data, offsets in text_blocks(batch["text"]):
-                rows, _, _, found = segments(data, offsets, length)
-                yield packed([(group, *np.unique(own, return_counts=True), hashes[np.argsort(own, kind="stable")])
-                              for group, (own, hashes) in by_group(spread(found, groups), ids[first + rows], found)],
-                             ["part", "ids", "counts", "keys"])
+    def keys(texts: pa.Table) -> pa.Table:
+        ids, found = texts["id"].to_numpy(), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        for first, data, offsets in text_blocks(texts["text"]):
+            rows, _, _, own = segments(data, offsets, length)
+            found.append((own, ids[first + rows]))
+        own, holders = map(np.concatenate, zip(*found))
+        order = np.argsort(own, kind="stable")
+        own, holders = own[order], holders[order]
+        starts = np.flatnonzero(np.diff(own, prepend=~own[:1]))
+        several = np.zeros(0, bool)
+        if len(starts):
+            several = np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)
+        origin = np.full(1, texts["part"][0].as_py(), np.int32)
+        return pa.Table.from_batches([packed([(group, origin, *columns) for group, columns in by_group(
+            spread(own[starts], groups), own[starts], several)], ["part", "origin", "keys", "several"])])
 
     def met(table: pa.Table) -> pa.Table:
-        ids = np.repeat(unpacked(table, "ids", np.int64), unpacked(table, "counts", np.int64))
-        found = unpacked(table, "keys", np.uint64)
-        order = np.lexsort((ids, found))
-        ids, found = ids[order], found[order]
-        starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-        ends = np.append(starts[1:], len(found)) - 1
-        several = np.repeat(ids[starts] != ids[ends], ends - starts + 1)
-        ids, found = ids[several], found[several]
-        return pa.Table.from_batches([packed([(part, *columns) for part, columns in by_group(part_of(ids, groups), ids, found)],
-                                             ["part", "ids", "keys"])])
+        found, several = unpacked(table, "keys", np.uint64), unpacked(table, "several", bool)
+        origins = np.repeat(unpacked(table, "origin", np.int32), [len(x.as_py()) // 8 for x in table["keys"]])
+        _, which, counts = np.unique(found, return_inverse=True, return_counts=True)
+        # Different parts hold different documents.
+        shared = counts > 1
+        shared[which[several]] = True
+        kept = shared[which]
+        return pa.Table.from_batches([packed([(part, *columns) for part, columns in by_group(origins[kept], found[kept])],
+                                             ["part", "keys"])])
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        if not len(texts) or not len(marks):
-            return packed_segments([])
-        marked = np.sort(np.unique(unpacked(marks, "keys", np.uint64)))
-        wanted = texts.filter(pa.compute.is_in(texts["id"], pa.array(np.unique(unpacked(marks, "ids", np.int64)))))
-        ids, out = wanted["id"].to_numpy(), []
-        for first, data, offsets in text_blocks(wanted["text"]):
-            rows, starts, counts, found = segments(data, offsets, length)
-            kept = marked[np.minimum(np.searchsorted(marked, found), len(marked) - 1)] == found
-            rows, starts, counts, found = rows[kept], starts[kept], counts[kept], found[kept]
-            raw = data.tobytes()
-            for group, (row, start, count) in by_group(spread(found, groups), rows, starts, counts):
-                strings = b"".join([raw[a:b] for a, b in zip(start.tolist(), (start + count + length - 1).tolist())])
-                out.append((group, ids[first + row], start - offsets[row], count.astype(np.uint8), strings))
-        return packed_segments(out)
-
-    def packed_segments(rows: list[tuple]) -> pa.Table:
-        return pa.Table.from_batches([packed(rows, ["part", "ids", "starts", "counts", "strings"])])
+        texts, out = in_order(texts), []
+        found = Occurrences(texts, np.unique(unpacked(marks, "keys", np.uint64)), length)
+        at, ids = found.first, texts["id"].to_numpy()
+        for group, (numbers, own, least, counts) in by_group(
+                spread(found.key[at], groups), np.arange(len(at), dtype=np.int32), found.key[at], ids[found.row[at]],
+                found.count[at].astype(np.uint8)):
+            out.append((group, np.full(1, texts["part"][0].as_py(), np.int32), numbers, own, least, counts,
+                        b"".join([found.strings[i] for i in numbers.tolist()])))
+        return pa.Table.from_batches([packed(out, ["part", "origin", "numbers", "keys", "ids", "counts", "strings"])])
 
     def judge(table: pa.Table) -> pa.Table:
         from pyspark import TaskContext
 
-        ids, starts = unpacked(table, "ids", np.int64), unpacked(table, "starts", np.int64)
-        sizes = unpacked(table, "counts", np.uint8).astype(np.int64) + length - 1
+        ids, counts = unpacked(table, "ids", np.int64), unpacked(table, "counts", np.uint8)
+        sizes = counts.astype(np.int64) + length - 1
         raw, ends = b"".join(x.as_py() for x in table["strings"]), np.cumsum(sizes)
         number: dict[bytes, int] = {}
         which = np.array([number.setdefault(raw[b - n:b], len(number)) for b, n in zip(ends.tolist(), sizes.tolist())])
@@ -276,20 +306,19 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
         transform = Transform(files, f"{root}/{table['part'][0]}-{TaskContext.get().taskAttemptId()}")
         earliest = earliest_documents(list(number), first, length, transform)
         transform.close()
-        windows = np.packbits(earliest[which] < ids[:, None], axis=1, bitorder="little").view(np.uint32)[:, 0]
-        found = windows != 0
+        windows = np.concatenate([
+            np.packbits(earliest[which[a:a + 65536]] < ids[a:a + 65536, None], axis=1, bitorder="little").view(np.uint32)[:, 0]
+            for a in range(0, len(ids), 65536)])
+        origins = np.repeat(unpacked(table, "origin", np.int32), [len(x.as_py()) for x in table["counts"]])
         return pa.Table.from_batches([packed([(part, *columns) for part, columns in by_group(
-            part_of(ids[found], groups), ids[found], starts[found], windows[found])], ["part", "ids", "starts", "windows"])])
+            origins, unpacked(table, "keys", np.uint64), unpacked(table, "numbers", np.int32), windows)],
+            ["part", "keys", "numbers", "windows"])])
 
-    asked = docs.mapInArrow(keys, "part int, ids binary, counts binary, keys binary")
-    marks = asked.groupBy("part").applyInArrow(met, "part int, ids binary, keys binary")
+    asked = docs.groupBy("part").applyInArrow(keys, "part int, origin binary, keys binary, several binary")
+    marks = asked.groupBy("part").applyInArrow(met, "part int, keys binary")
     cuts = docs.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
-        cut, "part int, ids binary, starts binary, counts binary, strings binary")
-    return cuts.groupBy("part").applyInArrow(judge, "part int, ids binary, starts binary, windows binary")
-
-
-def part_of(ids: np.ndarray, groups: int) -> np.ndarray:
-    return (ids % groups).astype(np.int32)
+        cut, "part int, origin binary, numbers binary, keys binary, ids binary, counts binary, strings binary")
+    return cuts.groupBy("part").applyInArrow(judge, "part int, keys binary, numbers binary, windows binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: str = "doc_id",
@@ -309,22 +338,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: s
     docs = docs.where("id IS NOT NULL")
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        texts = in_order(texts)
         ids = texts["id"].to_numpy()
-        own = unpacked(marks, "ids", np.int64)
-        order = np.argsort(own, kind="stable")
-        own, starts = own[order], unpacked(marks, "starts", np.int64)[order]
-        windows = np.unpackbits(unpacked(marks, "windows", np.uint32)[order].view(np.uint8).reshape(-1, 4), axis=1,
-                                bitorder="little").astype(bool)
+        found = Occurrences(texts, np.unique(unpacked(marks, "keys", np.uint64)), length)
+        repeated = np.zeros(len(found.strings), np.uint32)
+        repeated[unpacked(marks, "numbers", np.int32)] = unpacked(marks, "windows", np.uint32)
+        # Of the documents that hold a string, all but the smallest repeat the whole of it.
+        later = ids[found.row] > ids[found.row[found.first]][found.which]
+        windows = np.where(later, np.uint32(0xFFFFFFFF) >> (MOST_WINDOWS - found.count).astype(np.uint32), repeated[found.which])
+        own, starts, windows = (column[windows != 0] for column in (found.row, found.start, windows))
+        windows = np.unpackbits(windows.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little").astype(bool)
         sizes, kept, spans = [], [], []
         for first, data, offsets in text_blocks(texts["text"]):
             for row in range(len(offsets) - 1):
                 whole = data[offsets[row]:offsets[row + 1]]
-                a, b = np.searchsorted(own, [ids[first + row], ids[first + row] + 1])
+                a, b = np.searchsorted(own, [first + row, first + row + 1])
                 steps = np.zeros(len(whole) + 1, np.int32)
                 if a < b:
-                    found = (starts[a:b, None] + np.arange(MOST_WINDOWS))[windows[a:b]]
-                    steps += np.bincount(found, minlength=len(steps))
-                    steps -= np.bincount(found + length, minlength=len(steps))
+                    removed = (starts[a:b, None] + np.arange(MOST_WINDOWS))[windows[a:b]]
+                    steps += np.bincount(removed, minlength=len(steps))
+                    steps -= np.bincount(removed + length, minlength=len(steps))
                 edges = np.diff((np.cumsum(steps[:-1]) > 0).astype(np.int8), prepend=0, append=0)
                 runs = np.stack([np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)], axis=1)
                 runs = runs[runs[:, 1] - runs[:, 0] >= least_run]

@@ -14,7 +14,7 @@ import corpus_pipeline
 from postpulse.llm import bytebpe, licences, neighbours, packing, tokenfiles, tokens, warc
 from postpulse.llm.fingerprints import fingerprints, likeness
 from postpulse.llm.jaccard import Similarity, similar_documents
-from postpulse.llm.repeats import remove_repeats
+from postpulse.llm.repeats import remove_repeats, repeated_windows
 from postpulse.llm.storage import Scratch
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
 
@@ -80,6 +80,13 @@ def test_removed_repeats_match_brute_force(spark):
     assert remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_a_passage_in_many_documents_meets_once_per_part(spark):
+    passage, parts = prose(1, 60), 4
+    docs = spark.range(400).selectExpr("id", f"'{passage}' AS text", f"int(id % {parts}) AS part")
+    judged = repeated_windows(docs, 50, parts).selectExpr("sum(length(windows)) / 4").first()[0]
+    assert 0 < judged <= parts * len(passage)
+
+
 def test_rows_without_key_stay_whole_and_change_no_other(spark):
     texts = [prose(1, 40), prose(2, 40), prose(1, 40)]
     rows = [(None, prose(2, 40)), (None, None), *enumerate(texts), (None, prose(1, 40))]
