@@ -19,6 +19,7 @@ from postpulse.llm.tokenfiles import (DICTIONARY_DOCUMENTS, DICTIONARY_SAMPLE_BY
 from postpulse.llm.tokens import token_ids
 from postpulse.llm.toxicity import score_toxicity, train_toxicity
 from postpulse.llm.warc import read_archives, write_archives
+from postpulse.llm.whitening import whiten
 
 
 #: Tokens in a training sequence, and the token that ends a document.
@@ -115,3 +116,10 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents: its line, family, probability and likeness to the family's templates."""
     return licence_notices(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first 16 principal components, from entries in steps of 1/64 as whole numbers."""
+    rows = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("_raw"))
+    finite = rows.where(F.forall("_raw", lambda c: c.isNotNull() & (F.abs(c) < float("inf"))))
+    return whiten(finite.select("vec_id", F.transform("_raw", lambda c: F.floor(c * 64) + 1_000_000).alias("vector")))
