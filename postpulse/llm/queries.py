@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.bytebpe import decode_bytes, encode_bytes
 from postpulse.llm.jaccard import Similarity, similar_documents
+from postpulse.llm.language import identify_languages, learn_languages
 from postpulse.llm.licences import licence_notices
 from postpulse.llm.neighbours import near_vectors
 from postpulse.llm.packing import cut_tokens, pack
@@ -123,3 +124,11 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("_raw"))
     finite = rows.where(F.forall("_raw", lambda c: c.isNotNull() & (F.abs(c) < float("inf"))))
     return whiten(finite.select("vec_id", F.transform("_raw", lambda c: F.floor(c * 64) + 1_000_000).alias("vector")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents; the others are held out."""
+    docs = table(spark, folder, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
