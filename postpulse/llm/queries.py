@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.bytebpe import decode_bytes, encode_bytes
+from postpulse.llm.conversations import RepairedConversations, text_digests
 from postpulse.llm.jaccard import Similarity, similar_documents
 from postpulse.llm.language import identify_languages, learn_languages
 from postpulse.llm.licences import licence_notices
@@ -132,3 +133,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = identify_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~apart)))
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def conversation_audits(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired text for each ``conv_id`` of ``conversations``.
+
+    Conversations without any turn have no faults, no edits and an empty text.
+    """
+    repaired = RepairedConversations(turns)
+    found = repaired.audits.join(text_digests(repaired.turns), "conv", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name)
+              for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return conversations.select("conv_id").distinct().join(found.withColumnRenamed("conv", "conv_id"), "conv_id", "left").select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
