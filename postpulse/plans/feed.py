@@ -16,8 +16,6 @@ from postpulse.sources.tables import read_table
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
-    # Records may repeat a member name; like common JSON readers, the last one wins.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, base, "feed_records")
 
 

@@ -16,8 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Raw post records may repeat a member name; like common JSON readers, the last one wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-END_MARK = "end of record"
 STATUSES = ("ok", "malformed", "no_text", "bad_text")
 
 # Fixed record schema: output column, JSON path, Spark type, accepted JSON kinds.
@@ -46,11 +45,16 @@ def parse_record(value: Column) -> Column:
 
     The parser stops at the end of the first JSON text. Inside an array with a mark
     behind the record, anything that follows it either breaks the array or moves the mark.
+    The mark is the record's own SHA-256 digest, which no record can contain.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
-    return F.transform(F.array(framed), lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "string") == END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull(),
-        F.try_variant_get(v, "$[0]", "variant")))[0]
+    def framed(mark: Column) -> Column:
+        return F.struct(mark.alias("mark"), F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]'))).alias("v"))
+
+    def record(r: Column) -> Column:
+        alone = (F.try_variant_get(r["v"], "$[1]", "string") == r["mark"]) & F.try_variant_get(r["v"], "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(r["v"], "$[0]", "variant"))
+
+    return F.transform(F.transform(F.array(F.sha2(value.cast("binary"), 256)), framed), record)[0]
 
 
 def status_of(v: Column) -> Column:
@@ -78,7 +82,11 @@ def with_variant(records: DataFrame, value: str = "value", keep=None, out: str =
     cannot be replaced by its defining expression, so filters that the optimizer
     pushes down (status, subscription) read the parsed value instead of parsing
     the JSON text again for every field they touch.
+
+    Records may repeat a member name; like common JSON readers, the last one wins. The
+    session setting for that is made here, where batch and stream readers alike start.
     """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = records.columns if keep is None else list(keep)
     return records.select(*cols, F.explode(F.array(parse_record(F.col(value)))).alias(out))
 

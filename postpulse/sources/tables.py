@@ -13,19 +13,38 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``.
 
     Text work (regular expressions, JSON parsing, scoring) is CPU-bound per row.
-    A table that arrives in a single scan partition, and so holds no more than
-    ``spark.sql.files.maxPartitionBytes``, is spread round-robin over all cores.
+    A small table whose files hold fewer row groups than there are cores, so that some
+    cores would get no rows, is spread round-robin over all cores.
     Every other table keeps its scan partitioning and is never shuffled here.
     """
     df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-    if spread:
-        if df.rdd.getNumPartitions() == 1:
-            df = df.repartition(spark.sparkContext.defaultParallelism)
-    return df
+    return df.repartition(spark.sparkContext.defaultParallelism) if spread and few_row_groups(df) else df
+
+
+def few_row_groups(stored: DataFrame) -> bool:
+    """Whether a stored Parquet table has fewer row groups than the session has cores.
+
+    A scan can cut a file between row groups only, whatever its number of partitions.
+    Footers are read of tables of few files alone, fewer than there are cores.
+    """
+    spark = stored.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, stored._jdf.inputFiles()
+    return len(files) < cores and sum(row_groups(spark, file) for file in files) < cores
+
+
+def row_groups(spark: SparkSession, file: str) -> int:
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    source = spark._jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(hadoop, spark._jsc.hadoopConfiguration())
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
 
 
 def topics_from(df: DataFrame) -> dict[str, list[str]]:

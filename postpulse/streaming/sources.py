@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.session import hadoop_path
+from postpulse.sources.tables import few_row_groups
 
 
 def file_stream(spark: SparkSession, folder: str, schema, max_files: int | None = 1,
@@ -28,15 +29,15 @@ def file_stream(spark: SparkSession, folder: str, schema, max_files: int | None
 def table_stream(spark: SparkSession, path: str) -> DataFrame:
     """A stored parquet table (a file or a folder of files) streamed from where it lies.
 
-    A micro-batch reads one file per core. A table that arrives in a single scan
-    partition is spread over the cores, as in batch.
+    A micro-batch reads one file per core. A table of few row groups is spread over
+    the cores, as in batch.
     """
     stored, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     files, found = hadoop_path(spark, path)
     # A stream reads folders: of a table that is one file, it watches the folder for that name.
     folder, name = (path, None) if files.getFileStatus(found).isDirectory() else path.rsplit("/", 1)
     stream = file_stream(spark, folder, stored.schema, cores, name)
-    return stream.repartition(cores) if stored.rdd.getNumPartitions() == 1 else stream
+    return stream.repartition(cores) if few_row_groups(stored) else stream
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -49,8 +50,8 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
-    """Landed line files read as a stream of ``value STRING``."""
-    reader = spark.readStream.option("lineSep", "\n")
+    """Landed line files read as a stream of ``value STRING``; lines end with CR LF, CR or LF."""
+    reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.text(folder)

@@ -60,6 +60,17 @@ def test_only_a_single_json_text_is_a_record(spark):
     # Made-up damaged records: text, braces or further objects behind the first one.
     cases = {'{"text":"a"}': "ok", ' {"text":"a"} ': "ok", '{"text":"a"} junk': "malformed", '{"text":"a"}}': "malformed",
              '{"text":"a"}{"text":"b"}': "malformed", '{"text":"a"},{"text":"b"}': "malformed", '{"text":"a"}]': "malformed",
-             '[{"text":"a"}]': "malformed", "": "malformed", '{"text":"a"},"end of record"': "malformed"}
+             '[{"text":"a"}]': "malformed", "": "malformed", '{"text":"a"},"end of record"': "malformed",
+             '{"text":"x"},"end of record"]': "malformed", '{"text":"a","text":"b"}': "ok"}
     df = spark.createDataFrame([(value,) for value in cases], "value string")
     assert {r.value: r.status for r in ingest.with_status(df).collect()} == cases
+
+
+def test_repeated_member_names_in_batch_and_stream(spark, tmp_path):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    df = spark.createDataFrame([(1, '{"text":"a","text":"b"}')], "rec_id long, value string").withColumn("received_at", F.current_timestamp())
+    df.write.parquet(str(tmp_path / "in"))
+    stream = ingest.parse_posts(spark.readStream.schema(df.schema).parquet(str(tmp_path / "in")))
+    query = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "state")).start(str(tmp_path / "out"))
+    query.awaitTermination()
+    assert [r.text for r in ingest.parse_posts(df).collect()] == [r.text for r in spark.read.parquet(str(tmp_path / "out")).collect()] == ["b"]
