@@ -9,7 +9,9 @@ leaves the same table, because the survivor per key depends only on the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.session import hadoop_path
@@ -26,9 +28,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return files.exists(folder)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, target: str, key: str, latest: str,
-           buckets: int = 64) -> None:
-    """Merge ``batch`` into the table at ``target``: one row per ``key``, largest ``latest`` wins."""
+def merge_keyed(spark: SparkSession, batch: DataFrame, target: str, key: str, combined: Sequence[Column],
+                buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``target``, where ``combined`` makes one row of all rows of a key.
+
+    ``combined`` are aggregates named like the columns of ``batch`` other than ``key``. As long
+    as they don't depend on the order or grouping of rows (minimum, maximum, first by a
+    column), neither does the table. Large buckets are written by several tasks.
+    """
     incoming = _bucketed(batch, key, buckets)
     cols = batch.columns
     if _exists(spark, target):
@@ -37,13 +44,18 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, key: str, latest:
         rows = current.unionByName(incoming)
     else:
         rows = incoming
-    order = F.struct(F.col(latest), *[F.col(c) for c in cols if c != latest])
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), order)
-    merged = rows.groupBy(BUCKET, key).agg(winner.alias("r")).select(BUCKET, "r.*")
-    merged = merged.select(*cols, BUCKET).checkpoint()
-    (merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = rows.groupBy(BUCKET, key).agg(*combined).select(*cols, BUCKET).checkpoint()
+    (merged.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(target))
 
 
+def upsert(spark: SparkSession, batch: DataFrame, target: str, key: str, latest: str,
+           buckets: int = 64) -> None:
+    """Merge ``batch`` into the table at ``target``: one row per ``key``, largest ``latest`` wins."""
+    others = [c for c in batch.columns if c != key]
+    order = F.struct(F.col(latest), *[F.col(c) for c in others if c != latest])
+    merge_keyed(spark, batch, target, key, [F.max_by(F.col(c), order).alias(c) for c in others], buckets)
+
+
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop(BUCKET)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators.counting import term_occurrences, topic_sentiment_pairs, with_label
+from postpulse.operators.merge import merge_keyed, read_merged
 from postpulse.operators.protocol import DELIM, export_lines, frame_lines
 from postpulse.operators.ranking import count_by, top_k
 from postpulse.operators.subscribe import subscribe
 from postpulse.plans.common import HASHTAG_COUNTS, KEYWORD_COUNTS, TOPIC_SENTIMENT, dicts, lexicon
+from postpulse.session import run_dir
 from postpulse.sources import feed as ingest
 from postpulse.sources.tables import read_table
 
@@ -58,6 +60,29 @@ def feed_redelivery_dedup(spark: SparkSession, base: str) -> DataFrame:
                           F.col("f.text").alias("text"), F.col("f.lang").alias("lang"))
 
 
+def feed_posts_after_deletes(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Posts of the feed that the service has not deleted, from a table kept across runs.
+
+    Each run merges its records into ``table`` (a new one unless given). Of a deleted post the
+    table keeps nothing but the id, which keeps later deliveries out. Runs may come in any
+    order and may repeat records.
+    """
+    table = table or f"{run_dir(spark, 'feed_posts')}/posts"
+    keep_posts(spark, records(spark, base), table)
+    return kept_posts(spark, table)
+
+
+def keep_posts(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Merge raw records into a table of posts and remembered deletions."""
+    deleted = F.max("deleted")
+    merge_keyed(spark, ingest.post_changes(batch), table, "post_id",
+                [deleted.alias("deleted"), F.when(~deleted, F.min("first")).alias("first")])
+
+
+def kept_posts(spark: SparkSession, table: str) -> DataFrame:
+    return read_merged(spark, table).where(~F.col("deleted")).select("post_id", "first.*")
+
+
 def topic_sentiment_from_feed(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The topic sentiment leaderboard computed from raw records."""
     d = dicts(spark, base)

@@ -9,7 +9,7 @@ a member that is absent, null or of another kind becomes null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STATUSES = ("ok", "malformed", "no_text", "bad_text")
@@ -75,6 +75,11 @@ def parse_created_at(text: Column) -> Column:
     return F.try_to_timestamp(F.substring(text, 5, 64), F.lit(CREATED_AT_FORMAT))
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let records repeat a member name; like common JSON readers, the last one wins. Batch and stream readers start here."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_variant(records: DataFrame, value: str = "value", keep=None, out: str = "_v") -> DataFrame:
     """``keep`` columns plus the record parsed once into a VARIANT column ``out``.
 
@@ -82,11 +87,8 @@ def with_variant(records: DataFrame, value: str = "value", keep=None, out: str =
     cannot be replaced by its defining expression, so filters that the optimizer
     pushes down (status, subscription) read the parsed value instead of parsing
     the JSON text again for every field they touch.
-
-    Records may repeat a member name; like common JSON readers, the last one wins. The
-    session setting for that is made here, where batch and stream readers alike start.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_names(records.sparkSession)
     cols = records.columns if keep is None else list(keep)
     return records.select(*cols, F.explode(F.array(parse_record(F.col(value)))).alias(out))
 
@@ -109,6 +111,25 @@ def parse_posts(records: DataFrame, value: str = "value",
         "user_id", "lang", "text", "lon", "lat")
 
 
+def post_changes(records: DataFrame, value: str = "value") -> DataFrame:
+    """``post_id, deleted, first``: what each record says about a post, from one parse of the feed.
+
+    A delivery carries the post in ``first``, led by its ``first_rec_id``; a delete notice only
+    names the post. Other records say nothing and are left out.
+    """
+    v, integers = F.col("_v"), POST_RECORD_SCHEMA[0][3]
+    fields = {name: _typed(v, path, t, kinds) for name, path, t, kinds in POST_RECORD_SCHEMA}
+    staged = with_variant(records, value, ["rec_id"]).select(
+        "rec_id", status_of(v).alias("_status"), _typed(v, "$.delete.status.id", "bigint", integers).alias("_deleted"),
+        *[fields[name].alias(name) for name in ("post_id", "created_at_text", "user_id", "lang", "text")])
+    first = F.struct(F.col("rec_id").alias("first_rec_id"), parse_created_at(F.col("created_at_text")).alias("created_at"),
+                     "user_id", "lang", "text")
+    delivered = F.col("_status") == "ok"
+    post_id = F.when(delivered, F.col("post_id")).when(F.col("_status") == "no_text", F.col("_deleted"))
+    return staged.select(post_id.alias("post_id"), (~delivered).alias("deleted"), F.when(delivered, first).alias("first")).where(
+        F.col("post_id").isNotNull())
+
+
 def quarantine(records: DataFrame, value: str = "value",
                keep: tuple[str, ...] = ("rec_id", "received_at")) -> DataFrame:
     """Records that cannot become posts, with their status and the original value."""
