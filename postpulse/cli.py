@@ -9,6 +9,9 @@ land in, or ``HOST:PORT`` of a socket that sends lines; ``--run`` is a folder on
 shared storage for the checkpoint and the job's tables: ``totals``, ``archive``
 (keywords), and for raw records ``quarantine`` and ``reject_counts``. A restart
 with the same ``--run`` resumes from the checkpoint.
+
+With ``--lines-to FOLDER`` the job is a producer: instead of counting, it writes the lines that
+its consumer (``--source lines --input FOLDER``, started in any order) reads.
 """
 
 from __future__ import annotations
@@ -27,8 +30,9 @@ from postpulse.session import build_session
 from postpulse.sources import feed as ingest
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
+from postpulse.streaming.progress import ProgressLog
 from postpulse.streaming.sinks import ConsoleSink, DashboardSink, SnapshotSink
-from postpulse.streaming.sources import file_stream, socket_lines, text_lines
+from postpulse.streaming.sources import file_stream, socket_lines
 
 JOBS = (TOPIC_SENTIMENT, HASHTAG_COUNTS, KEYWORD_COUNTS)
 
@@ -42,6 +46,8 @@ def arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--source", choices=("posts", "feed", "lines"), default="feed")
     parser.add_argument("--dashboard")
     parser.add_argument("--snapshot")
+    parser.add_argument("--lines-to", help="write the job's lines to this folder instead of counting; reads feed records")
+    parser.add_argument("--progress", help="append the size and duration of every micro-batch to a table at this path")
     parser.add_argument("--interval", default="2 seconds")
     parser.add_argument("--state-partitions", type=int, default=8,
                         help="partitions of the totals' state, fixed by the first start; a task sends one row per key")
@@ -52,6 +58,8 @@ def arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         parser.error("--input is needed to stream")
     if args.once and args.source == "lines":
         parser.error("--once reads posts or feed records")
+    if args.lines_to and (args.once or args.source != "feed"):
+        parser.error("--lines-to streams feed records")
     return args
 
 
@@ -60,12 +68,17 @@ def start(spark: SparkSession, args: argparse.Namespace, sinks: Sequence) -> lis
     trigger = {"processingTime": args.interval}
     if args.source == "lines":
         socket = re.fullmatch(r"([^/:]+):(\d+)", args.input)
-        lines = socket_lines(spark, socket[1], int(socket[2])) if socket else text_lines(spark, args.input, None)
+        if not socket:
+            return [streams.line_consumer(spark, args.tables, args.run, args.job, args.input, sinks, trigger)]
+        lines = socket_lines(spark, socket[1], int(socket[2]))
         return [streams.line_stream(spark, args.tables, lines, args.run, args.job, sinks, trigger)]
 
     table, key = ("feed_records", "rec_id") if args.source == "feed" else ("status_posts", "post_id")
     source = file_stream(spark, args.input, read_table(spark, args.tables, table, spread=False).schema, max_files=None)
     others = []
+    if args.lines_to:
+        return [streams.line_producer(spark, args.tables, source, args.run, args.job, args.lines_to, trigger),
+                streams.start_rejects(source, args.run, trigger)]
     if args.source == "feed":
         others.append(streams.start_rejects(source, args.run, trigger))
         source = ingest.parse_posts(source)
@@ -96,6 +109,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         if result["statuses"]:
             print("records by status:", result["statuses"])
         return
+    if args.progress:
+        spark.streams.addListener(ProgressLog(spark, args.progress))
     start(spark, args, sinks)
     jobs.run_forever(spark)
 

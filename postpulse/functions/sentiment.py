@@ -6,20 +6,23 @@ weight, or minus its weight when the token before it is a negator. Weights are
 integers in thousandths, so sums are exact and the label (the sign of the sum)
 does not depend on partitioning.
 
-The lexicon is compiled into the plan (``Lexicon``): membership
-is one hashed ``IN`` set lookup per token, and the weight is found among the
-few distinct weight values only for tokens that matched.
+The lexicon is compiled into the plan (``Lexicon``) as a constant hash table, which
+the optimizer builds once: an array of places, each with the few terms whose hash
+leads there. A token so costs the same with a hundred terms as with a hundred thousand.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import json
+import zlib
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 LABELS = ("positive", "neutral", "negative")
+# Control characters that part terms and weights; no token holds them.
+END, IS = "\x01", "\x02"
 
 
 class Lexicon:
@@ -28,24 +31,23 @@ class Lexicon:
     def __init__(self, weights: dict[str, int], negators: list[str] | tuple[str, ...]):
         self.weights = dict(weights)
         self.negators = sorted(set(negators))
-        by_weight: dict[int, list[str]] = defaultdict(list)
+        # A power of two, and about two places for each term, so that a place holds one or two terms.
+        self._places = 1 << max(4, (2 * len(self.weights) - 1).bit_length())
+        places: list[str | None] = [None] * self._places
         for term, weight in self.weights.items():
-            by_weight[weight].append(term)
-        self._by_weight = {w: sorted(ts) for w, ts in sorted(by_weight.items())}
-        self._terms = sorted(self.weights)
+            at = zlib.crc32(term.encode()) % self._places
+            places[at] = f"{places[at] or END}{term}{IS}{weight}{END}"
+        self._table = json.dumps(places)
 
     def contains(self, token: Column) -> Column:
-        return token.isin(self._terms) if self._terms else F.lit(False)
+        return self.weight(token).isNotNull()
 
     def weight(self, token: Column) -> Column:
-        """Weight of ``token``, null when it is not in the lexicon."""
-        if not self._terms:
-            return F.lit(None).cast("int")
-        expr = None
-        for weight, terms in self._by_weight.items():
-            cond = token.isin(terms)
-            expr = F.when(cond, F.lit(weight)) if expr is None else expr.when(cond, F.lit(weight))
-        return F.when(self.contains(token), expr)
+        """Weight of ``token``, null when it is not in the lexicon: one hashed lookup at any size of the lexicon."""
+        table = F.from_json(F.lit(self._table), "array<string>")
+        place = F.get(table, F.crc32(token.cast("binary")).bitwiseAND(self._places - 1).cast("int"))
+        entry = F.concat(F.lit(END), token, F.lit(IS))
+        return F.when(F.contains(place, entry), F.split_part(F.split_part(place, entry, F.lit(2)), F.lit(END), F.lit(1)).cast("int"))
 
     def attach_weights(self, rows, term: str = "term"):
         """Rows whose ``term`` is in the lexicon, with its ``weight`` added."""

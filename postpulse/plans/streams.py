@@ -16,17 +16,20 @@ from postpulse.operators.counting import term_occurrences, topic_sentiment_pairs
 from postpulse.operators.subscribe import subscribe
 from postpulse.plans.common import HASHTAG_COUNTS, KEYWORD_COUNTS, TOPIC_SENTIMENT, dicts, lexicon
 from postpulse.plans.wire import wire_term_counts, wire_topic_pairs
-from postpulse.session import run_dir
+from postpulse.session import hadoop_path, run_dir
 from postpulse.sources import feed as ingest
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
-from postpulse.streaming.sinks import ConsoleSink, SnapshotSink
+from postpulse.streaming.progress import batch_latency, progress_table
+from postpulse.streaming.relay import lines_folder, relayed_lines, start_producer
+from postpulse.streaming.sinks import ConsoleSink, DashboardSink, SnapshotSink, save_form
 from postpulse.streaming.sources import (append_to, arrival_slices, file_stream, land_in_arrival_order,
-                                         table_stream)
+                                         table_stream, text_lines)
 
 # Micro-batches a replayed table is cut into.
 REPLAY_SLICES = 4
 AVAILABLE_NOW = {"availableNow": True}
+JOBS = (TOPIC_SENTIMENT, HASHTAG_COUNTS, KEYWORD_COUNTS)
 
 
 def replayed_table(spark: SparkSession, base: str, table: str, run: str, order: str = "received_at") -> DataFrame:
@@ -199,6 +202,92 @@ def _member_of(terms):
     return lambda k: k.isin(wanted)
 
 
+# ---------------------------------------------------------------- producers and consumers together
+
+def line_producer(spark: SparkSession, base: str, records: DataFrame, run: str, job: str, folder: str, trigger=None):
+    """Start a job's producer: its lines of the raw ``records`` go to ``folder``."""
+    d = dicts(spark, base)
+    lines = relayed_lines(ingest.parse_posts(records), d.subscription(job), lexicon(d) if job == TOPIC_SENTIMENT else None)
+    return start_producer(lines, f"{job}_producer", folder, f"{run}/checkpoint_producer", trigger)
+
+
+def line_consumer(spark: SparkSession, base: str, run: str, job: str, folder: str, sinks, trigger=None):
+    """Start a job's totals over the lines that land in ``folder``."""
+    return line_stream(spark, base, text_lines(spark, lines_folder(spark, folder), None), run, job, sinks, trigger)
+
+
+def relay_sinks(spark: SparkSession, run: str, job: str, dashboard: str | None = None) -> list:
+    """Where a job publishes its top 10 after each batch."""
+    if job == TOPIC_SENTIMENT:
+        feed = DashboardSink(dashboard) if dashboard else DashboardSink(f"{run}/dashboard", post=save_form(spark))
+        return [ConsoleSink("padded"), feed]
+    return [ConsoleSink("colon"), *([SnapshotSink(spark, f"{run}/snapshot")] if job == HASHTAG_COUNTS else [])]
+
+
+def start_relay(spark: SparkSession, base: str, records: DataFrame, run: str, dashboard: str | None = None,
+                trigger=None) -> tuple[list, list]:
+    """Start the whole system on a stream of raw records: ``(producers, consumers)``, all named queries.
+
+    Beside the three producers, bad records are set aside and counted, and the posts of the keyword
+    job are archived. Started again with the same ``run``, every query resumes where it stopped.
+    """
+    producers = [line_producer(spark, base, records, f"{run}/{job}", job, f"{run}/{job}/lines", trigger) for job in JOBS]
+    producers.append(start_rejects(records, run, trigger))
+    rows = archive_rows(spark, base, ingest.parse_posts(records), ["rec_id", "received_at"])
+    producers.append(jobs.start_archive(rows, "keyword_archive", f"{run}/archive", f"{run}/checkpoint_archive", trigger))
+    consumers = [line_consumer(spark, base, f"{run}/{job}", job, f"{run}/{job}/lines",
+                               relay_sinks(spark, f"{run}/{job}", job, dashboard), trigger) for job in JOBS]
+    return producers, consumers
+
+
+def drain(*sides: list) -> None:
+    """Let each side in turn catch up with its input, then stop all queries."""
+    try:
+        for queries in sides:
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for queries in sides:
+            for query in queries:
+                query.stop()
+
+
+def relay_totals(spark: SparkSession, run: str) -> DataFrame:
+    """``job, key, total``: the newest totals of all jobs that have counted anything yet."""
+    found = spark.createDataFrame([], "job string, key string, total long")
+    for job in JOBS:
+        files, totals = hadoop_path(spark, f"{run}/{job}/totals")
+        if files.exists(totals):
+            found = found.unionByName(jobs.read_totals(spark, f"{run}/{job}/totals").select(F.lit(job).alias("job"), "key", "total"))
+    return found
+
+
+def live_relay_all_jobs(spark: SparkSession, base: str, run: str | None = None, dashboard: str | None = None) -> DataFrame:
+    """Producers and consumers of all three jobs at work together until the feed is used up.
+
+    Every query runs live, with its two-second trigger. The result is every key that was
+    counted, with its all-time total. What the jobs publish lies in ``run``.
+    """
+    run = run or run_dir(spark, "relay")
+    drain(*start_relay(spark, base, stored(spark, base, "feed_records"), run, dashboard))
+    return relay_totals(spark, run)
+
+
+def stream_latency_10k(spark: SparkSession, base: str, posts_per_batch: int = 10_000) -> DataFrame:
+    """Seconds that warm micro-batches of about 10,000 posts take in the topic sentiment stream.
+
+    The stored posts land in order of arrival, cut into slices of that size, and a listener
+    keeps the progress of every batch in a table.
+    """
+    run, posts = run_dir(spark, "latency"), read_table(spark, base, "status_posts")
+    cores, slices = spark.sparkContext.defaultParallelism, max(3, round(posts.count() / posts_per_batch))
+    folder = land_in_arrival_order(posts, f"{run}/input", "received_at", slices, files_per_slice=cores)
+    query, _ = topic_sentiment_stream(spark, base, file_stream(spark, folder, posts.schema, max_files=cores), run, sinks=[],
+                                      trigger=AVAILABLE_NOW)
+    jobs.run_until_idle(query)
+    return batch_latency(progress_table(spark, query.recentProgress))
+
+
 # ---------------------------------------------------------------- ingest
 
 def feed_ingest_batch(run: str, posts: bool = True):

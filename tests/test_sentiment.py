@@ -51,3 +51,14 @@ def test_empty_lexicon_scores_neutral(spark):
     df = spark.createDataFrame([(1, "good")], "post_id long, text string")
     row = with_scores(df, Lexicon({}, [])).first()
     assert (row.matched, row.score_sum, row.label) == (0, 0, "neutral")
+
+
+def test_large_lexicon_scores_like_a_dictionary(spark):
+    weights = {f"w{a}{b}{c}": (7 * i) % 1801 - 900 for i, (a, b, c) in enumerate(
+        (a, b, c) for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz" for c in "abcdefghijklmnopqrstuvwxyz'")}
+    lexicon = Lexicon(weights, ["not"])
+    words = [*list(weights)[::50], "w", "wa", "waaaa", "other"]
+    rows = spark.createDataFrame([(word,) for word in words], "word string")
+    found = rows.select("word", lexicon.weight(F.col("word")).alias("weight"), lexicon.contains(F.col("word")).alias("known")).collect()
+    assert {r.word: r.weight for r in found} == {word: weights.get(word) for word in words}
+    assert all(r.known == (r.word in weights) for r in found)
