@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -65,16 +64,17 @@ def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(list(fingerprints(pa.array(texts, pa.string(), from_pandas=True))), dtype=object)
 
 
-@F.pandas_udf(DoubleType())
-def _agreement(first: pd.Series, second: pd.Series) -> pd.Series:
-    a, b = (np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(len(x), -1) for x in (first, second))
+def estimates(first: list[str], second: list[str]) -> np.ndarray:
+    """The estimated Jaccard index behind each pair of fingerprints, 0 to 1; a wordless text is like no text but its equals."""
+    a, b = (np.frombuffer(bytes.fromhex("".join(x)), np.uint8).reshape(len(x), BINS * BITS // 8) for x in (first, second))
     same = ((a >> BITS) == (b >> BITS)).sum(axis=1) + ((a ^ b) & (1 << BITS) - 1 == 0).sum(axis=1)
-    return pd.Series(same / BINS)
+    chance = 2.0 ** -BITS
+    likely = np.maximum(0.0, (same / BINS - chance) / (1 - chance))
+    likely[~(a.any(axis=1) & b.any(axis=1))] = 0.0
+    return np.where((a == b).all(axis=1), 1.0, likely)
 
 
-def likeness(first: Column, second: Column) -> Column:
-    """The estimated Jaccard index behind two fingerprints, 0 to 1; a wordless text is like no text but its equals."""
-    chance = 2.0 ** -BITS
-    wordless = F.lit("0" * (BINS * BITS // 4))
-    estimate = F.greatest(F.lit(0.0), (_agreement(first, second) - chance) / (1 - chance))
-    return F.when(first == second, 1.0).when((first == wordless) | (second == wordless), 0.0).otherwise(estimate)
+@F.pandas_udf(DoubleType())
+def likeness(first: pd.Series, second: pd.Series) -> pd.Series:
+    """The estimates of two columns of fingerprints."""
+    return pd.Series(estimates(first.tolist(), second.tolist()))

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from postpulse.session import run_dir
+from postpulse.session import hadoop_path, run_dir
 
 
 class Scratch:
@@ -23,7 +29,16 @@ class Scratch:
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 
-    def drop(self, name: str) -> None:
-        """Delete a table that this run saved."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run saved."""
+        for name in names:
+            files, path = hadoop_path(self.spark, f"{self.folder}/{name}")
+            files.delete(path, True)
+
+
+@F.pandas_udf(BinaryType())
+def squeezed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """A string column compressed value by value, for texts that have to be shuffled whole."""
+    press = zstandard.ZstdCompressor(level=3)
+    for texts in batches:
+        yield texts.map(lambda text: press.compress(text.encode()), na_action="ignore")
