@@ -25,6 +25,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.memory import kept
+
 #: How the vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space before something visible always starts a new match, so parts between such places can be looked up whole.
@@ -81,8 +83,6 @@ def letters(raw: bytes) -> str:
 class ByteEncoder:
     """Encodes texts and remembers the ids of parts that recur."""
 
-    _shared: dict[int, ByteEncoder] = {}
-
     def __init__(self, ranks: bytes):
         tokens = read_ranks(ranks)
         self.whole = {token: rank for rank, token in enumerate(tokens)}
@@ -92,10 +92,7 @@ class ByteEncoder:
 
     @classmethod
     def of(cls, ranks: bytes) -> ByteEncoder:
-        key = hash(ranks)
-        if key not in cls._shared:
-            cls._shared[key] = cls(ranks)
-        return cls._shared[key]
+        return kept((cls.__name__, hash(ranks)), lambda: cls(ranks))
 
     def encode_part(self, part: str) -> bytes:
         ids: list[int] = []

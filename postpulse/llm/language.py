@@ -22,6 +22,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +84,7 @@ def count_strings(docs: DataFrame, languages: list[str], order: int = ORDER) ->
     def count(batches):
         for batch in batches:
             for language in batch["_lang"].unique():
-                texts = batch["_text"].filter(pa.compute.equal(batch["_lang"], language))
+                texts = batch["_text"].filter(pc.equal(batch["_lang"], language))
                 for strings, _, _ in byte_strings(texts, order):
                     found, n = np.unique(strings, return_counts=True)
                     yield pa.record_batch({"lang": pa.array([language.as_py()] * len(found), pa.string()),

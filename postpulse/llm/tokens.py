@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.memory import kept
+
 #: Parts remembered per process before the later half is forgotten.
 REMEMBERED = 1 << 19
 
@@ -24,8 +26,6 @@ REMEMBERED = 1 << 19
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` BPE model that marks word ends and drops white space."""
 
-    _shared: dict[int, WordEncoder] = {}
-
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
@@ -41,10 +41,7 @@ class WordEncoder:
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
         """The encoder of this process, so that tasks that follow each other share what it remembers."""
-        key = hash(definition)
-        if key not in cls._shared:
-            cls._shared[key] = cls(definition)
-        return cls._shared[key]
+        return kept((cls.__name__, hash(definition)), lambda: cls(definition))
 
     def learn(self, parts: set[str]) -> None:
         """Encode the parts not known yet: a word and the comma or full stop behind it are separate to the model."""

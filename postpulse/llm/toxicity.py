@@ -8,7 +8,8 @@ of (feature, weight) that is broadcast to the scoring tasks.
 
 Null and empty texts have no features; their score is that of the intercept alone.
 Rows whose label is null are not learned from. Repeated rows count as often as they
-occur. Without any labelled row the model is empty and every score is 0.5.
+occur. Without any labelled row the model is empty and every score is 0: nothing is
+known to be toxic.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.hashing import (ASCII_NON_WORD, byte_table, mix, shingle_hashes, stem_hashes, text_blocks,
                                    word_hashes)
+from postpulse.llm.memory import tidy
 
 FEATURE_BITS = 22
 #: The most labelled rows (in expectation) that a model is fitted on: they are drawn by hash when there are more.
@@ -78,20 +81,22 @@ class Ftrl:
         for _ in range(self.epochs):
             for row, label in zip(rows, labels):
                 parts = [(at, np.sqrt(n[at])) for at in (row, slice(bias, None))]
-                weights = [self.weights(z[at], root) for at, root in parts]
+                weights = [self.weights(z[at], root, l1) for (at, root), l1 in zip(parts, (self.l1, 0.0))]
                 margin = weights[0].sum() + weights[1].sum()
                 gradient = 1 / (1 + np.exp(-np.clip(margin, -35, 35))) - label
                 for (at, root), w in zip(parts, weights):
                     grown = np.sqrt(root * root + gradient * gradient)
                     z[at] += gradient - (grown - root) / self.alpha * w
                     n[at] = grown * grown
-        w = self.weights(z, np.sqrt(n))
-        kept = np.flatnonzero(w[:bias])
-        return SparseModel(kept.astype(np.uint32), w[kept].astype(np.float32), float(w[bias]), bits)
+        seen = np.flatnonzero(n[:bias])
+        w = self.weights(z[seen], np.sqrt(n[seen]), self.l1)
+        intercept = self.weights(z[bias:], np.sqrt(n[bias:]), 0.0)[0]
+        return SparseModel(seen[w != 0].astype(np.uint32), w[w != 0].astype(np.float32), float(intercept), bits)
 
-    def weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
-        shrunk = np.sign(z) * self.l1 - z
-        return np.where(np.abs(z) <= self.l1, 0.0, shrunk / ((self.beta + root) / self.alpha + self.l2))
+    def weights(self, z: np.ndarray, root: np.ndarray, l1: float) -> np.ndarray:
+        """Weights for the sums ``z`` and the gradients' length so far; only the intercept goes without ``l1``."""
+        shrunk = np.sign(z) * l1 - z
+        return np.where(np.abs(z) <= l1, 0.0, shrunk / ((self.beta + root) / self.alpha + self.l2))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id",
@@ -111,16 +116,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key
         F.broadcast(drawn), "_key").select("_draw", "_label", "_text")
 
     def extract(batches):
-        for batch in batches:
+        for batch in tidy(batches):
             found = [row.tobytes() for row in document_features(batch["_text"])]
             yield pa.record_batch([batch["_draw"], batch["_label"], pa.array(found, pa.binary())],
                                   ["draw", "label", "features"])
 
     def learn(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
-        column = table["features"].combine_chunks()
+        order = pc.sort_indices(table.select(["draw", "label"]), [("draw", "ascending"), ("label", "ascending")])
         # Views of the column's own memory, so that no row is copied.
-        model = learner.fit([np.frombuffer(row.as_buffer(), np.uint32) for row in column], table["label"].to_numpy())
+        rows = [np.frombuffer(row.as_buffer(), np.uint32) for part in table["features"].chunks for row in part]
+        model = learner.fit([rows[i] for i in order.to_pylist()], table["label"].take(order).to_numpy())
         return pa.table({"features": pa.array([model.features.tobytes()], pa.binary()),
                          "weights": pa.array([model.weights.tobytes()], pa.binary()),
                          "intercept": [model.intercept]})
@@ -128,7 +133,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key
     fitted = rows.mapInArrow(extract, "draw long, label double, features binary").groupBy().applyInArrow(
         learn, "features binary, weights binary, intercept double").collect()
     if not fitted:
-        return SparseModel(np.zeros(0, np.uint32), np.zeros(0, np.float32), 0.0)
+        return SparseModel(np.zeros(0, np.uint32), np.zeros(0, np.float32), -np.inf)
     return SparseModel(np.frombuffer(fitted[0]["features"], np.uint32),
                        np.frombuffer(fitted[0]["weights"], np.float32), fitted[0]["intercept"])
 
@@ -140,7 +145,7 @@ def score_toxicity(docs: DataFrame, model: SparseModel, text: str = "text", scor
     @F.pandas_udf("double")
     def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weights, intercept = shared.value.dense(), shared.value.intercept
-        for texts in batches:
+        for texts in tidy(batches):
             rows = document_features(pa.array(texts, pa.string(), from_pandas=True))
             margins = np.array([intercept + float(weights[row].sum()) for row in rows])
             yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -35, 35))), dtype="float64")
