@@ -9,7 +9,9 @@ of n-grams that follows from their sizes:
   n-grams only, as many as guarantee that two partners meet in one list.
 
 The size that parts small from large is where the two together cost least, given how
-many documents have each size. Candidates are compared exactly, from whole texts.
+many documents have each size. Most candidates share too little: n-grams counted in a few
+buckets bound from above how many two sets can share, which settles them from short
+digests. The rest are compared exactly, from whole texts.
 
 No list is expanded into all its pairs. First every member is compared with the
 list's first one, which joins copies and near copies into components; after that only
@@ -35,6 +37,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.hashing import (ASCII_SPACE, byte_table, mix, shingle_hashes, shingle_sets, text_blocks,
                                    word_hashes)
+from postpulse.llm.memory import tidy
 from postpulse.llm.storage import Scratch
 from postpulse.operators.graph import connected_components
 
@@ -86,13 +89,27 @@ def subset_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return mix(total - spread[left_out].sum(axis=1, dtype=np.uint64))
 
 
+def bucket_counts(grams: np.ndarray) -> bytes:
+    """How many of a set's n-grams fall in each bucket of hashes: one byte for each two to four n-grams."""
+    bits = max(4, (max(1, len(grams)) - 1).bit_length() - 2)
+    return np.minimum(np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(first: bytes, second: bytes) -> int:
+    """An upper bound of the intersection of two sets, from their buckets; a full byte stands for any number."""
+    a, b = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (first, second))
+    a, b = (np.where(x == 255, 1 << 40, x) for x in (a, b))
+    buckets = min(len(a), len(b))
+    return int(np.minimum(a.reshape(buckets, -1).sum(axis=1), b.reshape(buckets, -1).sum(axis=1)).sum())
+
+
 def corpus_statistics(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-gram frequencies over all texts, and how many texts have 0 .. ``LARGEST_SMALL`` n-grams."""
     def count(batches):
         table = byte_table(ASCII_SPACE)
         frequency = np.zeros(1 << FREQUENCY_BITS, np.int64)
         sizes = np.zeros(SLICE, np.int64)
-        for batch in batches:
+        for batch in tidy(batches):
             for _, data, offsets in text_blocks(batch["text"]):
                 grams, bounds = shingle_hashes(*word_hashes(data, offsets, table), size)
                 np.add.at(frequency, (grams >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), 1)
@@ -117,7 +134,7 @@ def corpus_statistics(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def gram_profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id, n, same, listed, tokens``: set size, a hash of the whole set, and the keys under which partners meet.
+    """``id, n, same, buckets, listed, tokens``: set size, a hash and bucket counts of the set, and the keys under which partners meet.
 
     The first ``listed`` tokens are n-grams, rarest first; the others stand for subsets.
     """
@@ -136,22 +153,36 @@ def gram_profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = byte_table(ASCII_SPACE)
-        for batch in batches:
-            counts, same, listed, keys = [], [], [], []
+        for batch in tidy(batches):
+            counts, same, buckets, listed, keys = [], [], [], [], []
             for grams in shingle_sets(batch["text"], similarity.size, table):
                 counts.append(len(grams))
                 same.append(mix(grams).sum(dtype=np.uint64))
+                buckets.append(bucket_counts(grams))
                 listed.append(len(rare := rarest(grams)))
                 keys.append(np.concatenate([rare, *subsets(grams)]).view(np.int64))
             lengths = np.cumsum([0, *map(len, keys)])
             yield pa.record_batch(
                 [batch["id"], pa.array(counts, pa.int32()), pa.array(mix(np.array(same, np.uint64)).view(np.int64)),
-                 pa.array(listed, pa.int32()),
+                 pa.array(buckets, pa.binary()), pa.array(listed, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))],
-                ["id", "n", "same", "listed", "tokens"])
+                ["id", "n", "same", "buckets", "listed", "tokens"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"id {kind}, n int, same bigint, listed int, tokens array<bigint>")
+    return docs.mapInArrow(profile, f"id {kind}, n int, same bigint, buckets binary, listed int, tokens array<bigint>")
+
+
+def possible(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose bucket counts leave room for a link."""
+    def kept(batches):
+        for batch in batches:
+            sizes = zip(*(batch[name].to_pylist() for name in ("n_a", "n_b", "buckets_a", "buckets_b")))
+            yield batch.select(["a", "b"]).filter(pa.array(
+                [most_shared(x, y) >= similarity.overlap(n, m) for n, m, x, y in sizes], pa.bool_()))
+
+    for end in ("a", "b"):
+        pairs = pairs.join(profiles.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("buckets").alias(f"buckets_{end}")), end)
+    return pairs.mapInArrow(kept, pairs.select("a", "b").schema)
 
 
 def compare(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -161,7 +192,7 @@ def compare(pairs: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFr
 
     def linked(batches):
         table = byte_table(ASCII_SPACE)
-        for batch in batches:
+        for batch in tidy(batches):
             sets = zip(shingle_sets(batch["text_a"], similarity.size, table),
                        shingle_sets(batch["text_b"], similarity.size, table))
             shared = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in sets]
@@ -194,15 +225,19 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), ke
     lists = scratch.save(listed.join(heads.select("token", "head"), "token"), "lists")
     stars = lists.select("id", "n", F.col("head.id").alias("head"), F.col("head.n").alias("other_n")).where(
         f"id > head AND {fits}").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    links = scratch.save(compare(scratch.save(stars, "stars"), docs, similarity), "links")
+    stars = scratch.save(stars, "stars")
+    links = scratch.save(compare(scratch.save(possible(stars, profiles, similarity), "possible"), docs, similarity), "links")
+    scratch.drop("heads", "possible")
     components = scratch.save(connected_components(links, "a", "b"), "components")
 
     members = lists.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "token", "id", "n", "place", F.coalesce("component", "id").alias("component"))
     members = scratch.save(members, "members")
+    scratch.drop("lists", "components")
     mixed = scratch.save(members.groupBy("token").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token"), "mixed")
     open_lists = scratch.save(members.join(mixed, "token"), "open")
+    scratch.drop("members", "mixed")
     others = open_lists.select("token", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "component")))
     # Of n-grams in the same order, no more can be shared than follow the one under which two sets meet.
     reachable = (f"(100 + {similarity.percent}) * (1 + least(n - 1 - place, other_n - 1 - other_place)) "
@@ -210,8 +245,9 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), ke
     across = open_lists.join(others, "token").where(
         f"component < other_component AND {fits} AND coalesce({reachable}, true)").select(
         F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-    across = across.join(scratch.spark.read.parquet(f"{scratch.folder}/stars"), ["a", "b"], "left_anti")
-    more = scratch.save(compare(scratch.save(across, "across"), docs, similarity), "more")
+    across = scratch.save(possible(across.join(stars, ["a", "b"], "left_anti"), profiles, similarity), "across")
+    scratch.drop("open", "stars")
+    more = scratch.save(compare(across, docs, similarity), "more")
 
     classes = connected_components(links.union(more).union(equal), "a", "b")
     return profiles.select("id", F.col("n").cast("long").alias("n_shingles")).join(
