@@ -22,11 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.hashing import BLOCK_BYTES, mix, text_blocks
+from postpulse.llm.memory import make_room
 from postpulse.llm.segments import MOST_WINDOWS, byte_gram_hashes, segments
 from postpulse.session import run_dir
 
@@ -255,6 +257,7 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
     folder = run_dir(docs.sparkSession, "suffixes")
 
     def keys(texts: pa.Table) -> pa.Table:
+        make_room()
         ids, found = texts["id"].to_numpy(), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for first, data, offsets in text_blocks(texts["text"]):
             rows, _, _, own = segments(data, offsets, length)
@@ -282,6 +285,7 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
                                              ["part", "keys"])])
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        make_room()
         texts, out = in_order(texts), []
         found = Occurrences(texts, np.unique(unpacked(marks, "keys", np.uint64)), length)
         at, ids = found.first, texts["id"].to_numpy()
@@ -289,15 +293,16 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
                 spread(found.key[at], groups), np.arange(len(at), dtype=np.int32), found.key[at], ids[found.row[at]],
                 found.count[at].astype(np.uint8)):
             out.append((group, np.full(1, texts["part"][0].as_py(), np.int32), numbers, own, least, counts,
-                        b"".join([found.strings[i] for i in numbers.tolist()])))
+                        zstandard.compress(b"".join([found.strings[i] for i in numbers.tolist()]), 3)))
         return pa.Table.from_batches([packed(out, ["part", "origin", "numbers", "keys", "ids", "counts", "strings"])])
 
     def judge(table: pa.Table) -> pa.Table:
         from pyspark import TaskContext
 
+        make_room()
         ids, counts = unpacked(table, "ids", np.int64), unpacked(table, "counts", np.uint8)
         sizes = counts.astype(np.int64) + length - 1
-        raw, ends = b"".join(x.as_py() for x in table["strings"]), np.cumsum(sizes)
+        raw, ends = b"".join(zstandard.decompress(x.as_py()) for x in table["strings"]), np.cumsum(sizes)
         number: dict[bytes, int] = {}
         which = np.array([number.setdefault(raw[b - n:b], len(number)) for b, n in zip(ends.tolist(), sizes.tolist())])
         first = np.full(len(number), np.iinfo(np.int64).max)
@@ -338,6 +343,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: s
     docs = docs.where("id IS NOT NULL")
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        make_room()
         texts = in_order(texts)
         ids = texts["id"].to_numpy()
         found = Occurrences(texts, np.unique(unpacked(marks, "keys", np.uint64)), length)
