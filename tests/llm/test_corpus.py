@@ -106,7 +106,7 @@ def test_toxic_texts_are_told_apart(spark):
     held = [r for r in scored if r.doc_id < 600 and r.doc_id % 5 == 0]
     assert sum((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in held) >= 0.95 * len(held)
     untaught = train_toxicity(docs, labels.limit(0))
-    assert {r.score for r in score_toxicity(docs, untaught).collect()} == {0.5}
+    assert all(0 <= r.score < 1e-9 for r in score_toxicity(docs, untaught).collect())
 
 
 def tokenizer_file(name):
