@@ -5,8 +5,10 @@ Each stage reads what the one before it wrote. Run ``run(spark, tables_folder)``
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from postpulse.llm.jaccard import similar_documents
 from postpulse.llm.queries import held_out, pack_texts, table
@@ -33,13 +35,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
+@F.pandas_udf(StringType())
+def whole_characters(texts: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without what is left of characters that a cut went through."""
+    return texts.map(lambda text: text.decode("utf-8", "ignore"), na_action="ignore")
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document holds; a document of which no text is left goes."""
     left = remove_repeats(docs, least_run=LEAST_PASSAGE).where("cardinality(spans) > 0").select(
-        "doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("_valid"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.coalesce("_valid", F.regexp_replace("_kept", "�", "")))
-    cut = docs.join(left, "doc_id", "left").withColumn("text", text).where("_kept IS NULL OR trim(text) != ''")
+        "doc_id", whole_characters("kept").alias("_kept"))
+    cut = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text")).where("_kept IS NULL OR trim(text) != ''")
     return cut.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(
         F.char_length("text")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
