@@ -97,7 +97,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = train_dictionary([bytes(row[0]) for row in samples.collect()])
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = scratch.save(write_token_files(token_ids(ordered, tokenizer, END_OF_TEXT), path, dictionary), "list")
-    return read_token_files(files, path, dictionary).select(
+    return read_token_files(files, path).select(
         "doc_id", "start", F.floor(F.length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 

@@ -20,14 +20,17 @@ import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.session import hadoop_path
+
 #: About this many documents, drawn by a hash of their key, train the dictionary.
 DICTIONARY_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
 #: Of one document, at most this many bytes of ids go into the training of the dictionary.
 DICTIONARY_SAMPLE_BYTES = 16 << 10
+DICTIONARY_FILE = "dictionary.zstd"
 LEVEL = 3
 
 
@@ -39,14 +42,28 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b""
 
 
+def save_dictionary(spark: SparkSession, folder: str, dictionary: bytes) -> None:
+    """Keep the dictionary beside the files that need it."""
+    files, path = hadoop_path(spark, f"{folder}/{DICTIONARY_FILE}")
+    out = files.create(path, False)
+    out.write(bytearray(dictionary))
+    out.close()
+
+
+def load_dictionary(spark: SparkSession, folder: str) -> bytes:
+    """The dictionary of the token files in ``folder``."""
+    return bytes(spark.read.format("binaryFile").load(f"{folder}/{DICTIONARY_FILE}").head()["content"])
+
+
 def write_token_files(tokens: DataFrame, folder: str, dictionary: bytes, key: str = "doc_id") -> DataFrame:
-    """Write ``key, ids`` (sorted within partitions, which are ranges of keys) as one file per partition.
+    """Write ``key, ids`` (sorted within partitions, which are ranges of keys) as one file per partition, and the dictionary.
 
     Returns ``file, first, documents, tokens`` per file. Every attempt of a task writes
     a file of its own, and only the files of attempts that succeeded are returned, so the
     result must be stored before it is used twice.
     """
     digest = hashlib.sha256(dictionary).digest()
+    save_dictionary(tokens.sparkSession, folder, dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -72,8 +89,9 @@ def write_token_files(tokens: DataFrame, folder: str, dictionary: bytes, key: st
         write, "file string, first long, documents long, tokens long")
 
 
-def read_token_files(files: DataFrame, folder: str, dictionary: bytes, key: str = "doc_id") -> DataFrame:
+def read_token_files(files: DataFrame, folder: str, key: str = "doc_id") -> DataFrame:
     """``key, start, ids`` of every document in ``files``; ``start`` counts the ids of all documents before it."""
+    dictionary, tasks = load_dictionary(files.sparkSession, folder), int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     before = F.sum("tokens").over(Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
     digest = hashlib.sha256(dictionary).digest()
@@ -94,7 +112,8 @@ def read_token_files(files: DataFrame, folder: str, dictionary: bytes, key: str
                         yield pa.record_batch([pa.array(keys[at:at + 500]), pa.array(starts[at:at + 500]),
                                                pa.array(ids, pa.binary())], ["id", "start", "ids"])
 
-    return placed.repartition(F.col("file")).mapInArrow(read, "id long, start long, ids binary").withColumnRenamed("id", key)
+    # A given number of partitions is kept, however short the list of files is.
+    return placed.repartition(tasks).mapInArrow(read, "id long, start long, ids binary").withColumnRenamed("id", key)
 
 
 def read_index(file: pa.NativeFile, digest: bytes) -> np.ndarray:

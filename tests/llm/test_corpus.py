@@ -139,7 +139,7 @@ def test_tokens_packing_and_token_files_keep_every_id(spark):
     dictionary = tokenfiles.train_dictionary([np.array(ids, "<u4").tobytes() for ids in wanted.values()] * 20)
     ordered = found.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
     files = scratch.save(tokenfiles.write_token_files(ordered, folder, dictionary), "list")
-    rows = sorted(tokenfiles.read_token_files(files, folder, dictionary).collect())
+    rows = sorted(tokenfiles.read_token_files(files, folder).collect())
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == list(wanted.values())
     assert [r.start for r in rows] == [sum(len(wanted[j]) for j in range(i)) for i in range(len(wanted))]
     first = files.orderBy("first").first()
