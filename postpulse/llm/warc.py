@@ -156,4 +156,6 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 columns = list(zip(*rows)) or [()] * len(names)
                 yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
 
-    return archives.select("file").repartition(F.col("file")).mapInArrow(read, SCHEMA)
+    # A given number of partitions is kept, however short the list of files is.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("file").repartition(tasks).mapInArrow(read, SCHEMA)
