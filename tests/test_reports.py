@@ -54,6 +54,26 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert runs[0] == runs[1] == sorted(set(tuple(r) for r in df.collect()))
 
 
+def test_upsert_writes_only_what_changes(spark, tmp_path):
+    target = str(tmp_path / "posts")
+
+    def merge(*rows):
+        upsert(spark, spark.createDataFrame(rows, POSTS_SCHEMA), target, "post_id", "received_at", buckets=4)
+        return {str(path) for path in (tmp_path / "posts").rglob("*.parquet")}
+
+    old = [post(n, f"text {n}", n) for n in range(40)] + [post(None, "no id", 1)]
+    before = merge(*old)
+    assert merge(*old[:40]) == before
+    assert merge(post(100, "new", 50)) > before
+    # A later delivery replaces the post, an earlier one doesn't; moving a null also makes another row.
+    merge(post(7, "later", 7, delay=5), post(8, "earlier", 8, delay=0.5), post(9, "text 9", 9, lon=1.0), post(None, "no id", 2))
+    merge(post(9, "text 9", 9, delay=2, lat=1.0))
+    got = {row.post_id: row for row in read_merged(spark, target).collect()}
+    assert read_merged(spark, target).count() == len(got) == 42
+    assert (got[7].text, got[8].text, got[100].text) == ("later", "text 8", "new")
+    assert (got[9].lon, got[9].lat) == (None, 1.0)
+
+
 def test_posts_upsert_by_id_holds_each_post_once(spark, small):
     got = posts.posts_upsert_by_id(spark, small)
     want = posts.posts(spark, small).dropDuplicates(["post_id"])
