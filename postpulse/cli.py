@@ -49,7 +49,7 @@ def arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--lines-to", help="write the job's lines to this folder instead of counting; reads feed records")
     parser.add_argument("--progress", help="append the size and duration of every micro-batch to a table at this path")
     parser.add_argument("--interval", default="2 seconds")
-    parser.add_argument("--state-partitions", type=int, default=8,
+    parser.add_argument("--state-partitions", type=int, default=jobs.STATE_PARTITIONS,
                         help="partitions of the totals' state, fixed by the first start; a task sends one row per key")
     parser.add_argument("--once", action="store_true",
                         help="run once over the stored tables in --tables instead of streaming --input")

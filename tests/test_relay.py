@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from postpulse import cli
 from postpulse.plans import streams
 from postpulse.plans.common import TOPIC_SENTIMENT
-from postpulse.session import run_dir
+from postpulse.session import run_dir, settings
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs
 from postpulse.streaming.progress import ProgressLog, batch_latency
-from postpulse.streaming.sources import append_to, file_stream
+from postpulse.streaming.sources import append_to, file_stream, land_in_arrival_order
 
 
 def test_restarts_of_either_side_lose_and_repeat_nothing(spark, small):
@@ -78,3 +78,15 @@ def test_progress_of_each_batch_is_kept(spark, small, tmp_path):
     assert kept.agg(F.sum("input_rows")).head()[0] == posts.count() and kept.count() == 3
     row = batch_latency(kept).head()
     assert row["batches"] == 3 and 0 < row["median_seconds"] <= row["longest_seconds"]
+
+
+def test_latency_counts_every_batch_and_lands_posts_in_one_pass(spark, small, tmp_path):
+    posts = read_table(spark, small, "status_posts")
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 2}):
+        row = streams.stream_latency_10k(spark, small, posts_per_batch=posts.count() // 5).head()
+    assert row["input_rows"] == posts.count() and row["batches"] >= 4
+    folder = land_in_arrival_order(posts, str(tmp_path / "in"), "received_at", 5, files_per_slice=2)
+    files = sorted((tmp_path / "in").glob("part-*"), key=lambda file: file.stat().st_mtime_ns)
+    spans = [spark.read.parquet(str(file)).agg(F.min("received_at"), F.max("received_at")).head() for file in files]
+    assert len(files) == 10 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+    assert spark.read.parquet(folder).count() == posts.count()
