@@ -33,6 +33,17 @@ def make_room() -> None:
         trim(0)
 
 
+def with_room(step: Callable[..., Any], *given: Any) -> Any:
+    """What ``step`` makes of ``given``, with room made before it and after it.
+
+    Processes that wait for their next task so hold nothing of what the last one worked with.
+    """
+    make_room()
+    made = step(*given)
+    make_room()
+    return made
+
+
 def tidy(batches: Iterable[Any]) -> Iterator[Any]:
     """A task's batches, with room made before the first and after the last."""
     make_room()

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.hashing import BLOCK_BYTES, mix, text_blocks
-from postpulse.llm.memory import make_room
+from postpulse.llm.memory import with_room
 from postpulse.llm.segments import MOST_WINDOWS, byte_gram_hashes, segments
 from postpulse.session import run_dir
 
@@ -257,7 +257,6 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
     folder = run_dir(docs.sparkSession, "suffixes")
 
     def keys(texts: pa.Table) -> pa.Table:
-        make_room()
         ids, found = texts["id"].to_numpy(), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for first, data, offsets in text_blocks(texts["text"]):
             rows, _, _, own = segments(data, offsets, length)
@@ -285,7 +284,6 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
                                              ["part", "keys"])])
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        make_room()
         texts, out = in_order(texts), []
         found = Occurrences(texts, np.unique(unpacked(marks, "keys", np.uint64)), length)
         at, ids = found.first, texts["id"].to_numpy()
@@ -299,7 +297,6 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
     def judge(table: pa.Table) -> pa.Table:
         from pyspark import TaskContext
 
-        make_room()
         ids, counts = unpacked(table, "ids", np.int64), unpacked(table, "counts", np.uint8)
         sizes = counts.astype(np.int64) + length - 1
         raw, ends = b"".join(zstandard.decompress(x.as_py()) for x in table["strings"]), np.cumsum(sizes)
@@ -319,11 +316,14 @@ def repeated_windows(docs: DataFrame, length: int, groups: int) -> DataFrame:
             origins, unpacked(table, "keys", np.uint64), unpacked(table, "numbers", np.int32), windows)],
             ["part", "keys", "numbers", "windows"])])
 
-    asked = docs.groupBy("part").applyInArrow(keys, "part int, origin binary, keys binary, several binary")
-    marks = asked.groupBy("part").applyInArrow(met, "part int, keys binary")
+    asked = docs.groupBy("part").applyInArrow(
+        lambda texts: with_room(keys, texts), "part int, origin binary, keys binary, several binary")
+    marks = asked.groupBy("part").applyInArrow(lambda table: with_room(met, table), "part int, keys binary")
     cuts = docs.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
-        cut, "part int, origin binary, numbers binary, keys binary, ids binary, counts binary, strings binary")
-    return cuts.groupBy("part").applyInArrow(judge, "part int, keys binary, numbers binary, windows binary")
+        lambda texts, marks: with_room(cut, texts, marks),
+        "part int, origin binary, numbers binary, keys binary, ids binary, counts binary, strings binary")
+    return cuts.groupBy("part").applyInArrow(
+        lambda table: with_room(judge, table), "part int, keys binary, numbers binary, windows binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: str = "doc_id",
@@ -343,12 +343,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: s
     docs = docs.where("id IS NOT NULL")
 
     def remove(texts: pa.Table, marks: pa.Table) -> pa.Table:
-        make_room()
         texts = in_order(texts)
         ids = texts["id"].to_numpy()
         found = Occurrences(texts, np.unique(unpacked(marks, "keys", np.uint64)), length)
         repeated = np.zeros(len(found.strings), np.uint32)
         repeated[unpacked(marks, "numbers", np.int32)] = unpacked(marks, "windows", np.uint32)
+        found.strings.clear()  # From here on, their numbers do.
         # Of the documents that hold a string, all but the smallest repeat the whole of it.
         later = ids[found.row] > ids[found.row[found.first]][found.which]
         windows = np.where(later, np.uint32(0xFFFFFFFF) >> (MOST_WINDOWS - found.count).astype(np.uint32), repeated[found.which])
@@ -376,4 +376,5 @@ def remove_repeats(docs: DataFrame, length: int = 50, least_run: int = 1, key: s
 
     marks = repeated_windows(docs, length, groups)
     return docs.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(
-        remove, "id long, n_bytes long, kept binary, spans array<array<long>>").union(keyless).withColumnRenamed("id", key)
+        lambda texts, marks: with_room(remove, texts, marks),
+        "id long, n_bytes long, kept binary, spans array<array<long>>").union(keyless).withColumnRenamed("id", key)
